@@ -61,3 +61,19 @@ def quarantine(lines: DataFrame) -> DataFrame:
         .drop("_bad")
         .dropDuplicates(["doc_id"])
     )
+
+
+def merge_documents(current: DataFrame, batch_lines: DataFrame) -> DataFrame:
+    """Merge a later export batch into typed documents by document id.
+
+    New ids are inserted; for an id in both, the row with the later ``indexed_at`` wins and the
+    batch row wins a tie, so merging the same batch twice changes nothing. The choice is one
+    partial aggregate per id (``max_by``), so overlapping batches never duplicate a document.
+    """
+    incoming = documents(batch_lines)
+    tagged = current.select(*DOCUMENT_COLUMNS, F.lit(0).alias("_from_batch")).unionByName(
+        incoming.select(*DOCUMENT_COLUMNS, F.lit(1).alias("_from_batch"))
+    )
+    row = F.struct(*[F.col(c) for c in DOCUMENT_COLUMNS])
+    merged = tagged.groupBy("doc_id").agg(F.max_by(row, F.struct("indexed_at", "_from_batch")).alias("_row"))
+    return merged.select(*[F.col(f"_row.{c}").alias(c) for c in DOCUMENT_COLUMNS])
