@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfsync import schemas, session
 from shelfsync.plans import gaps, index
-from shelfsync.sources import questions, sinks
+from shelfsync.sources import questions, sinks, snapshots
 from shelfsync.sources.tables import Lake
 
 
@@ -21,11 +21,14 @@ def distinct_indexed_books(spark: SparkSession, root: str) -> DataFrame:
 
 
 def find_index_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """The gap report, written as a CSV report (header row, even when empty) and read back."""
+    """The gap report, saved once and written from that copy as a CSV report with a header row
+    (also when it is empty); returns the saved rows in report order."""
     lake = Lake(spark, root)
     report = gaps.find_index_gaps(lake, questions.documents(lake.questions))
-    path = sinks.write_report(report, session.work_path(spark, "reports", "index_gaps"), gaps.GAP_COLUMNS)
-    return sinks.read_report(spark, path, schemas.GAP_REPORT).orderBy("publisher_id", "book_id")
+    saved = snapshots.publish(report, session.work_path(spark, "reports", "index_gaps", "rows"))
+    rows = spark.read.schema(schemas.GAP_REPORT).parquet(saved)
+    sinks.write_report(rows.orderBy("publisher_id", "book_id"), session.work_path(spark, "reports", "index_gaps", "files"), gaps.GAP_COLUMNS)
+    return rows.orderBy("publisher_id", "book_id")
 
 
 def live_test_books(spark: SparkSession, root: str) -> DataFrame:

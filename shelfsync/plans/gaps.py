@@ -113,3 +113,47 @@ def gap_summary_by_publisher(lake: Lake, docs: DataFrame, excluded_publishers: S
         )
         .withColumn("missing_share", F.col("missing_books") / F.col("eligible_books"))
     )
+
+
+# DuckDB statements of the gap queries, over views named as the tables.
+ELIGIBLE_CTE = """eligible AS (
+  SELECT DISTINCT p.publisher_id, p.publisher_name, p.domain, b.book_id, b.title, d.creates_mock_exam,
+         b.ebook_id, s.zip_version, s.is_ebook, s.ebook_version
+  FROM books b
+  JOIN publishers p ON p.publisher_id = b.publisher_id
+  JOIN ebook_settings s ON s.book_id = b.book_id
+  JOIN book_details d ON d.book_id = b.book_id
+  JOIN tests t ON t.book_id = b.book_id
+  WHERE p.is_active AND p.publisher_id <> 117 AND b.is_deleted = false AND t.is_deleted = false
+    AND t.question_count > 0 AND s.ebook_version IS NOT NULL AND d.package_exe IS NULL
+    AND b.book_id NOT IN (SELECT legacy_book_id FROM legacy_books))"""
+
+INDEXED_CTE = """indexed AS (
+  SELECT book_id, count(*) AS documents FROM documents WHERE book_id IS NOT NULL GROUP BY book_id)"""
+
+ELIGIBLE_CATALOG_ROWS_SQL = f"WITH {ELIGIBLE_CTE} SELECT * FROM eligible"
+
+FIND_INDEX_GAPS_SQL = f"""WITH {{documents}}, {ELIGIBLE_CTE}, {INDEXED_CTE}
+SELECT * FROM eligible WHERE book_id NOT IN (SELECT book_id FROM indexed) ORDER BY publisher_id, book_id"""
+
+DISTINCT_INDEXED_BOOKS_SQL = f"WITH {{documents}}, {INDEXED_CTE} SELECT book_id, documents FROM indexed"
+
+LIVE_TEST_BOOKS_SQL = """SELECT book_id, count(*) AS live_tests, sum(question_count) AS questions FROM tests
+WHERE is_deleted = false AND question_count > 0 AND book_id IS NOT NULL GROUP BY book_id"""
+
+INDEXED_LEGACY_BOOKS_SQL = f"""WITH {{documents}}, {INDEXED_CTE}
+SELECT book_id, documents FROM indexed WHERE book_id IN (SELECT legacy_book_id FROM legacy_books)"""
+
+STALE_INDEX_BOOKS_SQL = f"""WITH {{documents}}, {ELIGIBLE_CTE}, {INDEXED_CTE}
+SELECT i.book_id, i.documents, b.book_id IS NOT NULL AS in_catalog, b.is_deleted
+FROM indexed i LEFT JOIN books b ON b.book_id = i.book_id
+WHERE i.book_id NOT IN (SELECT book_id FROM eligible)"""
+
+GAP_SUMMARY_BY_PUBLISHER_SQL = f"""WITH {{documents}}, {ELIGIBLE_CTE}, {INDEXED_CTE},
+gaps AS (SELECT * FROM eligible WHERE book_id NOT IN (SELECT book_id FROM indexed))
+SELECT e.publisher_id, count(DISTINCT e.book_id) AS eligible_books,
+       (SELECT count(DISTINCT g.book_id) FROM gaps g WHERE g.publisher_id = e.publisher_id) AS missing_books,
+       (SELECT count(*) FROM gaps g WHERE g.publisher_id = e.publisher_id) AS gap_rows,
+       (SELECT count(DISTINCT g.book_id) FROM gaps g WHERE g.publisher_id = e.publisher_id)
+         / count(DISTINCT e.book_id) AS missing_share
+FROM eligible e GROUP BY e.publisher_id"""

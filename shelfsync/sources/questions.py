@@ -77,3 +77,33 @@ def merge_documents(current: DataFrame, batch_lines: DataFrame) -> DataFrame:
     row = F.struct(*[F.col(c) for c in DOCUMENT_COLUMNS])
     merged = tagged.groupBy("doc_id").agg(F.max_by(row, F.struct("indexed_at", "_from_batch")).alias("_row"))
     return merged.select(*[F.col(f"_row.{c}").alias(c) for c in DOCUMENT_COLUMNS])
+
+
+def _member_sql(name: str) -> str:
+    path = f"'$.{name}'"
+    return (
+        f"CASE WHEN json_type(body, {path}) IN ('BIGINT', 'UBIGINT') "
+        f"THEN TRY_CAST(json_extract_string(body, {path}) AS BIGINT) "
+        f"WHEN json_type(body, {path}) = 'VARCHAR' AND regexp_full_match(json_extract_string(body, {path}), '[0-9]+') "
+        f"THEN TRY_CAST(json_extract_string(body, {path}) AS BIGINT) END"
+    )
+
+
+# DuckDB statement of the typed documents, as a CTE named ``documents`` over a ``questions`` view.
+DOCUMENTS_CTE = (
+    "documents AS (SELECT DISTINCT ON (doc_id) doc_id, indexed_at, "
+    + ", ".join(f"{_member_sql(name)} AS {column}" for column, name in NUMERIC_MEMBERS.items())
+    + ", CASE WHEN json_type(body, '$.SoruMetin') IS NULL THEN '' "
+    "WHEN json_type(body, '$.SoruMetin') = 'NULL' THEN NULL "
+    "WHEN json_type(body, '$.SoruMetin') = 'VARCHAR' THEN json_extract_string(body, '$.SoruMetin') "
+    "ELSE json_extract(body, '$.SoruMetin')::VARCHAR END AS question_text "
+    "FROM questions WHERE regexp_matches(body, '^[ \\t\\n\\r]*[{]') AND json_valid(body) ORDER BY doc_id)"
+)
+
+# DuckDB statement of the quarantine: lines whose body is not a JSON object, once per id.
+QUARANTINE_CTE = (
+    "quarantine AS (SELECT DISTINCT ON (doc_id) doc_id, indexed_at, body FROM questions "
+    "WHERE NOT (regexp_matches(body, '^[ \\t\\n\\r]*[{]') AND json_valid(body)))"
+)
+
+INGEST_QUESTIONS_SQL = f"WITH {DOCUMENTS_CTE} SELECT * FROM documents"

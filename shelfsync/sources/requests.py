@@ -58,3 +58,34 @@ def requested_ids(parsed: DataFrame) -> DataFrame:
         .groupBy("request_id", "book_id")
         .agg(F.count(F.lit(1)).alias("occurrences"))
     )
+
+
+# DuckDB statement of the id-list parse, as a CTE named ``id_requests`` over ``api_requests``.
+ID_REQUESTS_CTE = """id_requests AS (
+  SELECT request_id, route,
+         CASE WHEN arr IS NOT NULL AND len(vals) > 0
+                   AND NOT list_contains(list_transform(vals, lambda v: v IS NULL), true)
+              THEN vals END AS ids
+  FROM (
+    SELECT request_id, route, arr,
+           list_transform(from_json(arr, '["JSON"]'), lambda e:
+             CASE WHEN json_type(e) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$') AS BIGINT)
+                  WHEN json_type(e) = 'VARCHAR'
+                       AND regexp_full_match(trim(json_extract_string(e, '$'), E' \\t\\n\\x0B\\x0C\\r'), '[+-]?[0-9]+')
+                  THEN TRY_CAST(trim(json_extract_string(e, '$'), E' \\t\\n\\x0B\\x0C\\r') AS BIGINT) END) AS vals
+    FROM (
+      SELECT request_id, route,
+             CASE WHEN payload IS NOT NULL AND regexp_matches(payload, '^[ \\t\\n\\r]*[{]') AND json_valid(payload)
+                       AND json_type(payload, '$.kitap_ids') = 'ARRAY'
+                  THEN json_extract(payload, '$.kitap_ids') END AS arr
+      FROM api_requests WHERE route IN ('validate', 'export'))))"""
+
+
+def single_id_sql(column: str) -> str:
+    """DuckDB statement of the single-id rule for a text column."""
+    trimmed = f"trim({column}, E' \\t\\n\\x0B\\x0C\\r')"
+    return f"CASE WHEN regexp_full_match({trimmed}, '[+-]?[0-9]+') THEN TRY_CAST({trimmed} AS BIGINT) END"
+
+
+PARSE_ID_REQUESTS_SQL = f"""WITH {ID_REQUESTS_CTE}
+SELECT request_id, route, ids IS NOT NULL AS well_formed, ids FROM id_requests"""

@@ -30,7 +30,7 @@ BOOK_REPORT_HEADERS = [
     "Zip Versiyon",
 ]
 
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "emptyValue": '""', "nullValue": ""}
+CSV_OPTIONS = {"header": "true", "encoding": "UTF-8"}
 
 
 class EmptyReportError(ValueError):
