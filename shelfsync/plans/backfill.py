@@ -190,3 +190,90 @@ def history_index_agreement(docs: DataFrame, history: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("compared"), F.count_if(F.col("_agrees").isNotNull()).alias("agreeing"))
         .withColumn("share", F.col("agreeing") / F.col("compared"))
     )
+
+
+# DuckDB statements of the backfill queries over a ``documents`` CTE and the history view.
+# ``predicted`` states the dry-run model's rule (see ``clients.DryRunModel``).
+HISTORY_CTE = """history AS (
+  SELECT book_id, test_id, question_no, min(outcome_id) AS label, count(*) AS usable_rows,
+         count(DISTINCT outcome_id) AS distinct_labels
+  FROM outcome_history
+  WHERE outcome_id IS NOT NULL AND outcome_id <> 0 AND book_id IS NOT NULL AND test_id IS NOT NULL
+    AND question_no IS NOT NULL
+  GROUP BY book_id, test_id, question_no)"""
+
+ROUTED_CTE = """selected AS (SELECT * FROM documents WHERE outcome_id IS NULL OR outcome_id = 0),
+routed AS (
+  SELECT s.*, CASE WHEN s.book_id IS NULL OR s.book_id = 0 OR s.test_id IS NULL OR s.question_no IS NULL THEN 'skip_key'
+                   WHEN h.label IS NOT NULL THEN 'history'
+                   WHEN s.course_id IS NULL OR s.course_id = 0 THEN 'skip_course'
+                   WHEN s.question_text IS NULL THEN 'null_text'
+                   ELSE 'model' END AS route,
+         h.label AS _history
+  FROM selected s LEFT JOIN history h
+    ON h.book_id = s.book_id AND h.test_id = s.test_id AND h.question_no = s.question_no)"""
+
+PREDICTED_CTE = """predicted AS (
+  SELECT course_id, question_text,
+         CASE WHEN length(question_text) % 7 = 0 THEN 500 ELSE 200 END AS status,
+         CASE WHEN length(question_text) % 7 IN (0, 1) THEN 0
+              WHEN length(question_text) % 7 = 2 THEN NULL
+              ELSE course_id * 1000 + length(question_text) END AS label
+  FROM routed WHERE route = 'model' GROUP BY course_id, question_text)"""
+
+DECISIONS_CTE = """decisions AS (
+  SELECT r.doc_id, r.route,
+         CASE r.route WHEN 'history' THEN r._history WHEN 'null_text' THEN 0
+                      WHEN 'model' THEN p.label END AS new_label,
+         r.route IN ('history', 'null_text', 'model') AS updated
+  FROM routed r LEFT JOIN predicted p ON p.course_id = r.course_id AND p.question_text = r.question_text)"""
+
+FIRST_HISTORY_LABEL_SQL = f"WITH {HISTORY_CTE} SELECT * FROM history"
+
+SELECT_UNLABELLED_QUESTIONS_SQL = """WITH {documents}
+SELECT doc_id, course_id, book_id, test_id, question_no, question_text, outcome_id FROM documents
+WHERE outcome_id IS NULL OR outcome_id = 0"""
+
+ROUTE_QUESTIONS_SQL = f"""WITH {{documents}}, {HISTORY_CTE}, {ROUTED_CTE}
+SELECT doc_id, route, CASE WHEN route = 'history' THEN _history END AS history_label FROM routed"""
+
+ROUTE_COUNTS_BY_COURSE_SQL = f"""WITH {{documents}}, {HISTORY_CTE}, {ROUTED_CTE}
+SELECT course_id, route, count(*) AS documents FROM routed GROUP BY course_id, route"""
+
+PREDICT_LABELS_SQL = f"""WITH {{documents}}, {HISTORY_CTE}, {ROUTED_CTE}, {PREDICTED_CTE}
+SELECT course_id, question_text, status, label FROM predicted"""
+
+BACKFILL_LABELS_SQL = f"""WITH {{documents}}, {HISTORY_CTE}, {ROUTED_CTE}, {PREDICTED_CTE}, {DECISIONS_CTE}
+SELECT * FROM decisions"""
+
+APPLY_LABEL_UPDATES_SQL = f"""WITH {{documents}}, {HISTORY_CTE}, {ROUTED_CTE}, {PREDICTED_CTE}, {DECISIONS_CTE}
+SELECT d.doc_id, d.indexed_at, d.course_id, d.book_id, d.test_id, d.question_no, d.question_text,
+       CASE WHEN x.updated THEN x.new_label ELSE d.outcome_id END AS outcome_id
+FROM documents d LEFT JOIN decisions x ON x.doc_id = d.doc_id"""
+
+BACKFILL_SUMMARY_SQL = f"""WITH {{documents}}, {HISTORY_CTE}, {ROUTED_CTE}, {PREDICTED_CTE}, {DECISIONS_CTE}
+SELECT count(*) AS processed_count, count(*) FILTER (WHERE updated) AS updated_count,
+       NULL::BIGINT AS ders_id, NULL::BIGINT AS kitap_id
+FROM decisions"""
+
+HISTORY_LABEL_CONFLICTS_SQL = """SELECT book_id, test_id, question_no, list_sort(list(DISTINCT outcome_id)) AS labels,
+       count(*) AS usable_rows
+FROM outcome_history
+WHERE outcome_id IS NOT NULL AND outcome_id <> 0 AND book_id IS NOT NULL AND test_id IS NOT NULL AND question_no IS NOT NULL
+GROUP BY book_id, test_id, question_no HAVING count(DISTINCT outcome_id) >= 2"""
+
+HISTORY_INDEX_AGREEMENT_SQL = """WITH {documents},
+usable AS (SELECT DISTINCT book_id, test_id, question_no, outcome_id FROM outcome_history
+           WHERE outcome_id IS NOT NULL AND outcome_id <> 0 AND book_id IS NOT NULL AND test_id IS NOT NULL
+             AND question_no IS NOT NULL),
+compared AS (
+  SELECT d.course_id,
+         EXISTS (SELECT 1 FROM usable u WHERE u.book_id = d.book_id AND u.test_id = d.test_id
+                   AND u.question_no = d.question_no AND u.outcome_id = d.outcome_id) AS agrees
+  FROM documents d
+  WHERE d.outcome_id IS NOT NULL AND d.outcome_id <> 0
+    AND EXISTS (SELECT 1 FROM usable u WHERE u.book_id = d.book_id AND u.test_id = d.test_id
+                  AND u.question_no = d.question_no))
+SELECT course_id, count(*) AS compared, count(*) FILTER (WHERE agrees) AS agreeing,
+       count(*) FILTER (WHERE agrees) / count(*) AS share
+FROM compared GROUP BY course_id"""

@@ -190,3 +190,103 @@ def name_reports(lake: Lake, as_of: dt.datetime | str = DEFAULT_AS_OF, extension
     """The report file name of every export request (NULL for malformed ones)."""
     parsed = req.parse_id_requests(lake.api_requests, ("export",))
     return parsed.select("request_id", naming.report_name(F.col("ids"), as_of, extension).alias("report_name"))
+
+
+# DuckDB statements of the catalog queries, over views named as the tables. Backslashes are
+# written as chr(92) so that neither engine's string escaping applies.
+ENRICHED_CTE = """enriched AS (
+  SELECT b.book_id, b.course_id, b.title,
+         CASE WHEN b.course_id <> 0 THEN c.course_name END AS course_name,
+         c.course_level AS level,
+         CASE WHEN p.domain IS NOT NULL AND p.domain <> '' AND b.book_id <> 0
+                   AND z.zip_version IS NOT NULL AND z.zip_version <> ''
+              THEN chr(92) || chr(92) || 'files.example' || chr(92) || 'vhosts' || chr(92)
+                   || replace(p.domain, 'www.', '') || chr(92)
+                   || CASE WHEN replace(p.domain, 'www.', '') = 'shared.example' THEN replace(p.domain, 'www.', '') ELSE 'httpdocs' END
+                   || chr(92) || 'Uploads' || chr(92) || 'ZKitapZip' || chr(92) || b.book_id::VARCHAR || '-' || z.zip_version
+         END AS path,
+         p.domain, p.legal_name, z.zip_version
+  FROM books b
+  JOIN courses c ON c.course_id = b.course_id
+  LEFT JOIN publishers p ON p.publisher_id = nullif(b.publisher_id, 0)
+  LEFT JOIN (SELECT book_id, max(zip_version COLLATE "binary") AS zip_version FROM ebook_settings
+             WHERE zip_version IS NOT NULL GROUP BY book_id) z ON z.book_id = b.book_id)"""
+
+ENRICH_BOOKS_SQL = f"WITH {ENRICHED_CTE} SELECT * FROM enriched"
+
+MISSING_PATH_INPUTS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT book_id, list_filter([CASE WHEN domain IS NULL OR domain = '' THEN 'domain' END,
+                             CASE WHEN book_id = 0 THEN 'book_id' END,
+                             CASE WHEN zip_version IS NULL OR zip_version = '' THEN 'zip_version' END],
+                            lambda x: x IS NOT NULL) AS missing
+FROM enriched"""
+
+FLAGS_CTE = """flags AS (
+  SELECT r.request_id, r.book_id, count(*) AS occurrences,
+         r.book_id IN (SELECT book_id FROM books WHERE book_id IS NOT NULL) AS "exists"
+  FROM (SELECT request_id, unnest(ids) AS book_id FROM id_requests WHERE ids IS NOT NULL) r
+  GROUP BY r.request_id, r.book_id)"""
+
+REQUEST_ID_FLAGS_SQL = f"""WITH {{id_requests}}, {FLAGS_CTE}
+SELECT request_id, book_id, occurrences, "exists" FROM flags"""
+
+
+def _summary_sql(route: str) -> str:
+    return f"""summary AS (
+  SELECT q.request_id, q.ids IS NOT NULL AS ok,
+         (SELECT sum(occurrences) FROM flags f WHERE f.request_id = q.request_id) AS total_requested,
+         coalesce((SELECT list_sort(list(book_id)) FROM flags f WHERE f.request_id = q.request_id AND f."exists"), []) AS valid_ids,
+         coalesce((SELECT list_sort(list(book_id)) FROM flags f WHERE f.request_id = q.request_id AND NOT f."exists"), []) AS invalid_ids
+  FROM id_requests q WHERE q.route = '{route}')"""
+
+
+VALIDATE_BOOK_REQUESTS_SQL = f"""WITH {{id_requests}}, {FLAGS_CTE}, {_summary_sql('validate')}
+SELECT request_id, CASE WHEN ok THEN 'ok' ELSE 'bad_request' END AS status,
+       CASE WHEN ok THEN total_requested END AS total_requested,
+       CASE WHEN ok THEN len(valid_ids) END AS total_valid,
+       CASE WHEN ok THEN len(invalid_ids) END AS total_invalid,
+       CASE WHEN ok THEN valid_ids END AS valid_ids,
+       CASE WHEN ok THEN invalid_ids END AS invalid_ids
+FROM summary"""
+
+EXPORT_BOOKS_SQL = f"""WITH {{id_requests}}, {FLAGS_CTE}, {_summary_sql('export')}, {ENRICHED_CTE},
+rows AS (
+  SELECT f.request_id, list(e ORDER BY e.book_id) AS books
+  FROM flags f JOIN enriched e ON e.book_id = f.book_id WHERE f."exists" GROUP BY f.request_id),
+answered AS (
+  SELECT s.*, r.books,
+         CASE WHEN NOT s.ok THEN 'bad_request' WHEN len(s.valid_ids) = 0 THEN 'none_valid'
+              WHEN r.books IS NULL THEN 'no_rows' ELSE 'ok' END AS status
+  FROM summary s LEFT JOIN rows r ON r.request_id = s.request_id)
+SELECT request_id, status,
+       CASE WHEN ok THEN total_requested END AS total_requested,
+       CASE WHEN ok THEN len(valid_ids) END AS total_valid,
+       CASE WHEN ok THEN len(invalid_ids) END AS total_invalid,
+       CASE WHEN ok THEN valid_ids END AS valid_ids,
+       CASE WHEN ok THEN invalid_ids END AS invalid_ids,
+       CASE WHEN status = 'ok' THEN books END AS books
+FROM answered"""
+
+NAME_REPORTS_SQL = """WITH {id_requests}
+SELECT request_id,
+       CASE WHEN ids IS NULL THEN NULL
+            WHEN len(ids) = 1 THEN 'kitap_' || ids[1]::VARCHAR || '_20240102_030405.xlsx'
+            ELSE 'kitaplar_' || len(ids)::VARCHAR || '_adet_20240102_030405.xlsx' END AS report_name
+FROM id_requests WHERE route = 'export'"""
+
+BOOK_REPORT_SQL = f"""WITH {ENRICHED_CTE},
+asked AS (SELECT request_id, {{single_id}} AS book_id FROM api_requests WHERE route = 'info')
+SELECT a.request_id,
+       CASE WHEN a.book_id IS NULL THEN 'bad_request' WHEN e.book_id IS NULL THEN 'not_found' ELSE 'ok' END AS status,
+       CASE WHEN e.book_id IS NOT NULL THEN 'kitap_' || a.book_id::VARCHAR || '_20240102_030405.xlsx' END AS report_name,
+       a.book_id, e.course_id, e.title, e.course_name, e.level, e.path, e.domain, e.legal_name, e.zip_version
+FROM asked a LEFT JOIN enriched e ON e.book_id = a.book_id"""
+
+DIAGNOSE_BOOKS_SQL = f"""WITH {ENRICHED_CTE},
+asked AS (SELECT request_id, {{single_id}} AS book_id FROM api_requests WHERE route = 'debug')
+SELECT a.request_id, a.book_id, b.book_id IS NOT NULL AS "exists",
+       b.title AS raw_title, b.course_id AS raw_course_id, b.publisher_id AS raw_publisher_id,
+       b.book_level AS raw_book_level,
+       (SELECT count(*) FROM enriched e WHERE e.book_id = a.book_id) AS enriched_count,
+       (SELECT max(path) FROM enriched e WHERE e.book_id = a.book_id) AS path
+FROM asked a LEFT JOIN books b ON b.book_id = a.book_id"""

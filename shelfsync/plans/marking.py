@@ -145,3 +145,48 @@ def failed_attempts(dispatched: DataFrame) -> DataFrame:
     return dispatched.where(~F.col("ok")).select(
         F.col("book_id").alias("bookId"), "confidence", "status_code", "error_message"
     )
+
+
+# DuckDB statements of the marking queries over the request view. ``replies`` states the
+# dry-run service's rule (see ``clients.DryRunMarking``) for the default confidence 0.97.
+ATTEMPTS_CTE = """parsed AS (
+  SELECT request_id, {single_id} AS book_id FROM api_requests WHERE route = 'mark'),
+attempts AS (
+  SELECT request_id, 1::BIGINT AS attempt_no, book_id, 0.97::DOUBLE AS confidence FROM parsed WHERE book_id IS NOT NULL),
+replies AS (
+  SELECT *, CASE (((book_id + round(confidence * 100)::BIGINT) % 5) + 5) % 5 WHEN 0 THEN 500 WHEN 1 THEN 202 ELSE 200 END AS status_code
+  FROM attempts),
+outcomes AS (
+  SELECT request_id, attempt_no, book_id, confidence, status_code = 200 AS ok, status_code,
+         CASE WHEN status_code = 200 THEN '{{"ok":true}}' END AS response,
+         CASE status_code WHEN 500 THEN '{{"error":"internal"}}' WHEN 202 THEN '' END AS error_message
+  FROM replies)"""
+
+PARSE_MARK_REQUESTS_SQL = """WITH {attempts}
+SELECT request_id, CASE WHEN book_id IS NULL THEN 'bad_request' ELSE 'ok' END AS status, book_id FROM parsed"""
+
+EXPAND_CONFIDENCE_GRID_SQL = "WITH {attempts} SELECT * FROM attempts"
+
+DISPATCH_MARKING_SQL = "WITH {attempts} SELECT * FROM outcomes"
+
+SUMMARIZE_ATTEMPTS_SQL = """WITH {attempts}
+SELECT request_id, book_id, count(*) AS total_attempts, count(*) FILTER (WHERE ok) AS successful_attempts,
+       count(*) FILTER (WHERE NOT ok) AS failed_attempts
+FROM outcomes GROUP BY request_id, book_id"""
+
+MARK_BOOKS_SQL = """WITH {attempts},
+lists AS (
+  SELECT request_id, count(*) AS total_attempts, count(*) FILTER (WHERE ok) AS successful_attempts,
+         count(*) FILTER (WHERE NOT ok) AS failed_attempts,
+         list({{'bookId': book_id, 'confidence': confidence, 'response': response}} ORDER BY attempt_no) FILTER (WHERE ok) AS successful_results,
+         list({{'bookId': book_id, 'confidence': confidence, 'status_code': status_code, 'error_message': error_message}} ORDER BY attempt_no) FILTER (WHERE NOT ok) AS failed_results
+  FROM outcomes GROUP BY request_id)
+SELECT p.request_id,
+       CASE WHEN p.book_id IS NULL THEN 'bad_request' WHEN l.successful_attempts > 0 THEN 'ok' ELSE 'failed' END AS status,
+       p.book_id, l.total_attempts, l.successful_attempts, l.failed_attempts,
+       CASE WHEN len(l.successful_results) > 0 THEN l.successful_results END AS successful_results,
+       CASE WHEN len(l.failed_results) > 0 THEN l.failed_results END AS failed_results
+FROM parsed p LEFT JOIN lists l ON l.request_id = p.request_id"""
+
+WRITE_FAILED_ATTEMPTS_SQL = """WITH {attempts}
+SELECT book_id AS bookId, confidence, status_code, error_message FROM outcomes WHERE NOT ok"""
