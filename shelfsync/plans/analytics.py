@@ -176,3 +176,89 @@ def index_coverage_by_course(lake: Lake, docs: DataFrame) -> DataFrame:
         F.when(F.col("books") > 0, F.col("indexed_books") / F.col("books")).alias("share"),
         "documents",
     )
+
+
+# DuckDB statements of the reporting queries, over views named as the tables and the
+# ``documents`` and ``id_requests`` CTEs.
+UNLABELLED_SHARE_BY_BOOK_SQL = """WITH {documents}
+SELECT book_id, count(*) AS documents, count(*) FILTER (WHERE outcome_id IS NULL OR outcome_id = 0) AS unlabelled,
+       count(*) FILTER (WHERE outcome_id IS NULL OR outcome_id = 0) / count(*) AS share
+FROM documents WHERE book_id IS NOT NULL GROUP BY book_id"""
+
+QUESTIONS_PER_PUBLISHER_SQL = """WITH {documents}
+SELECT b.publisher_id, (SELECT publisher_name FROM publishers p WHERE p.publisher_id = b.publisher_id) AS publisher_name,
+       count(DISTINCT d.book_id) AS books, count(*) AS documents,
+       count(*) FILTER (WHERE d.outcome_id IS NOT NULL AND d.outcome_id <> 0) AS labelled
+FROM documents d JOIN books b ON b.book_id = d.book_id GROUP BY b.publisher_id"""
+
+QUESTION_TEXT_STATS_SQL = """WITH {documents},
+t AS (SELECT course_id, length(question_text) AS n FROM documents WHERE question_text IS NOT NULL)
+SELECT course_id, count(*) AS texts, count(*) FILTER (WHERE n = 0) AS empty, min(n) AS min_len, max(n) AS max_len,
+       avg(n) AS mean_len, quantile_disc(n, 0.5) AS median_len
+FROM t GROUP BY course_id"""
+
+COURSE_OUTCOME_COUNTS_SQL = """WITH {documents},
+c AS (SELECT course_id, outcome_id, count(*) AS documents FROM documents
+      WHERE outcome_id IS NOT NULL AND outcome_id <> 0 GROUP BY course_id, outcome_id)
+SELECT course_id, outcome_id, documents, documents / sum(documents) OVER (PARTITION BY course_id) AS share FROM c"""
+
+LABEL_BACKLOG_BY_DAY_SQL = """WITH {documents},
+d AS (SELECT indexed_at::DATE AS day, count(*) AS indexed,
+             count(*) FILTER (WHERE outcome_id IS NULL OR outcome_id = 0) AS unlabelled
+      FROM documents GROUP BY 1)
+SELECT day, indexed, unlabelled, sum(unlabelled) OVER (ORDER BY day) AS cumulative_unlabelled FROM d"""
+
+TOP_BOOKS_BY_QUESTIONS_SQL = """WITH {documents},
+i AS (SELECT book_id, count(*) AS documents FROM documents WHERE book_id IS NOT NULL GROUP BY book_id)
+SELECT row_number() OVER (ORDER BY documents DESC, book_id) AS rank, i.book_id, documents,
+       documents / (SELECT count(*) FROM documents) AS share,
+       (SELECT title FROM books b WHERE b.book_id = i.book_id) AS title
+FROM i ORDER BY documents DESC, i.book_id LIMIT 10"""
+
+TOP_INVALID_IDS_SQL = """WITH {id_requests}, {flags}
+SELECT row_number() OVER (ORDER BY count(*) DESC, book_id) AS rank, book_id, count(*) AS requests,
+       sum(occurrences) AS asks
+FROM flags WHERE NOT "exists" GROUP BY book_id ORDER BY requests DESC, book_id LIMIT 20"""
+
+CATALOG_SUMMARY_BY_PUBLISHER_SQL = """SELECT p.publisher_id,
+  (SELECT count(*) FROM books b WHERE b.publisher_id = p.publisher_id) AS books,
+  (SELECT count(*) FROM books b WHERE b.publisher_id = p.publisher_id AND b.is_deleted) AS deleted,
+  (SELECT count(*) FROM books b WHERE b.publisher_id = p.publisher_id
+     AND EXISTS (SELECT 1 FROM ebook_settings s WHERE s.book_id = b.book_id)) AS with_settings,
+  (SELECT count(*) FROM books b WHERE b.publisher_id = p.publisher_id
+     AND EXISTS (SELECT 1 FROM ebook_settings s WHERE s.book_id = b.book_id AND s.ebook_version IS NOT NULL)) AS with_version,
+  (SELECT count(*) FROM books b JOIN tests t ON t.book_id = b.book_id WHERE b.publisher_id = p.publisher_id
+     AND t.is_deleted = false AND t.question_count > 0) AS live_tests
+FROM publishers p"""
+
+INDEX_COVERAGE_BY_COURSE_SQL = """WITH {documents},
+i AS (SELECT DISTINCT book_id FROM documents WHERE book_id IS NOT NULL),
+b AS (SELECT c.course_id,
+             (SELECT count(*) FROM books b WHERE b.course_id = c.course_id AND b.is_deleted = false) AS books,
+             (SELECT count(*) FROM books b WHERE b.course_id = c.course_id AND b.is_deleted = false
+                AND b.book_id IN (SELECT book_id FROM i)) AS indexed_books,
+             (SELECT count(*) FROM documents d WHERE d.course_id = c.course_id) AS documents
+      FROM courses c)
+SELECT course_id, books, indexed_books, CASE WHEN books > 0 THEN indexed_books / books END AS share, documents FROM b"""
+
+REQUESTS_PER_DAY_SQL = """WITH {id_requests},
+flags AS (
+  SELECT a.request_id, a.received_at, a.route,
+         CASE WHEN a.route IN ('validate', 'export') THEN q.ids IS NULL
+              WHEN a.route IN ('info', 'debug', 'mark') THEN {single_id} IS NULL
+              ELSE false END AS bad
+  FROM api_requests a LEFT JOIN id_requests q ON q.request_id = a.request_id)
+SELECT received_at::DATE AS day, route, count(*) AS requests, count(*) FILTER (WHERE bad) AS bad_requests
+FROM flags GROUP BY 1, 2"""
+
+BOOK_REQUEST_COUNTS_SQL = """WITH {id_requests},
+asked AS (
+  SELECT DISTINCT q.request_id, q.route, unnest(q.ids) AS book_id FROM id_requests q WHERE q.ids IS NOT NULL
+  UNION ALL
+  SELECT request_id, route, {single_id} AS book_id FROM api_requests
+  WHERE route IN ('info', 'debug', 'mark') AND {single_id} IS NOT NULL)
+SELECT book_id,
+       count(*) FILTER (WHERE route = 'validate') AS validate, count(*) FILTER (WHERE route = 'export') AS export,
+       count(*) FILTER (WHERE route = 'info') AS info, count(*) FILTER (WHERE route = 'debug') AS debug,
+       count(*) FILTER (WHERE route = 'mark') AS mark, count(*) AS total
+FROM asked GROUP BY book_id"""

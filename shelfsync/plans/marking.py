@@ -158,8 +158,8 @@ replies AS (
   FROM attempts),
 outcomes AS (
   SELECT request_id, attempt_no, book_id, confidence, status_code = 200 AS ok, status_code,
-         CASE WHEN status_code = 200 THEN '{{"ok":true}}' END AS response,
-         CASE status_code WHEN 500 THEN '{{"error":"internal"}}' WHEN 202 THEN '' END AS error_message
+         CASE WHEN status_code = 200 THEN '{"ok":true}' END AS response,
+         CASE status_code WHEN 500 THEN '{"error":"internal"}' WHEN 202 THEN '' END AS error_message
   FROM replies)"""
 
 PARSE_MARK_REQUESTS_SQL = """WITH {attempts}
@@ -178,8 +178,8 @@ MARK_BOOKS_SQL = """WITH {attempts},
 lists AS (
   SELECT request_id, count(*) AS total_attempts, count(*) FILTER (WHERE ok) AS successful_attempts,
          count(*) FILTER (WHERE NOT ok) AS failed_attempts,
-         list({{'bookId': book_id, 'confidence': confidence, 'response': response}} ORDER BY attempt_no) FILTER (WHERE ok) AS successful_results,
-         list({{'bookId': book_id, 'confidence': confidence, 'status_code': status_code, 'error_message': error_message}} ORDER BY attempt_no) FILTER (WHERE NOT ok) AS failed_results
+         list({'bookId': book_id, 'confidence': confidence, 'response': response} ORDER BY attempt_no) FILTER (WHERE ok) AS successful_results,
+         list({'bookId': book_id, 'confidence': confidence, 'status_code': status_code, 'error_message': error_message} ORDER BY attempt_no) FILTER (WHERE NOT ok) AS failed_results
   FROM outcomes GROUP BY request_id)
 SELECT p.request_id,
        CASE WHEN p.book_id IS NULL THEN 'bad_request' WHEN l.successful_attempts > 0 THEN 'ok' ELSE 'failed' END AS status,

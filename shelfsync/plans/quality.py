@@ -195,3 +195,58 @@ def test_question_count_mismatch(tests: DataFrame, docs: DataFrame) -> DataFrame
     return joined.where(F.col("indexed_questions") != F.coalesce(F.col("question_count"), F.lit(0))).select(
         "test_id", "book_id", "question_count", "indexed_questions"
     )
+
+
+# DuckDB statements of the quality queries, over views named as the tables and a ``documents`` CTE.
+REPEATED_QUESTION_LINES_SQL = """SELECT doc_id, count(*) AS lines, count(DISTINCT (indexed_at, body)) = 1 AS identical
+FROM questions GROUP BY doc_id HAVING count(*) >= 2"""
+
+DUPLICATE_QUESTION_KEYS_SQL = """WITH {documents}
+SELECT book_id, test_id, question_no, count(*) AS documents, list_sort(list(doc_id)) AS doc_ids,
+       coalesce(list_sort(list(DISTINCT outcome_id) FILTER (WHERE outcome_id IS NOT NULL)), []) AS labels
+FROM documents WHERE book_id IS NOT NULL AND test_id IS NOT NULL AND question_no IS NOT NULL
+GROUP BY book_id, test_id, question_no HAVING count(*) >= 2"""
+
+PUBLISHER_ARCHIVE_HOSTS_SQL = """WITH h AS (
+  SELECT publisher_id, domain, CASE WHEN domain IS NOT NULL AND domain <> '' THEN replace(domain, 'www.', '') END AS host
+  FROM publishers)
+SELECT publisher_id, domain, host,
+       CASE WHEN host IS NULL THEN 'none' WHEN host = 'shared.example' THEN 'shared' ELSE 'own' END AS layout,
+       CASE WHEN host IS NOT NULL THEN count(*) OVER (PARTITION BY host) END AS sharing_publishers
+FROM h"""
+
+SETTINGS_FANOUT_BOOKS_SQL = """WITH s AS (
+  SELECT book_id, count(*) AS settings_rows, count(DISTINCT (zip_version, is_ebook, ebook_version)) AS distinct_settings
+  FROM ebook_settings GROUP BY book_id),
+d AS (
+  SELECT book_id, count(*) AS detail_rows, count(DISTINCT (creates_mock_exam, package_exe)) AS distinct_details
+  FROM book_details GROUP BY book_id)
+SELECT coalesce(s.book_id, d.book_id) AS book_id, coalesce(settings_rows, 0) AS settings_rows,
+       coalesce(distinct_settings, 0) AS distinct_settings, coalesce(detail_rows, 0) AS detail_rows,
+       coalesce(distinct_details, 0) AS distinct_details
+FROM s FULL JOIN d ON s.book_id = d.book_id
+WHERE coalesce(settings_rows, 0) > 1 OR coalesce(detail_rows, 0) > 1"""
+
+
+def _orphans_sql(name: str, child: str, column: str, parent: str, parent_column: str) -> str:
+    orphan = f"({column} IS NOT NULL AND {column} <> 0 AND {column} NOT IN (SELECT {parent_column} FROM {parent} WHERE {parent_column} IS NOT NULL))"
+    return (
+        f"SELECT '{name}' AS reference, count(*) FILTER (WHERE {orphan}) AS orphan_rows, "
+        f"count(DISTINCT {column}) FILTER (WHERE {orphan}) AS orphan_values, "
+        f"count(*) FILTER (WHERE {column} IS NULL OR {column} = 0) AS null_or_zero FROM {child}"
+    )
+
+
+CATALOG_ORPHANS_SQL = "\nUNION ALL\n".join(_orphans_sql(*reference) for reference in REFERENCES)
+
+ORPHAN_INDEX_DOCUMENTS_SQL = """WITH {documents}
+SELECT doc_id, book_id, CASE WHEN book_id IS NULL OR book_id = 0 THEN 'no_book_id' ELSE 'unknown_book' END AS reason
+FROM documents
+WHERE book_id IS NULL OR book_id = 0 OR book_id NOT IN (SELECT book_id FROM books WHERE book_id IS NOT NULL)"""
+
+TEST_QUESTION_COUNT_MISMATCH_SQL = """WITH {documents},
+indexed AS (SELECT test_id, book_id, count(DISTINCT question_no) AS n FROM documents
+            WHERE question_no IS NOT NULL GROUP BY test_id, book_id)
+SELECT t.test_id, t.book_id, t.question_count, coalesce(i.n, 0) AS indexed_questions
+FROM tests t LEFT JOIN indexed i ON i.test_id = t.test_id AND i.book_id = t.book_id
+WHERE t.is_deleted = false AND coalesce(i.n, 0) <> coalesce(t.question_count, 0)"""

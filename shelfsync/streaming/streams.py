@@ -260,3 +260,10 @@ def start_gap_watch(lines: DataFrame, lake: Lake, paths: StreamPaths, available_
 
 def read_gap_watch(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return snapshots.read_current(spark, paths.out("report"), schemas.GAP_REPORT).orderBy("publisher_id", "book_id")
+
+
+# DuckDB statement of the final hourly counts over a ``documents`` CTE.
+INDEXED_PER_HOUR_SQL = """WITH {documents}
+SELECT date_trunc('hour', indexed_at) AS window_start, count(*) AS documents,
+       count(*) FILTER (WHERE outcome_id IS NULL OR outcome_id = 0) AS unlabelled
+FROM documents GROUP BY 1"""
