@@ -35,13 +35,16 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def _new_lines(lines: DataFrame) -> DataFrame:
+def _new_lines(lines: DataFrame, late_after: str | None = LATE_LINES) -> DataFrame:
     """Lines not seen before: repeated lines are exact copies, so (doc_id, indexed_at) is the key.
 
-    The watermark bounds the dedup state; a line more than ``LATE_LINES`` older than the newest
-    one is a repeat whose original has been processed already.
+    With ``late_after`` the watermark bounds the dedup state: ids are forgotten once the newest
+    line is that much younger, which is exact while no first line arrives later than that. With
+    ``None`` every id is remembered (exact for any arrival order; the state grows with the ids).
     """
-    return lines.withWatermark("indexed_at", LATE_LINES).dropDuplicates(["doc_id", "indexed_at"])
+    if late_after is None:
+        return lines.dropDuplicates(["doc_id"])
+    return lines.withWatermark("indexed_at", late_after).dropDuplicates(["doc_id", "indexed_at"])
 
 
 @dataclass
@@ -61,9 +64,11 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
 
 
-def start_ingest(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> list[StreamingQuery]:
+def start_ingest(
+    lines: DataFrame, paths: StreamPaths, available_now: bool = True, late_after: str | None = LATE_LINES
+) -> list[StreamingQuery]:
     """Typed documents and quarantined lines, each through an exactly-once file sink."""
-    fresh = _new_lines(lines)
+    fresh = _new_lines(lines, late_after)
     parsed = questions.parse_lines(fresh)
     docs = parsed.where("is_document").select(*questions.DOCUMENT_COLUMNS)
     bad = parsed.where(~F.col("is_document")).select("doc_id", "indexed_at", "body")
@@ -101,6 +106,7 @@ def start_backfill(
     client_factory: Callable[[], remote.BatchClient] = clients.DryRunModel,
     model_url: str = bf.DEFAULT_MODEL_URL,
     available_now: bool = True,
+    late_after: str | None = LATE_LINES,
 ) -> StreamingQuery:
     """Route and label each new document once; model replies persist across restarts."""
     spark = lines.sparkSession
@@ -114,7 +120,9 @@ def start_backfill(
         predictions = bf.predict_labels(bf.prediction_requests(routed, model_url), store, client_factory)
         _batch_part(bf.backfill_labels(routed, predictions), decisions_root, batch_id)
 
-    writer = _new_lines(lines).writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint("backfill"))
+    writer = _new_lines(lines, late_after).writeStream.foreachBatch(handle).option(
+        "checkpointLocation", paths.checkpoint("backfill")
+    )
     return _trigger(writer, available_now).start()
 
 
@@ -203,14 +211,17 @@ HOURLY = schemas._struct(
 )
 
 
-def start_indexed_per_hour(lines: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
+def start_indexed_per_hour(
+    lines: DataFrame, paths: StreamPaths, available_now: bool = True, late_after: str | None = LATE_LINES
+) -> StreamingQuery:
     """Per hour of indexing time: documents and unlabelled documents, updated as lines arrive.
 
-    Window state is kept for ``LATE_LINES`` behind the newest line, so late lines still land
-    in their own hour. Each micro-batch writes the windows it changed; the newest row per window
-    is the current count.
+    Repeated lines are dropped as in ``_new_lines``. With ``late_after`` an hour's state is
+    kept until the newest line is that much younger, so lines up to ``late_after`` late still
+    land in their own hour; with ``None`` every hour is kept (one small row per hour). Each
+    micro-batch writes the windows it changed; the newest row per window is the current count.
     """
-    docs = questions.parse_lines(_new_lines(lines)).where("is_document")
+    docs = questions.parse_lines(_new_lines(lines, late_after)).where("is_document")
     unlabelled = F.col("outcome_id").isNull() | (F.col("outcome_id") == 0)
     counts = docs.groupBy(F.window("indexed_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("documents"), F.count_if(unlabelled).alias("unlabelled")
