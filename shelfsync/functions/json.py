@@ -10,13 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JSON_SPACE = "[ \\t\\n\\r]"
+# JSON white space: space, tab, line feed, carriage return.
+_JSON_SPACE = " \t\n\r"
 
 
 def parse_object(text: Column) -> Column:
-    """The text as a variant when it is a JSON object, else NULL (invalid JSON or not an object)."""
+    """The text as a variant when it is a JSON object, else NULL (invalid JSON or not an object).
+
+    Valid JSON whose first non-space character is ``{`` is an object; the check reads only the
+    leading white space, not the whole text.
+    """
     parsed = F.try_parse_json(text)
-    return F.when(text.rlike(f"^{_JSON_SPACE}*\\{{") & parsed.isNotNull(), parsed)
+    return F.when(F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{") & parsed.isNotNull(), parsed)
 
 
 def member(doc: Column, name: str) -> Column:

@@ -78,6 +78,12 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return questions.documents(lake.questions), lake.outcome_history
 
 
+def _saved_inputs(spark: SparkSession, root: str, run: BackfillRun) -> tuple[DataFrame, DataFrame]:
+    """The typed documents written once for a run that reads them in several actions."""
+    docs, history = _inputs(spark, root)
+    return snapshots.materialize(docs, run.snapshot_root.rsplit("/", 1)[0] + "/input_documents"), history
+
+
 def select_unlabelled_questions(spark: SparkSession, root: str, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:
     docs, _ = _inputs(spark, root)
     return bf.select_unlabelled(docs, ders_id, kitap_id)
@@ -105,27 +111,30 @@ def build_prediction_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_labels(spark: SparkSession, root: str) -> DataFrame:
-    docs, history = _inputs(spark, root)
-    routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history))
     run = BackfillRun.fresh(spark)
+    docs, history = _saved_inputs(spark, root, run)
+    routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history))
     return bf.predict_labels(bf.prediction_requests(routed), run.store, run.client_factory)
 
 
 def backfill_labels(spark: SparkSession, root: str) -> DataFrame:
-    docs, history = _inputs(spark, root)
-    decisions, _ = backfill_and_publish(spark, docs, history, BackfillRun.fresh(spark))
+    run = BackfillRun.fresh(spark)
+    docs, history = _saved_inputs(spark, root, run)
+    decisions, _ = backfill_and_publish(spark, docs, history, run)
     return decisions
 
 
 def apply_label_updates(spark: SparkSession, root: str) -> DataFrame:
-    docs, history = _inputs(spark, root)
-    _, snapshot = backfill_and_publish(spark, docs, history, BackfillRun.fresh(spark))
+    run = BackfillRun.fresh(spark)
+    docs, history = _saved_inputs(spark, root, run)
+    _, snapshot = backfill_and_publish(spark, docs, history, run)
     return snapshot
 
 
 def backfill_summary(spark: SparkSession, root: str, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:
-    docs, history = _inputs(spark, root)
-    decisions, _ = backfill_and_publish(spark, docs, history, BackfillRun.fresh(spark), ders_id, kitap_id)
+    run = BackfillRun.fresh(spark)
+    docs, history = _saved_inputs(spark, root, run)
+    decisions, _ = backfill_and_publish(spark, docs, history, run, ders_id, kitap_id)
     return bf.backfill_summary(decisions, ders_id, kitap_id)
 
 
@@ -135,8 +144,8 @@ def backfill_until_stable(spark: SparkSession, root: str, max_rounds: int = 10)
     Each round reads the previous round's published snapshot, so lineage never grows; the model
     is asked once per pair over all rounds because the rounds share one reply store.
     """
-    docs, history = _inputs(spark, root)
     run = BackfillRun.fresh(spark)
+    docs, history = _saved_inputs(spark, root, run)
     rows = []
     current = docs
     for round_no in range(1, max_rounds + 1):

@@ -91,3 +91,13 @@ def append_store(df: DataFrame, root: str, name: str = "part") -> str:
     path = new_part_path(root, name)
     df.write.parquet(path)
     return path
+
+
+def materialize(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` once as a new version below ``root`` and return the written copy.
+
+    Later actions read the copy instead of recomputing ``df``, and its lineage starts at the
+    files, so a lost executor recomputes nothing before this point.
+    """
+    path = publish(df, root)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
