@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsync import session
+from shelfsync import schemas, session
 from shelfsync.operators.components import connected_components
 from shelfsync.plans import quality
 from shelfsync.plans.catalog import DEFAULT_SHARED_DOMAIN
@@ -49,15 +49,26 @@ def test_question_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_questions(spark: SparkSession, root: str) -> DataFrame:
-    """Typed documents written as a table, with bad lines written to a quarantine table."""
-    from shelfsync.sources import snapshots
-    from shelfsync import schemas
+    """Typed documents and the quarantine of bad lines, written from one parse of the export.
 
+    The output has two partitions: ``is_document=true`` is the document table and
+    ``is_document=false`` the quarantine (doc_id, indexed_at, body).
+    """
     lake = Lake(spark, root)
     base = session.work_path(spark, "ingest", session.new_run_id())
-    snapshots.publish(questions.quarantine(lake.questions), f"{base}/quarantine")
-    path = snapshots.publish(questions.documents(lake.questions), f"{base}/documents")
-    return spark.read.schema(schemas.DOCUMENTS).parquet(path)
+    path = f"{base}/lines"
+    questions.split_lines(lake.questions).write.partitionBy("is_document").parquet(path)
+    return spark.read.schema(schemas.DOCUMENTS).parquet(f"{path}/is_document=true")
+
+
+def read_quarantine(spark: SparkSession, ingest_path: str) -> DataFrame:
+    """The quarantine partition of an ingest output (empty when every line was a document)."""
+    from shelfsync.sources import snapshots
+
+    path = f"{ingest_path}/is_document=false"
+    if not snapshots.exists(spark, path):
+        return spark.createDataFrame([], schemas.QUARANTINE)
+    return spark.read.schema(schemas.QUARANTINE).parquet(path)
 
 
 def publisher_domain_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsync import schemas
+from shelfsync.operators.lookup import one_row_per_key
 from shelfsync.sources import questions, snapshots
 
 
@@ -22,7 +23,7 @@ def merge_question_batch(spark: SparkSession, table_root: str, quarantine_root:
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
     """Quarantined lines over all merges, once per document id."""
-    return snapshots.read_store(spark, quarantine_root, schemas.QUARANTINE).dropDuplicates(["doc_id"])
+    return one_row_per_key(snapshots.read_store(spark, quarantine_root, schemas.QUARANTINE), ["doc_id"])
 
 
 def start_table(spark: SparkSession, table_root: str, docs: DataFrame) -> str:

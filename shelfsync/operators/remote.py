@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfsync.operators.lookup import one_row_per_key
 from shelfsync.sources import snapshots
 
 
@@ -58,7 +59,7 @@ def call_and_save(
     """
     spark = inputs.sparkSession
     saved = snapshots.read_store(spark, store, reply_schema)
-    todo = inputs.dropDuplicates(list(keys)).join(saved.select(*keys), list(keys), "left_anti")
+    todo = one_row_per_key(inputs, keys, copies=False).join(saved.select(*keys), list(keys), "left_anti")
     if partitions:
         todo = todo.repartition(partitions, *keys)
     caller = _caller(client_factory)
@@ -68,9 +69,9 @@ def call_and_save(
         wave = F.pmod(F.xxhash64(*keys), F.lit(waves))
         for w in range(waves):
             snapshots.append_store(todo.where(wave == w).mapInPandas(caller, reply_schema), store)
-    return snapshots.read_store(spark, store, reply_schema).dropDuplicates(list(keys))
+    return one_row_per_key(snapshots.read_store(spark, store, reply_schema), keys, copies=False)
 
 
 def saved_replies(spark: SparkSession, store: str, reply_schema: StructType, keys: Sequence[str]) -> DataFrame:
     """The saved replies of a store, one per key."""
-    return snapshots.read_store(spark, store, reply_schema).dropDuplicates(list(keys))
+    return one_row_per_key(snapshots.read_store(spark, store, reply_schema), keys, copies=False)

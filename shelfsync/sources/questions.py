@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.functions import json as js
 from shelfsync.functions.ids import json_integer_member
+from shelfsync.operators.lookup import one_row_per_key
 
 # Member names of an index document and the typed columns they feed.
 NUMERIC_MEMBERS = {
@@ -45,22 +46,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def documents(lines: DataFrame) -> DataFrame:
     """Typed question documents, one per document id."""
-    return (
-        parse_lines(lines)
-        .where(F.col("is_document"))
-        .select(*DOCUMENT_COLUMNS)
-        .dropDuplicates(["doc_id"])
-    )
+    return one_row_per_key(parse_lines(lines).where(F.col("is_document")).select(*DOCUMENT_COLUMNS), ["doc_id"])
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Documents and bad lines in one pass: one row per document id with ``is_document``, the
+    typed columns (NULL for bad lines) and ``body`` (kept only for bad lines).
+
+    Written with ``partitionBy("is_document")`` this yields the document table and the
+    quarantine from a single parse and a single shuffle.
+    """
+    parsed = parse_lines(lines)
+    kept_body = F.when(~F.col("is_document"), F.col("body")).alias("body")
+    return one_row_per_key(parsed.select(*DOCUMENT_COLUMNS, kept_body, "is_document"), ["doc_id"])
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines whose body is not a JSON object, once per document id."""
-    return (
-        lines.select("doc_id", "indexed_at", "body", js.parse_object(F.col("body")).isNull().alias("_bad"))
-        .where("_bad")
-        .drop("_bad")
-        .dropDuplicates(["doc_id"])
-    )
+    bad = lines.select("doc_id", "indexed_at", "body", js.parse_object(F.col("body")).isNull().alias("_bad"))
+    return one_row_per_key(bad.where("_bad").drop("_bad"), ["doc_id"])
 
 
 def merge_documents(current: DataFrame, batch_lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfsync import clients, schemas
 from shelfsync.jobs.backfill import DECISIONS
 from shelfsync.operators import remote
+from shelfsync.operators.lookup import one_row_per_key
 from shelfsync.plans import backfill as bf
 from shelfsync.plans import catalog, gaps
 from shelfsync.plans import marking as mk
@@ -66,27 +67,36 @@ def _trigger(writer, available_now: bool):
 
 def start_ingest(
     lines: DataFrame, paths: StreamPaths, available_now: bool = True, late_after: str | None = LATE_LINES
-) -> list[StreamingQuery]:
-    """Typed documents and quarantined lines, each through an exactly-once file sink."""
-    fresh = _new_lines(lines, late_after)
-    parsed = questions.parse_lines(fresh)
-    docs = parsed.where("is_document").select(*questions.DOCUMENT_COLUMNS)
-    bad = parsed.where(~F.col("is_document")).select("doc_id", "indexed_at", "body")
-    started = []
-    for name, df in (("documents", docs), ("quarantine", bad)):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", paths.out(name))
-            .option("checkpointLocation", paths.checkpoint(name))
-            .outputMode("append")
-        )
-        started.append(_trigger(writer, available_now).start())
-    return started
+) -> StreamingQuery:
+    """Typed documents and quarantined lines from one parse, through one exactly-once file sink.
+
+    The sink is partitioned by ``is_document``: the ``true`` partition is the document table,
+    the ``false`` partition the quarantine.
+    """
+    parsed = questions.parse_lines(_new_lines(lines, late_after))
+    out = parsed.select(
+        *questions.DOCUMENT_COLUMNS,
+        F.when(~F.col("is_document"), F.col("body")).alias("body"),
+        "is_document",
+    )
+    writer = (
+        out.writeStream.format("parquet")
+        .partitionBy("is_document")
+        .option("path", paths.out("lines"))
+        .option("checkpointLocation", paths.checkpoint("lines"))
+        .outputMode("append")
+    )
+    return _trigger(writer, available_now).start()
 
 
 def read_ingested(spark: SparkSession, paths: StreamPaths, name: str = "documents") -> DataFrame:
+    """The documents (``name='documents'``) or the quarantine written by ``start_ingest``."""
     schema = schemas.DOCUMENTS if name == "documents" else schemas.QUARANTINE
-    return spark.read.schema(schema).parquet(paths.out(name))
+    if not snapshots.exists(spark, paths.out("lines")):
+        return spark.createDataFrame([], schema)
+    written = spark.read.parquet(paths.out("lines"))
+    wanted = written.where(F.col("is_document") == (name == "documents"))
+    return wanted.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def _batch_part(df: DataFrame, root: str, batch_id: int) -> None:
@@ -96,7 +106,8 @@ def _batch_part(df: DataFrame, root: str, batch_id: int) -> None:
 def _read_parts(spark: SparkSession, root: str, schema, key: list[str]) -> DataFrame:
     if not snapshots.exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{root}/batch=*").dropDuplicates(key).select(*[f.name for f in schema.fields])
+    rows = spark.read.parquet(f"{root}/batch=*").select(*[f.name for f in schema.fields])
+    return one_row_per_key(rows, key, copies=False)
 
 
 def start_backfill(
