@@ -168,3 +168,10 @@ def history_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
 def history_index_agreement(spark: SparkSession, root: str) -> DataFrame:
     docs, history = _inputs(spark, root)
     return bf.history_index_agreement(docs, history)
+
+
+def label_sources_by_publisher(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    docs = questions.documents(lake.questions)
+    routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(lake.outcome_history))
+    return bf.label_sources_by_publisher(routed, lake.books)

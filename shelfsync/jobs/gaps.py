@@ -48,3 +48,8 @@ def stale_index_books(spark: SparkSession, root: str) -> DataFrame:
 def gap_summary_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return gaps.gap_summary_by_publisher(lake, questions.documents(lake.questions))
+
+
+def unindexed_live_tests(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return gaps.unindexed_live_tests(lake, questions.documents(lake.questions))

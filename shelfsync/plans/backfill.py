@@ -277,3 +277,32 @@ compared AS (
 SELECT course_id, count(*) AS compared, count(*) FILTER (WHERE agrees) AS agreeing,
        count(*) FILTER (WHERE agrees) / count(*) AS share
 FROM compared GROUP BY course_id"""
+
+
+def label_sources_by_publisher(routed: DataFrame, books: DataFrame) -> DataFrame:
+    """Per publisher of the catalog: unlabelled documents and where their labels will come from.
+
+    Documents are counted per book first and then rolled up, so a publisher owning a tenth of
+    all books never gathers raw documents on one task. Documents of books missing from the
+    catalog are left out; a NULL publisher forms its own row.
+    """
+    route = F.col("route")
+    per_book = routed.where(F.col("book_id").isNotNull()).groupBy("book_id").agg(
+        F.count(F.lit(1)).alias("unlabelled"),
+        F.count_if(route == "history").alias("from_history"),
+        F.count_if(route == "model").alias("from_model"),
+        F.count_if(route == "null_text").alias("null_text"),
+        F.count_if(route.isin("skip_key", "skip_course")).alias("skipped"),
+    )
+    joined = per_book.join(books.select("book_id", "publisher_id"), "book_id")
+    counts = ["unlabelled", "from_history", "from_model", "null_text", "skipped"]
+    return joined.groupBy("publisher_id").agg(*[F.sum(c).alias(c) for c in counts])
+
+
+LABEL_SOURCES_BY_PUBLISHER_SQL = f"""WITH {{documents}}, {HISTORY_CTE}, {ROUTED_CTE}
+SELECT b.publisher_id, count(*) AS unlabelled,
+       count(*) FILTER (WHERE r.route = 'history') AS from_history,
+       count(*) FILTER (WHERE r.route = 'model') AS from_model,
+       count(*) FILTER (WHERE r.route = 'null_text') AS null_text,
+       count(*) FILTER (WHERE r.route IN ('skip_key', 'skip_course')) AS skipped
+FROM routed r JOIN books b ON b.book_id = r.book_id GROUP BY b.publisher_id"""

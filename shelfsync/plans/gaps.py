@@ -157,3 +157,21 @@ SELECT e.publisher_id, count(DISTINCT e.book_id) AS eligible_books,
        (SELECT count(DISTINCT g.book_id) FROM gaps g WHERE g.publisher_id = e.publisher_id)
          / count(DISTINCT e.book_id) AS missing_share
 FROM eligible e GROUP BY e.publisher_id"""
+
+
+def unindexed_live_tests(lake: Lake, docs: DataFrame) -> DataFrame:
+    """Live tests of catalog books with no document in the index under that test and book.
+
+    The gap report at the grain of tests: which tests of existing books still need indexing.
+    """
+    tests = live_tests(lake.tests).select("test_id", "book_id", "question_count")
+    in_catalog = tests.join(lake.books.select("book_id").distinct(), "book_id", "left_semi")
+    indexed = docs.where(F.col("test_id").isNotNull() & F.col("book_id").isNotNull()).select("test_id", "book_id").distinct()
+    return in_catalog.join(indexed, ["test_id", "book_id"], "left_anti").select("test_id", "book_id", "question_count")
+
+
+UNINDEXED_LIVE_TESTS_SQL = """WITH {documents}
+SELECT t.test_id, t.book_id, t.question_count FROM tests t
+WHERE t.is_deleted = false AND t.question_count > 0
+  AND t.book_id IN (SELECT book_id FROM books WHERE book_id IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM documents d WHERE d.test_id = t.test_id AND d.book_id = t.book_id)"""

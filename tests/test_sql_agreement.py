@@ -21,14 +21,14 @@ CASES = [
     (catalog.parse_id_requests, PARSE_ID_REQUESTS_SQL),
     *[(getattr(gaps, n), getattr(gaps_plan, n.upper() + "_SQL")) for n in (
         "eligible_catalog_rows", "find_index_gaps", "distinct_indexed_books", "live_test_books",
-        "indexed_legacy_books", "stale_index_books", "gap_summary_by_publisher")],
+        "indexed_legacy_books", "stale_index_books", "gap_summary_by_publisher", "unindexed_live_tests")],
     *[(getattr(catalog, n), getattr(catalog_plan, n.upper() + "_SQL")) for n in (
         "enrich_books", "missing_path_inputs", "request_id_flags", "validate_book_requests", "export_books",
         "name_reports", "book_report", "diagnose_books")],
     *[(getattr(backfill, n), getattr(backfill_plan, n.upper() + "_SQL")) for n in (
         "first_history_label", "select_unlabelled_questions", "route_questions", "route_counts_by_course",
         "predict_labels", "backfill_labels", "apply_label_updates", "backfill_summary",
-        "history_label_conflicts", "history_index_agreement")],
+        "history_label_conflicts", "history_index_agreement", "label_sources_by_publisher")],
     *[(getattr(marking, n), getattr(marking_plan, n.upper() + "_SQL")) for n in (
         "parse_mark_requests", "expand_confidence_grid", "dispatch_marking", "summarize_attempts", "mark_books",
         "write_failed_attempts")],
