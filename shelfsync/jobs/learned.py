@@ -1,33 +1,47 @@
-"""Jobs of the learned outcome model: held-out evaluation and use as the backfill's predictor."""
+"""Jobs of the learned outcome model: held-out evaluation and use as the backfill's predictor.
+
+Each job writes the typed documents and the trained model once to its run folder and predicts
+from the written copies, so training never runs twice.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsync import session
 from shelfsync.operators import classifier
 from shelfsync.plans import backfill as bf
 from shelfsync.plans import learned
-from shelfsync.sources import questions
+from shelfsync.sources import questions, snapshots
 from shelfsync.sources.tables import Lake
 
 
+def _saved_documents(spark: SparkSession, root: str, base: str) -> DataFrame:
+    return snapshots.materialize(questions.documents(Lake(spark, root).questions), f"{base}/documents")
+
+
+def _saved_model(spark: SparkSession, docs: DataFrame, base: str) -> classifier.NaiveBayesModel:
+    learned.train_outcome_model(docs).save(f"{base}/model")
+    return classifier.NaiveBayesModel.load(spark, f"{base}/model")
+
+
 def train_outcome_model(spark: SparkSession, root: str) -> DataFrame:
-    """Held-out predictions; the trained model is saved for the backfill under the work folder."""
-    docs = questions.documents(Lake(spark, root).questions)
-    model, held_out = learned.evaluate_held_out(docs)
-    path = session.work_path(spark, "outcome_model", session.new_run_id())
-    model.save(path)
-    return held_out.select("doc_id", "course_id", "label", "predicted")
+    """Held-out predictions of a model trained on the other labelled documents (model saved)."""
+    base = session.work_path(spark, "outcome_model", session.new_run_id())
+    labelled = learned.labelled(_saved_documents(spark, root, base))
+    held = F.col("doc_id")
+    model = _saved_model(spark, labelled.where(~learned.is_held_out(held)), base)
+    held_out = labelled.where(learned.is_held_out(held))
+    predicted = classifier.predict(model, held_out, ["doc_id"], "course_id", "question_text")
+    return held_out.select("doc_id", "course_id", F.col("outcome_id").alias("label")).join(predicted, "doc_id")
 
 
 def predict_outcomes_learned(spark: SparkSession, root: str) -> DataFrame:
-    """Backfill decisions where model-route labels come from the learned model."""
-    lake = Lake(spark, root)
-    docs = questions.documents(lake.questions)
-    path = session.work_path(spark, "outcome_model", session.new_run_id())
-    learned.train_outcome_model(learned.labelled(docs)).save(path)
-    model = classifier.NaiveBayesModel.load(spark, path)
-    routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(lake.outcome_history))
+    """Backfill decisions where model-route labels come from a model trained on every label."""
+    base = session.work_path(spark, "outcome_model", session.new_run_id())
+    docs = _saved_documents(spark, root, base)
+    model = _saved_model(spark, learned.labelled(docs), base)
+    routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(Lake(spark, root).outcome_history))
     predictions = learned.predict_pairs(model, bf.prediction_requests(routed))
     return bf.backfill_labels(routed, predictions)
