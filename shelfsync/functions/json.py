@@ -1,50 +1,36 @@
-"""JSON documents as Spark variants.
+"""JSON documents read with a declared shape.
 
-Bodies are parsed once into a ``VARIANT`` with ``try_parse_json``, which keeps each member's
-JSON type, so a JSON integer ``12`` and a JSON string ``"12"`` stay distinguishable and absent
-members stay distinct from explicit JSON nulls.
+A body is parsed once into a ``VARIANT`` with ``try_parse_json`` and cast to a declared struct
+whose members are ``VARIANT``: each member keeps its JSON type, so a JSON integer ``12`` and a
+JSON string ``"12"`` stay distinguishable, and absent members stay distinct from JSON nulls.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# JSON white space: space, tab, line feed, carriage return.
-_JSON_SPACE = " \t\n\r"
 
+def parse_shaped(text: Column, shape: StructType) -> Column:
+    """The text read as a JSON object of the declared ``shape``, or NULL when it is not one.
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant when it is a JSON object, else NULL (invalid JSON or not an object).
-
-    Valid JSON whose first non-space character is ``{`` is an object; the check reads only the
-    leading white space, not the whole text.
+    The text is parsed once; the cast to the shape fails (NULL) for invalid JSON and for any
+    JSON value that is not an object. Members absent from the text are NULL fields.
     """
-    parsed = F.try_parse_json(text)
-    return F.when(F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{") & parsed.isNotNull(), parsed)
-
-
-def member(doc: Column, name: str) -> Column:
-    """A member of a variant object as a variant: SQL NULL when absent, variant null when JSON null."""
-    return F.variant_get(doc, f"$.{name}", "variant")
-
-
-def member_json(doc: Column, name: str) -> Column:
-    """A member re-serialised as JSON text (strings keep their quotes); NULL when absent."""
-    return F.to_json(member(doc, name))
+    return F.try_variant_get(F.try_parse_json(text), "$", shape.simpleString())
 
 
-def member_is_json_null(doc: Column, name: str) -> Column:
-    """True when the member is present with the JSON value null."""
-    return F.coalesce(F.is_variant_null(member(doc, name)), F.lit(False))
+def field_json(doc: Column, name: str) -> Column:
+    """A VARIANT field of a shaped document re-serialised as JSON (strings keep their quotes)."""
+    return F.to_json(doc[name])
 
 
-def member_text(doc: Column, name: str, absent: str | None = None) -> Column:
-    """A member as a string: ``absent`` when missing, NULL for JSON null, else its text."""
-    value = member(doc, name)
-    text = F.try_variant_get(doc, f"$.{name}", "string")
+def field_text(doc: Column, name: str, absent: str | None = None) -> Column:
+    """A VARIANT field as a string: ``absent`` when missing, NULL for JSON null, else its text."""
+    value = doc[name]
     return (
         F.when(value.isNull(), F.lit(absent))
         .when(F.is_variant_null(value), F.lit(None).cast("string"))
-        .otherwise(text)
+        .otherwise(F.try_variant_get(value, "$", "string"))
     )

@@ -159,3 +159,10 @@ FAILURE_LIST = ArrayType(FAILURE_ENTRY)
 __all__ = [name for name in globals() if name.isupper()] + ["VariantType"]
 
 MARKING_ROUND_REPLIES = StructType(MARKING_REPLIES.fields + [StructField("round_no", LongType(), True)])
+
+# Declared shapes of JSON bodies. Members are VARIANT so that each keeps its JSON type (an integer
+# and a string of digits stay distinguishable) and an absent member stays distinct from JSON null.
+QUESTION_BODY = StructType(
+    [StructField(name, VariantType(), True) for name in ("DersId", "KitapId", "TestId", "SoruNo", "SoruMetin", "KazanimId")]
+)
+ID_REQUEST_BODY = StructType([StructField("kitap_ids", VariantType(), True)])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync import schemas
 from shelfsync.functions import json as js
 from shelfsync.functions.ids import json_integer_member
 from shelfsync.operators.lookup import one_row_per_key
@@ -30,17 +31,20 @@ DOCUMENT_COLUMNS = ["doc_id", "indexed_at", "course_id", "book_id", "test_id", "
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the typed members and an ``is_document`` flag to raw export lines (no dedup)."""
-    parsed = lines.select("doc_id", "indexed_at", "body", js.parse_object(F.col("body")).alias("_doc"))
+    """Add the typed members and an ``is_document`` flag to raw export lines (no dedup).
+
+    Bodies are read with the declared document shape ``schemas.QUESTION_BODY``.
+    """
+    parsed = lines.select("doc_id", "indexed_at", "body", js.parse_shaped(F.col("body"), schemas.QUESTION_BODY).alias("_doc"))
     doc = F.col("_doc")
-    typed = [json_integer_member(js.member_json(doc, name)).alias(column) for column, name in NUMERIC_MEMBERS.items()]
+    typed = [json_integer_member(js.field_json(doc, name)).alias(column) for column, name in NUMERIC_MEMBERS.items()]
     return parsed.select(
         "doc_id",
         "indexed_at",
         "body",
         doc.isNotNull().alias("is_document"),
         *typed,
-        js.member_text(doc, TEXT_MEMBER, absent="").alias("question_text"),
+        js.field_text(doc, TEXT_MEMBER, absent="").alias("question_text"),
     )
 
 
@@ -63,7 +67,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Lines whose body is not a JSON object, once per document id."""
-    bad = lines.select("doc_id", "indexed_at", "body", js.parse_object(F.col("body")).isNull().alias("_bad"))
+    bad = lines.select(
+        "doc_id", "indexed_at", "body", js.parse_shaped(F.col("body"), schemas.QUESTION_BODY).isNull().alias("_bad")
+    )
     return one_row_per_key(bad.where("_bad").drop("_bad"), ["doc_id"])
 
 

@@ -1,6 +1,7 @@
 """The API request log: id lists of validate and export calls, single ids of the others.
 
-An id list is the ``kitap_ids`` member of a JSON object. An element is an id when it is a JSON
+An id list is the ``kitap_ids`` member of a JSON object (declared shape
+``schemas.ID_REQUEST_BODY``). An element is an id when it is a JSON
 integer, or a JSON string that is valid id text (see ``functions.ids``). One bad element, an
 empty or missing list, or a payload that is not a JSON object rejects the whole request; such
 requests are kept as rows with ``well_formed`` false, never raised as errors.
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync import schemas
 from shelfsync.functions import json as js
 from shelfsync.functions.ids import json_id_element, parse_id_text
 
@@ -20,8 +22,8 @@ ID_LIST_MEMBER = "kitap_ids"
 
 def id_list(payload) -> tuple:
     """(well_formed, ids) Columns for a JSON id-list payload."""
-    doc = js.parse_object(payload)
-    elements = F.try_variant_get(doc, f"$.{ID_LIST_MEMBER}", "array<variant>")
+    doc = js.parse_shaped(payload, schemas.ID_REQUEST_BODY)
+    elements = F.try_variant_get(doc[ID_LIST_MEMBER], "$", "array<variant>")
     values = F.transform(
         elements, lambda e: json_id_element(F.to_json(e), F.try_variant_get(e, "$", "string"))
     )
