@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(column: str, relative_error: float = 0.005) -> Column:
-    """HyperLogLog++ distinct count; ``relative_error`` is the standard error (rsd)."""
-    return F.approx_count_distinct(column, rsd=relative_error)
+def approx_distinct(column: str, lg_config_k: int = 16) -> Column:
+    """HyperLogLog distinct count from a mergeable sketch of ``2**lg_config_k`` buckets.
+
+    The relative standard error is about ``1.04 / sqrt(2**lg_config_k)`` (0.4% for 16). The
+    sketch is one binary buffer per task, merged after the shuffle.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k))
 
 
 def heavy_hitters(df: DataFrame, column: str, threshold: float, max_items: int = 4096) -> DataFrame:
