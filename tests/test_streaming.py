@@ -118,3 +118,44 @@ def test_watermarked_ingest_in_arrival_order(spark, tmp_path, sf01):
     paths = st.StreamPaths(str(tmp_path / "ingest"))
     got = _run_twice(spark, tmp_path, "questions", lambda s: st.start_ingest(s, paths), lambda: st.read_ingested(spark, paths), {"root": sf01})
     assert as_rows(got.collect()) == as_rows(questions.documents(Lake(spark, sf01).questions).collect())
+
+
+class CountingMarking:
+    """The dry-run marking service, counting every attempt it is sent."""
+
+    def __init__(self, counter):
+        from shelfsync import clients
+
+        self.counter = counter
+        self.inner = clients.DryRunMarking()
+
+    def call(self, batch):
+        self.counter.add(len(batch))
+        return self.inner.call(batch)
+
+
+def test_stream_marking_sends_each_attempt_once(spark, tmp_path, sf01):
+    from shelfsync.plans import marking as mk
+
+    lake = Lake(spark, sf01)
+    counter = spark.sparkContext.accumulator(0)
+    paths = st.StreamPaths(str(tmp_path / "mark"))
+    got = _run_twice(
+        spark,
+        tmp_path,
+        "api_requests",
+        lambda s: st.start_marking(s, paths, client_factory=lambda: CountingMarking(counter)),
+        lambda: st.read_marking(spark, paths),
+        {"root": sf01},
+    )
+    parsed = mk.parse_mark_requests(lake.api_requests)
+    attempts = mk.expand_confidence_grid(parsed).count()
+    assert counter.value == attempts
+    from shelfsync import clients
+
+    payloads = mk.build_marking_payloads(mk.expand_confidence_grid(parsed))
+    batch = mk.mark_books(parsed, mk.dispatch(payloads, str(tmp_path / "batch"), clients.DryRunMarking))
+    columns = [f.name for f in st.MARK_ANSWERS.fields]
+    assert as_rows(got.collect()) == as_rows(batch.select(*columns).collect())
+    failures = st.read_marking_failures(spark, paths, lake.api_requests)
+    assert failures.count() == batch.where("failed_attempts > 0").agg(F.sum("failed_attempts")).first()[0]
