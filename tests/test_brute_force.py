@@ -153,3 +153,50 @@ def test_learned_model_quality(spark, sf01):
     for c, p in zip(held.course_id, held.predicted):
         if c in seen:
             assert p in seen[c]
+
+
+def test_naive_bayes_matches_brute_force(spark, sf001):
+    """The Spark argmax equals a direct naive Bayes computation over every label of the course."""
+    import regex
+
+    from shelfsync.operators import classifier
+    from shelfsync.plans import learned as learned_plan
+
+    docs = learned_plan.labelled(questions.documents(Lake(spark, sf001).questions))
+    train = docs.where(~learned_plan.is_held_out(F.col("doc_id")))
+    held = docs.where(learned_plan.is_held_out(F.col("doc_id")))
+    model = learned_plan.train_outcome_model(train)
+    got = {r.doc_id: r.predicted for r in classifier.predict(model, held, ["doc_id"], "course_id", "question_text").collect()}
+
+    def tokenize(text):
+        return [t for t in regex.split(r"[^\p{L}\p{M}\p{N}]+", (text or "").lower()) if t]
+
+    rows = train.select("course_id", "outcome_id", "question_text").collect()
+    counts = collections.defaultdict(collections.Counter)
+    docs_per = collections.Counter()
+    for r in rows:
+        counts[(r.course_id, r.outcome_id)].update(tokenize(r.question_text))
+        docs_per[(r.course_id, r.outcome_id)] += 1
+    vocab = collections.defaultdict(set)
+    for (course, _), c in counts.items():
+        vocab[course].update(c)
+    per_course = collections.Counter()
+    for (course, _), n in docs_per.items():
+        per_course[course] += n
+    overall = collections.Counter()
+    for (_, label), n in docs_per.items():
+        overall[label] += n
+    fallback = sorted(overall.items(), key=lambda x: (-x[1], x[0]))[0][0]
+    for r in held.select("doc_id", "course_id", "question_text").collect():
+        words = collections.Counter(tokenize(r.question_text))
+        best = None
+        for (course, label), c in counts.items():
+            if course != r.course_id:
+                continue
+            total, v = sum(c.values()), len(vocab[course])
+            score = math.log(docs_per[(course, label)] / per_course[course])
+            score += sum(m * math.log((c[t] + 1.0) / (total + v)) for t, m in words.items())
+            key = (-round(score, 9), label)
+            best = key if best is None or key < best else best
+        expected = best[1] if best is not None else fallback
+        assert got[r.doc_id] == expected, r.doc_id
