@@ -3,7 +3,7 @@
 Both services are outside this library. ``HttpModelClient`` and ``HttpMarkingClient`` call them
 over HTTP with a timeout and no retry. ``DryRunModel`` and ``DryRunMarking`` answer
 deterministically from the request itself, so the jobs can be run and checked end to end
-without the services; their rules are part of their contract and documented on each class.
+without the services; their rules are documented on each class.
 
 A client's ``call`` takes a pandas batch and returns one reply row per input row.
 """

@@ -18,7 +18,7 @@ from shelfsync.plans import backfill as bf
 from shelfsync.sources import questions, snapshots
 from shelfsync.sources.tables import Lake
 
-DECISIONS = schemas._struct(
+DECISIONS = schemas.struct_of(
     ("doc_id", schemas.StringType()),
     ("route", schemas.StringType()),
     ("new_label", schemas.LongType()),

@@ -15,13 +15,14 @@ from pyspark.sql.types import (
 )
 
 
-def _struct(*fields: tuple[str, object]) -> StructType:
+def struct_of(*fields: tuple[str, object]) -> StructType:
+    """A struct of nullable fields from (name, type) pairs."""
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
 
-COURSES = _struct(("course_id", LongType()), ("course_name", StringType()), ("course_level", StringType()))
+COURSES = struct_of(("course_id", LongType()), ("course_name", StringType()), ("course_level", StringType()))
 
-PUBLISHERS = _struct(
+PUBLISHERS = struct_of(
     ("publisher_id", LongType()),
     ("publisher_name", StringType()),
     ("legal_name", StringType()),
@@ -29,7 +30,7 @@ PUBLISHERS = _struct(
     ("is_active", BooleanType()),
 )
 
-BOOKS = _struct(
+BOOKS = struct_of(
     ("book_id", LongType()),
     ("title", StringType()),
     ("course_id", LongType()),
@@ -39,37 +40,37 @@ BOOKS = _struct(
     ("is_deleted", BooleanType()),
 )
 
-EBOOK_SETTINGS = _struct(
+EBOOK_SETTINGS = struct_of(
     ("book_id", LongType()),
     ("zip_version", StringType()),
     ("is_ebook", BooleanType()),
     ("ebook_version", StringType()),
 )
 
-BOOK_DETAILS = _struct(
+BOOK_DETAILS = struct_of(
     ("book_id", LongType()), ("creates_mock_exam", BooleanType()), ("package_exe", StringType())
 )
 
-TESTS = _struct(
+TESTS = struct_of(
     ("test_id", LongType()),
     ("book_id", LongType()),
     ("is_deleted", BooleanType()),
     ("question_count", LongType()),
 )
 
-LEGACY_BOOKS = _struct(("legacy_book_id", LongType()))
+LEGACY_BOOKS = struct_of(("legacy_book_id", LongType()))
 
 # The raw index export: one line per exported hit, the document as a JSON text.
-QUESTION_LINES = _struct(("doc_id", StringType()), ("indexed_at", TimestampType()), ("body", StringType()))
+QUESTION_LINES = struct_of(("doc_id", StringType()), ("indexed_at", TimestampType()), ("body", StringType()))
 
-OUTCOME_HISTORY = _struct(
+OUTCOME_HISTORY = struct_of(
     ("book_id", LongType()),
     ("test_id", LongType()),
     ("question_no", LongType()),
     ("outcome_id", LongType()),
 )
 
-API_REQUESTS = _struct(
+API_REQUESTS = struct_of(
     ("request_id", LongType()),
     ("received_at", TimestampType()),
     ("route", StringType()),
@@ -92,7 +93,7 @@ TABLES: dict[str, StructType] = {
 CATALOG_TABLES = ("courses", "publishers", "books", "ebook_settings", "book_details", "tests", "legacy_books")
 
 # Typed question documents, one per document id.
-DOCUMENTS = _struct(
+DOCUMENTS = struct_of(
     ("doc_id", StringType()),
     ("indexed_at", TimestampType()),
     ("course_id", LongType()),
@@ -103,10 +104,10 @@ DOCUMENTS = _struct(
     ("outcome_id", LongType()),
 )
 
-QUARANTINE = _struct(("doc_id", StringType()), ("indexed_at", TimestampType()), ("body", StringType()))
+QUARANTINE = struct_of(("doc_id", StringType()), ("indexed_at", TimestampType()), ("body", StringType()))
 
 # One enriched catalog row, in report order.
-BOOK_REPORT = _struct(
+BOOK_REPORT = struct_of(
     ("book_id", LongType()),
     ("course_id", LongType()),
     ("title", StringType()),
@@ -118,7 +119,7 @@ BOOK_REPORT = _struct(
     ("zip_version", StringType()),
 )
 
-GAP_REPORT = _struct(
+GAP_REPORT = struct_of(
     ("publisher_id", LongType()),
     ("publisher_name", StringType()),
     ("domain", StringType()),
@@ -131,14 +132,14 @@ GAP_REPORT = _struct(
     ("ebook_version", StringType()),
 )
 
-MODEL_REPLIES = _struct(
+MODEL_REPLIES = struct_of(
     ("course_id", LongType()),
     ("question_text", StringType()),
     ("status", LongType()),
     ("body", StringType()),
 )
 
-MARKING_REPLIES = _struct(
+MARKING_REPLIES = struct_of(
     ("request_id", LongType()),
     ("attempt_no", LongType()),
     ("status_code", LongType()),
@@ -146,8 +147,8 @@ MARKING_REPLIES = _struct(
     ("call_failed", BooleanType()),
 )
 
-SUCCESS_ENTRY = _struct(("bookId", LongType()), ("confidence", DoubleType()), ("response", StringType()))
-FAILURE_ENTRY = _struct(
+SUCCESS_ENTRY = struct_of(("bookId", LongType()), ("confidence", DoubleType()), ("response", StringType()))
+FAILURE_ENTRY = struct_of(
     ("bookId", LongType()),
     ("confidence", DoubleType()),
     ("status_code", LongType()),
@@ -156,7 +157,6 @@ FAILURE_ENTRY = _struct(
 SUCCESS_LIST = ArrayType(SUCCESS_ENTRY)
 FAILURE_LIST = ArrayType(FAILURE_ENTRY)
 
-__all__ = [name for name in globals() if name.isupper()] + ["VariantType"]
 
 MARKING_ROUND_REPLIES = StructType(MARKING_REPLIES.fields + [StructField("round_no", LongType(), True)])
 

@@ -141,7 +141,7 @@ def read_backfill(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return _read_parts(spark, paths.out("decisions"), DECISIONS, ["doc_id"])
 
 
-VALIDATION = schemas._struct(
+VALIDATION = schemas.struct_of(
     ("request_id", schemas.LongType()),
     ("status", schemas.StringType()),
     ("total_requested", schemas.LongType()),
@@ -171,7 +171,7 @@ def read_validation(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return _read_parts(spark, paths.out("validations"), VALIDATION, ["request_id"])
 
 
-MARK_ANSWERS = schemas._struct(
+MARK_ANSWERS = schemas.struct_of(
     ("request_id", schemas.LongType()),
     ("status", schemas.StringType()),
     ("book_id", schemas.LongType()),
@@ -217,7 +217,7 @@ def read_marking_failures(spark: SparkSession, paths: StreamPaths, requests: Dat
     return mk.failed_attempts(mk.outcomes(payloads, replies))
 
 
-HOURLY = schemas._struct(
+HOURLY = schemas.struct_of(
     ("window_start", schemas.TimestampType()), ("documents", schemas.LongType()), ("unlabelled", schemas.LongType())
 )
 

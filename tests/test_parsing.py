@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-import reference_python as rp
+import python_rules as rp
 from pyspark.sql import functions as F
 
 from shelfsync.sources import questions
