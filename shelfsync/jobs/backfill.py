@@ -175,3 +175,11 @@ def label_sources_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     docs = questions.documents(lake.questions)
     routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(lake.outcome_history))
     return bf.label_sources_by_publisher(routed, lake.books)
+
+
+def backfill_summary_by_scope(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill counts per (course, book) scope from one unscoped run."""
+    run = BackfillRun.fresh(spark)
+    docs, history = _saved_inputs(spark, root, run)
+    decisions, _ = backfill_and_publish(spark, docs, history, run)
+    return bf.backfill_summary_by_scope(decisions, docs)

@@ -306,3 +306,21 @@ SELECT b.publisher_id, count(*) AS unlabelled,
        count(*) FILTER (WHERE r.route = 'null_text') AS null_text,
        count(*) FILTER (WHERE r.route IN ('skip_key', 'skip_course')) AS skipped
 FROM routed r JOIN books b ON b.book_id = r.book_id GROUP BY b.publisher_id"""
+
+
+def backfill_summary_by_scope(decisions: DataFrame, docs: DataFrame) -> DataFrame:
+    """Processed and updated counts for every (course, book) scope of the selected documents.
+
+    The same counts that a run limited to one course and one book reports, for all scopes in
+    one aggregate; NULL course or book ids form their own scopes.
+    """
+    scoped = decisions.join(docs.select("doc_id", "course_id", "book_id"), "doc_id")
+    return scoped.groupBy(F.col("course_id").alias("ders_id"), F.col("book_id").alias("kitap_id")).agg(
+        F.count(F.lit(1)).alias("processed_count"), F.count_if("updated").alias("updated_count")
+    ).select("processed_count", "updated_count", "ders_id", "kitap_id")
+
+
+BACKFILL_SUMMARY_BY_SCOPE_SQL = f"""WITH {{documents}}, {HISTORY_CTE}, {ROUTED_CTE}, {PREDICTED_CTE}, {DECISIONS_CTE}
+SELECT count(*) AS processed_count, count(*) FILTER (WHERE x.updated) AS updated_count,
+       d.course_id AS ders_id, d.book_id AS kitap_id
+FROM decisions x JOIN documents d ON d.doc_id = x.doc_id GROUP BY d.course_id, d.book_id"""

@@ -200,3 +200,15 @@ def test_naive_bayes_matches_brute_force(spark, sf001):
             best = key if best is None or key < best else best
         expected = best[1] if best is not None else fallback
         assert got[r.doc_id] == expected, r.doc_id
+
+
+def test_scoped_summaries_match_scoped_runs(spark, sf001):
+    """Per-scope counts equal the counts of runs limited to that scope."""
+    from shelfsync.jobs import backfill as backfill_jobs
+
+    by_scope = {(r.ders_id, r.kitap_id): (r.processed_count, r.updated_count) for r in backfill_jobs.backfill_summary_by_scope(spark, sf001).collect()}
+    scopes = sorted((k for k in by_scope if k[0] and k[1]), key=lambda k: -by_scope[k][0])[:2]
+    for ders_id, kitap_id in scopes:
+        row = backfill_jobs.backfill_summary(spark, sf001, ders_id, kitap_id).first()
+        assert (row.processed_count, row.updated_count) == by_scope[(ders_id, kitap_id)]
+        assert (row.ders_id, row.kitap_id) == (ders_id, kitap_id)

@@ -28,7 +28,8 @@ CASES = [
     *[(getattr(backfill, n), getattr(backfill_plan, n.upper() + "_SQL")) for n in (
         "first_history_label", "select_unlabelled_questions", "route_questions", "route_counts_by_course",
         "predict_labels", "backfill_labels", "apply_label_updates", "backfill_summary",
-        "history_label_conflicts", "history_index_agreement", "label_sources_by_publisher")],
+        "history_label_conflicts", "history_index_agreement", "label_sources_by_publisher",
+        "backfill_summary_by_scope")],
     *[(getattr(marking, n), getattr(marking_plan, n.upper() + "_SQL")) for n in (
         "parse_mark_requests", "expand_confidence_grid", "dispatch_marking", "summarize_attempts", "mark_books",
         "write_failed_attempts")],
