@@ -191,13 +191,18 @@ def start_marking(
     """Dispatch each new mark request's attempts once; replies persist across restarts."""
     store = paths.out("marking_replies")
     root = paths.out("mark_answers")
+    failures_root = paths.out("failures")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = mk.parse_mark_requests(batch)
         payloads = mk.build_marking_payloads(mk.expand_confidence_grid(parsed, confidences))
-        dispatched = mk.dispatch(payloads, store, client_factory)
+        dispatched = snapshots.materialize(mk.dispatch(payloads, store, client_factory), f"{paths.out('dispatched')}/batch={batch_id}")
         answers = mk.mark_books(parsed, dispatched).select(*[f.name for f in MARK_ANSWERS.fields])
         _batch_part(answers, root, batch_id)
+        failed = dispatched.where(~F.col("ok")).select(
+            *mk.ATTEMPT_KEY, F.col("book_id").alias("bookId"), "confidence", "status_code", "error_message"
+        )
+        _batch_part(failed, failures_root, batch_id)
 
     writer = requests.where(F.col("route") == "mark").writeStream.foreachBatch(handle).option(
         "checkpointLocation", paths.checkpoint("mark")
@@ -209,12 +214,15 @@ def read_marking(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return _read_parts(spark, paths.out("mark_answers"), MARK_ANSWERS, ["request_id"])
 
 
-def read_marking_failures(spark: SparkSession, paths: StreamPaths, requests: DataFrame) -> DataFrame:
-    """Every failed attempt of the run, from the saved replies."""
-    parsed = mk.parse_mark_requests(requests)
-    payloads = mk.build_marking_payloads(mk.expand_confidence_grid(parsed))
-    replies = remote.saved_replies(spark, paths.out("marking_replies"), schemas.MARKING_REPLIES, mk.ATTEMPT_KEY)
-    return mk.failed_attempts(mk.outcomes(payloads, replies))
+def read_marking_failures(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Every failed attempt of the run so far (bookId, confidence, status_code, error_message)."""
+    keyed = schemas.struct_of(
+        ("request_id", schemas.LongType()),
+        ("attempt_no", schemas.LongType()),
+        *[(f.name, f.dataType) for f in schemas.FAILURE_ENTRY.fields],
+    )
+    rows = _read_parts(spark, paths.out("failures"), keyed, mk.ATTEMPT_KEY)
+    return rows.select(*[f.name for f in schemas.FAILURE_ENTRY.fields])
 
 
 HOURLY = schemas.struct_of(

@@ -157,5 +157,5 @@ def test_stream_marking_sends_each_attempt_once(spark, tmp_path, sf01):
     batch = mk.mark_books(parsed, mk.dispatch(payloads, str(tmp_path / "batch"), clients.DryRunMarking))
     columns = [f.name for f in st.MARK_ANSWERS.fields]
     assert as_rows(got.collect()) == as_rows(batch.select(*columns).collect())
-    failures = st.read_marking_failures(spark, paths, lake.api_requests)
+    failures = st.read_marking_failures(spark, paths)
     assert failures.count() == batch.where("failed_attempts > 0").agg(F.sum("failed_attempts")).first()[0]
