@@ -33,6 +33,7 @@ class BackfillRun:
     store: str
     snapshot_root: str
     decisions_root: str
+    inputs_root: str
     client_factory: Callable[[], remote.BatchClient] = clients.DryRunModel
     model_url: str = bf.DEFAULT_MODEL_URL
     partitions: int | None = None
@@ -41,7 +42,7 @@ class BackfillRun:
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "backfill", **kwargs) -> "BackfillRun":
         base = session.work_path(spark, name, session.new_run_id())
-        return cls(f"{base}/model_replies", f"{base}/questions", f"{base}/decisions", **kwargs)
+        return cls(f"{base}/model_replies", f"{base}/questions", f"{base}/decisions", f"{base}/input_documents", **kwargs)
 
 
 def decide(
@@ -81,7 +82,7 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def _saved_inputs(spark: SparkSession, root: str, run: BackfillRun) -> tuple[DataFrame, DataFrame]:
     """The typed documents written once for a run that reads them in several actions."""
     docs, history = _inputs(spark, root)
-    return snapshots.materialize(docs, run.snapshot_root.rsplit("/", 1)[0] + "/input_documents"), history
+    return snapshots.materialize(docs, run.inputs_root), history
 
 
 def select_unlabelled_questions(spark: SparkSession, root: str, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:
