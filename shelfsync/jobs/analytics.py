@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfsync.operators import sampling, sketches
 from shelfsync.plans import analytics, catalog
-from shelfsync.plans.index import indexed_books
 from shelfsync.sources import questions
 from shelfsync.sources.tables import Lake
 

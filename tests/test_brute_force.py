@@ -6,7 +6,6 @@ import collections
 import math
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from shelfsync import clients, schemas

@@ -7,7 +7,6 @@ import json
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from shelfsync import schemas
 from shelfsync.plans import backfill as bf

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import pytest
 import python_rules as rp
-from pyspark.sql import functions as F
 
 from shelfsync.sources import questions
 from shelfsync.sources import requests as req
