@@ -17,52 +17,63 @@ def _docs(spark: SparkSession, root: str) -> tuple[Lake, DataFrame]:
 
 
 def requests_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """API requests per UTC day and route, with how many were bad requests."""
     return analytics.requests_per_day(Lake(spark, root).api_requests)
 
 
 def top_invalid_ids(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The k ids most often asked for that are not catalog books, ranked by requests."""
     return analytics.top_invalid_ids(catalog.request_id_flags(Lake(spark, root)), k)
 
 
 def top_books_by_questions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k books with the most index documents, with their share and title."""
     lake, docs = _docs(spark, root)
     return analytics.top_books_by_questions(docs, lake.books, k)
 
 
 def unlabelled_share_by_book(spark: SparkSession, root: str) -> DataFrame:
+    """Per indexed book: documents, unlabelled documents and their share."""
     _, docs = _docs(spark, root)
     return analytics.unlabelled_share_by_book(docs)
 
 
 def questions_per_publisher(spark: SparkSession, root: str) -> DataFrame:
+    """Per catalog publisher: indexed books, documents and labelled documents."""
     lake, docs = _docs(spark, root)
     return analytics.questions_per_publisher(docs, lake.books, lake.publishers)
 
 
 def question_text_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Exact question text length statistics per course (count, empty, min, max, mean, median)."""
     _, docs = _docs(spark, root)
     return analytics.question_text_stats(docs)
 
 
 def course_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled documents per course and outcome, with the share within the course."""
     _, docs = _docs(spark, root)
     return analytics.course_outcome_counts(docs)
 
 
 def label_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per indexing day: documents indexed, still unlabelled, and the running backlog."""
     _, docs = _docs(spark, root)
     return analytics.label_backlog_by_day(docs)
 
 
 def book_request_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested id: how many requests of each route asked for it."""
     return analytics.book_request_counts(Lake(spark, root).api_requests)
 
 
 def catalog_summary_by_publisher(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher: books, deleted books, books with settings and versions, live tests."""
     return analytics.catalog_summary_by_publisher(Lake(spark, root))
 
 
 def index_coverage_by_course(spark: SparkSession, root: str) -> DataFrame:
+    """Per course: live books, how many are indexed, the share, and its documents."""
     lake, docs = _docs(spark, root)
     return analytics.index_coverage_by_course(lake, docs)
 
@@ -82,6 +93,7 @@ def approx_heavy_books(spark: SparkSession, root: str, threshold: float = 0.02)
 
 
 def approx_text_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of text length per course."""
     _, docs = _docs(spark, root)
     lengths = docs.where(F.col("question_text").isNotNull()).select("course_id", F.length("question_text").alias("n"))
     q = sketches.approx_quantiles(lengths, ["course_id"], "n", [0.5, 0.9, 0.99])
@@ -93,6 +105,7 @@ def approx_text_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_questions_per_course(spark: SparkSession, root: str, k: int = 50, seed: int | None = None) -> DataFrame:
+    """A uniform sample of up to k documents per course for manual label review."""
     _, docs = _docs(spark, root)
     picked = sampling.sample_per_group(docs, ["course_id"], k, seed, tiebreak="doc_id")
     return picked.select("doc_id", "course_id", "book_id", "question_text", "outcome_id")

@@ -86,32 +86,38 @@ def _saved_inputs(spark: SparkSession, root: str, run: BackfillRun) -> tuple[Dat
 
 
 def select_unlabelled_questions(spark: SparkSession, root: str, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:
+    """Documents whose label is missing or 0, within the optional course and book scope."""
     docs, _ = _inputs(spark, root)
     return bf.select_unlabelled(docs, ders_id, kitap_id)
 
 
 def first_history_label(spark: SparkSession, root: str) -> DataFrame:
+    """Per question key: the smallest usable history label, usable rows and distinct labels."""
     return bf.first_history_label(Lake(spark, root).outcome_history)
 
 
 def route_questions(spark: SparkSession, root: str) -> DataFrame:
+    """Where each unlabelled document's label comes from (history, model) or why it is skipped."""
     docs, history = _inputs(spark, root)
     routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history))
     return routed.select("doc_id", "route", "history_label")
 
 
 def route_counts_by_course(spark: SparkSession, root: str) -> DataFrame:
+    """Unlabelled documents per course and backfill route."""
     docs, history = _inputs(spark, root)
     return bf.route_counts_by_course(bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history)))
 
 
 def build_prediction_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One model request URL per distinct (course, text) pair on the model route."""
     docs, history = _inputs(spark, root)
     routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history))
     return bf.prediction_requests(routed)
 
 
 def predict_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Model labels per (course, text) pair from replies saved once per run."""
     run = BackfillRun.fresh(spark)
     docs, history = _saved_inputs(spark, root, run)
     routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history))
@@ -119,6 +125,7 @@ def predict_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The label each selected document gets and whether it counts as updated; publishes the new snapshot."""
     run = BackfillRun.fresh(spark)
     docs, history = _saved_inputs(spark, root, run)
     decisions, _ = backfill_and_publish(spark, docs, history, run)
@@ -126,6 +133,7 @@ def backfill_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_label_updates(spark: SparkSession, root: str) -> DataFrame:
+    """The new question snapshot with backfilled labels; every other field unchanged."""
     run = BackfillRun.fresh(spark)
     docs, history = _saved_inputs(spark, root, run)
     _, snapshot = backfill_and_publish(spark, docs, history, run)
@@ -133,6 +141,7 @@ def apply_label_updates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_summary(spark: SparkSession, root: str, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:
+    """Processed and updated counts of a backfill run for the given course and book scope."""
     run = BackfillRun.fresh(spark)
     docs, history = _saved_inputs(spark, root, run)
     decisions, _ = backfill_and_publish(spark, docs, history, run, ders_id, kitap_id)
@@ -163,15 +172,18 @@ def backfill_until_stable(spark: SparkSession, root: str, max_rounds: int = 10)
 
 
 def history_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Question keys whose usable history holds more than one label."""
     return bf.history_label_conflicts(Lake(spark, root).outcome_history)
 
 
 def history_index_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Per course: indexed labels compared with the history, and how many agree."""
     docs, history = _inputs(spark, root)
     return bf.history_index_agreement(docs, history)
 
 
 def label_sources_by_publisher(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher: unlabelled documents by the source their label will come from."""
     lake = Lake(spark, root)
     docs = questions.documents(lake.questions)
     routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(lake.outcome_history))

@@ -13,30 +13,37 @@ from shelfsync.sources.tables import Lake
 
 
 def parse_id_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The id lists of validate and export requests, with malformed requests flagged."""
     return req.parse_id_requests(Lake(spark, root).api_requests)
 
 
 def validate_book_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Per validate request: valid and invalid distinct ids with counts."""
     return catalog.validate_book_requests(Lake(spark, root))
 
 
 def enrich_books(spark: SparkSession, root: str) -> DataFrame:
+    """Report fields and archive path of every book whose course exists."""
     return catalog.enrich_books(Lake(spark, root))
 
 
 def missing_path_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Per enriched book: which archive path inputs are missing."""
     return catalog.missing_path_inputs(catalog.enrich_books(Lake(spark, root)))
 
 
 def request_id_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Per well-formed request and distinct id: occurrences and whether the book exists."""
     return catalog.request_id_flags(Lake(spark, root))
 
 
 def name_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The report file name of every export request."""
     return catalog.name_reports(Lake(spark, root))
 
 
 def diagnose_books(spark: SparkSession, root: str) -> DataFrame:
+    """Per debug request: existence, raw catalog row, enriched row count and path."""
     return catalog.diagnose_books(Lake(spark, root))
 
 

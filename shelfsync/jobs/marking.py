@@ -49,34 +49,41 @@ def mark_and_record(spark: SparkSession, api_requests: DataFrame, run: MarkingRu
 
 
 def parse_mark_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The book id of every marking request, or a bad request."""
     return mk.parse_mark_requests(Lake(spark, root).api_requests)
 
 
 def expand_confidence_grid(spark: SparkSession, root: str) -> DataFrame:
+    """One attempt per valid marking request and configured confidence."""
     return mk.expand_confidence_grid(mk.parse_mark_requests(Lake(spark, root).api_requests))
 
 
 def build_marking_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """The URL and JSON body of every marking attempt."""
     attempts = mk.expand_confidence_grid(mk.parse_mark_requests(Lake(spark, root).api_requests))
     return mk.build_marking_payloads(attempts).select(*mk.ATTEMPT_KEY, "url", "body")
 
 
 def dispatch_marking(spark: SparkSession, root: str) -> DataFrame:
+    """Every attempt sent once to the marking service, with its saved reply."""
     _, dispatched = dispatch_requests(Lake(spark, root).api_requests, MarkingRun.fresh(spark))
     return dispatched
 
 
 def summarize_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid marking request: attempts, successes and failures."""
     parsed, dispatched = dispatch_requests(Lake(spark, root).api_requests, MarkingRun.fresh(spark))
     return mk.summarize_attempts(parsed, dispatched)
 
 
 def collect_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid marking request: lists of successful and failed attempts."""
     parsed, dispatched = dispatch_requests(Lake(spark, root).api_requests, MarkingRun.fresh(spark))
     return mk.collect_attempts(parsed, dispatched)
 
 
 def mark_books(spark: SparkSession, root: str) -> DataFrame:
+    """Per marking request: overall outcome and attempt accounting; writes the failure output."""
     answers, _ = mark_and_record(spark, Lake(spark, root).api_requests, MarkingRun.fresh(spark))
     return answers
 

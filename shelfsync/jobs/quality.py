@@ -15,36 +15,44 @@ from shelfsync.sources.tables import Lake
 
 
 def repeated_question_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Document ids on several export lines, and whether those lines are identical."""
     return quality.repeated_question_lines(Lake(spark, root).questions)
 
 
 def duplicate_question_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Question keys shared by several index documents, with their ids and labels."""
     return quality.duplicate_question_keys(questions.documents(Lake(spark, root).questions))
 
 
 def publisher_archive_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Per publisher: archive host, path layout and publishers sharing the host."""
     return quality.publisher_archive_hosts(Lake(spark, root).publishers, DEFAULT_SHARED_DOMAIN)
 
 
 def settings_fanout_books(spark: SparkSession, root: str) -> DataFrame:
+    """Books with several settings or detail rows, which multiply catalog report rows."""
     lake = Lake(spark, root)
     return quality.settings_fanout_books(lake.ebook_settings, lake.book_details)
 
 
 def catalog_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Per foreign reference: rows and values pointing at a missing parent."""
     return quality.catalog_orphans(Lake(spark, root))
 
 
 def catalog_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per column of the catalog, history and request tables: nulls, blanks, zeros, distinct values."""
     return quality.catalog_null_profile(Lake(spark, root))
 
 
 def orphan_index_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Index documents without a book id or with one that is not a catalog book."""
     lake = Lake(spark, root)
     return quality.orphan_index_documents(questions.documents(lake.questions), lake.books)
 
 
 def test_question_count_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Tests whose declared question count differs from their indexed questions."""
     lake = Lake(spark, root)
     return quality.test_question_count_mismatch(lake.tests, questions.documents(lake.questions))
 
