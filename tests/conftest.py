@@ -47,7 +47,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     os.environ["PYTHONPATH"] = os.pathsep.join([REPO, os.environ.get("PYTHONPATH", "")])
     session = (
-        SparkSession.builder.master("local[4]")
+        # Each task may run twice, so tests can lose a task attempt and check the retry.
+        SparkSession.builder.master("local[4,2]")
         .appName("shelfsync-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")

@@ -109,3 +109,32 @@ def test_saved_replies_are_never_resent(spark, tmp_path, sf001):
     again = spark.sparkContext.accumulator(0)
     bf.predict_labels(requests, store, lambda: CountingModel(again)).count()
     assert again.value == 0
+
+
+class FlakyModel:
+    """Fails every task's first attempt after answering, as a lost executor would."""
+
+    def __init__(self):
+        self.inner = clients.DryRunModel()
+
+    def call(self, batch: pd.DataFrame) -> pd.DataFrame:
+        from pyspark import TaskContext
+
+        replies = self.inner.call(batch)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost after sending")
+        return replies
+
+
+def test_lost_tasks_leave_one_reply_per_input(spark, tmp_path, sf001):
+    lake = Lake(spark, sf001)
+    docs = questions.documents(lake.questions)
+    routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(lake.outcome_history))
+    requests = bf.prediction_requests(routed)
+    flaky = bf.predict_labels(requests, str(tmp_path / "flaky"), FlakyModel)
+    steady = bf.predict_labels(requests, str(tmp_path / "steady"), clients.DryRunModel)
+    from conftest import as_rows
+
+    assert as_rows(flaky.collect()) == as_rows(steady.collect())
+    saved = snapshots.read_store(spark, str(tmp_path / "flaky"), schemas.MODEL_REPLIES)
+    assert saved.count() == requests.count()
