@@ -2,7 +2,7 @@
 
 Every stream keeps its progress in a checkpoint folder, so a stopped stream resumes where its
 last committed micro-batch ended. Outputs are exactly once either through Spark's file sink
-(which commits files through its metadata log) or, for ``foreachBatch`` sinks, through parts
-tagged with the batch id: a replayed batch writes rows identical to its first attempt, and
-readers keep one copy per key.
+(which commits files through its metadata log) or, for ``foreachBatch`` sinks, through one
+committed part per batch id: a replayed batch whose part is complete writes nothing, and readers
+read complete parts only.
 """

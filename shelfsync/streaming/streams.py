@@ -100,14 +100,29 @@ def read_ingested(spark: SparkSession, paths: StreamPaths, name: str = "document
 
 
 def _batch_part(df: DataFrame, root: str, batch_id: int) -> None:
-    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{root}/batch={batch_id}")
+    """Write one micro-batch's rows once: a replayed batch whose part is complete writes nothing."""
+    batch_root = f"{root}/batch={batch_id}"
+    if snapshots.current_version(df.sparkSession, batch_root) is not None:
+        return
+    snapshots.publish(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_root)
+
+
+def _complete_parts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The rows of every complete batch part below ``root`` (one version per batch), or None."""
+    parts = snapshots.complete_versions(spark, f"{root}/batch=*")
+    if not parts:
+        return None
+    newest = {}
+    for path in parts:
+        newest[path.rsplit("/", 1)[0]] = path
+    return spark.read.parquet(*sorted(newest.values()))
 
 
 def _read_parts(spark: SparkSession, root: str, schema, key: list[str]) -> DataFrame:
-    if not snapshots.exists(spark, root):
+    rows = _complete_parts(spark, root)
+    if rows is None:
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(f"{root}/batch=*").select(*[f.name for f in schema.fields])
-    return one_row_per_key(rows, key, copies=False)
+    return one_row_per_key(rows.select(*[f.name for f in schema.fields]), key, copies=False)
 
 
 def start_backfill(
@@ -257,10 +272,9 @@ def start_indexed_per_hour(
 
 
 def read_indexed_per_hour(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    root = paths.out("hourly")
-    if not snapshots.exists(spark, root):
+    parts = _complete_parts(spark, paths.out("hourly"))
+    if parts is None:
         return spark.createDataFrame([], HOURLY)
-    parts = spark.read.parquet(f"{root}/batch=*")
     latest = F.max_by(F.struct("documents", "unlabelled"), "batch_id")
     return parts.groupBy("window_start").agg(latest.alias("c")).select("window_start", "c.documents", "c.unlabelled")
 
@@ -280,7 +294,7 @@ def start_gap_watch(lines: DataFrame, lake: Lake, paths: StreamPaths, available_
     def handle(batch: DataFrame, batch_id: int) -> None:
         books = questions.parse_lines(batch).where("is_document").where(F.col("book_id").isNotNull()).select("book_id").distinct()
         _batch_part(books, seen_root, batch_id)
-        seen = spark.read.parquet(f"{seen_root}/batch=*").select("book_id")
+        seen = _complete_parts(spark, seen_root).select("book_id")
         report = eligible.join(seen, "book_id", "left_anti").select(*gaps.GAP_COLUMNS)
         snapshots.publish(report, report_root)
 
