@@ -64,7 +64,7 @@ def book_report(spark: SparkSession, root: str) -> DataFrame:
         session.work_path(spark, "book_reports", "files"),
         catalog.REPORT_COLUMNS,
         sinks.BOOK_REPORT_HEADERS,
-        partition_by="report_name",
+        partition_by=["request_id", "report_name"],
     )
     return answers
 
@@ -92,3 +92,19 @@ def snapshot_catalog(spark: SparkSession, root: str) -> DataFrame:
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
+
+
+def export_report_files(spark: SparkSession, root: str) -> DataFrame:
+    """One CSV report per answered export request, named by the report-name rule, with the
+    nine report columns under their display headers; returns one row per written report."""
+    rows = snapshots.materialize(catalog.export_report_rows(Lake(spark, root)), session.work_path(spark, "export_reports", "rows"))
+    sinks.write_report(
+        rows,
+        session.work_path(spark, "export_reports", "files"),
+        catalog.REPORT_COLUMNS,
+        sinks.BOOK_REPORT_HEADERS,
+        partition_by=["request_id", "report_name"],
+    )
+    return rows.groupBy("request_id", "report_name").agg(
+        F.count(F.lit(1)).alias("books"), F.min("book_id").alias("first_book_id"), F.max("book_id").alias("last_book_id")
+    )

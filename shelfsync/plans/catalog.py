@@ -290,3 +290,28 @@ SELECT a.request_id, a.book_id, b.book_id IS NOT NULL AS "exists",
        (SELECT count(*) FROM enriched e WHERE e.book_id = a.book_id) AS enriched_count,
        (SELECT max(path) FROM enriched e WHERE e.book_id = a.book_id) AS path
 FROM asked a LEFT JOIN books b ON b.book_id = a.book_id"""
+
+
+def export_report_rows(lake: Lake, as_of: dt.datetime | str = DEFAULT_AS_OF, root: str = DEFAULT_ROOT,
+                       shared_domain: str = DEFAULT_SHARED_DOMAIN, extension: str = naming.DEFAULT_EXTENSION) -> DataFrame:
+    """The rows of every export request's report file: report name plus the nine report columns.
+
+    A request gets a report when it is well formed and some valid book has an enriched row;
+    each valid book appears once, however often it was asked.
+    """
+    parsed = req.parse_id_requests(lake.api_requests, ("export",))
+    flags = flag_exists(req.requested_ids(parsed), "book_id", lake.books, "book_id")
+    names = parsed.select("request_id", naming.report_name(F.col("ids"), as_of, extension).alias("report_name"))
+    rows = flags.where("exists").select("request_id", "book_id").join(enrich_books(lake, root, shared_domain), "book_id")
+    return rows.join(names, "request_id").select("request_id", "report_name", *REPORT_COLUMNS)
+
+
+EXPORT_REPORT_FILES_SQL = f"""WITH {{id_requests}}, {FLAGS_CTE}, {ENRICHED_CTE},
+names AS (
+  SELECT request_id,
+         CASE WHEN len(ids) = 1 THEN 'kitap_' || ids[1]::VARCHAR || '_20240102_030405.xlsx'
+              ELSE 'kitaplar_' || len(ids)::VARCHAR || '_adet_20240102_030405.xlsx' END AS report_name
+  FROM id_requests WHERE route = 'export' AND ids IS NOT NULL)
+SELECT n.request_id, n.report_name, count(*) AS books, min(e.book_id) AS first_book_id, max(e.book_id) AS last_book_id
+FROM flags f JOIN enriched e ON e.book_id = f.book_id JOIN names n ON n.request_id = f.request_id
+WHERE f."exists" GROUP BY n.request_id, n.report_name"""

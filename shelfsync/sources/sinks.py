@@ -43,25 +43,24 @@ def write_report(
     columns: Sequence[str],
     headers: Sequence[str] | None = None,
     allow_empty: bool = True,
-    partition_by: str | None = None,
+    partition_by: str | Sequence[str] | None = None,
 ) -> str:
     """Write a CSV report with a header row and ``columns`` in order; returns its path.
 
     An empty result still produces a report (a header-only file) unless ``allow_empty`` is
-    false, in which case it raises ``EmptyReportError``. With ``partition_by`` every value gets
-    its own report file.
+    false, in which case it raises ``EmptyReportError``. With ``partition_by`` (one column or
+    several) every value combination gets its own report folder.
     """
     headers = list(headers or columns)
-    selected = [F.col(c).alias(h) for c, h in zip(columns, headers)]
-    if partition_by:
-        selected.append(F.col(partition_by))
+    partitions = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    selected = [F.col(c).alias(h) for c, h in zip(columns, headers)] + [F.col(p) for p in partitions]
     out = df.select(*selected)
     if not allow_empty and out.isEmpty():
         raise EmptyReportError("the report has no rows")
     path = f"{root.rstrip('/')}/{snapshots.VERSION_PREFIX}{snapshots.new_version()}"
     writer = out.write.format("csv").options(**CSV_OPTIONS)
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
+    if partitions:
+        writer = writer.partitionBy(*partitions)
     writer.save(path)
     return path
 

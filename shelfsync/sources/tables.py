@@ -78,3 +78,25 @@ class Lake:
     @property
     def api_requests(self) -> DataFrame:
         return self.table("api_requests")
+
+
+def lake_from_jdbc(
+    spark: SparkSession,
+    url: str,
+    tables: dict[str, tuple[str, str, int, int, int]],
+    properties: dict[str, str] | None = None,
+    **frames: DataFrame,
+) -> Lake:
+    """A lake whose relational tables are read over JDBC in parallel key ranges.
+
+    ``tables`` maps a table name to (source table, partition column, lower bound, upper bound,
+    partitions). Each read is cast to the declared schema; tables not listed can be supplied as
+    DataFrames (for example the index export).
+    """
+    from shelfsync.sources import jdbc
+
+    read = {
+        name: jdbc.conform(jdbc.scan_table(spark, url, source, column, low, high, parts, properties), name)
+        for name, (source, column, low, high, parts) in tables.items()
+    }
+    return Lake(spark, None, **read, **frames)

@@ -24,7 +24,7 @@ CASES = [
         "indexed_legacy_books", "stale_index_books", "gap_summary_by_publisher", "unindexed_live_tests")],
     *[(getattr(catalog, n), getattr(catalog_plan, n.upper() + "_SQL")) for n in (
         "enrich_books", "missing_path_inputs", "request_id_flags", "validate_book_requests", "export_books",
-        "name_reports", "book_report", "diagnose_books")],
+        "name_reports", "book_report", "diagnose_books", "export_report_files")],
     *[(getattr(backfill, n), getattr(backfill_plan, n.upper() + "_SQL")) for n in (
         "first_history_label", "select_unlabelled_questions", "route_questions", "route_counts_by_course",
         "predict_labels", "backfill_labels", "apply_label_updates", "backfill_summary",
