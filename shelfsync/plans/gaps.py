@@ -60,7 +60,7 @@ def eligible_catalog_rows(lake: Lake, excluded_publishers: Sequence[int] = DEFAU
     )
     details = lake.book_details.where(F.col("package_exe").isNull()).select("book_id", "creates_mock_exam")
     # A semi join on live tests keeps the combinations without fanning out per test.
-    tested = books.join(live_tests(lake.tests).select("book_id"), "book_id", "left_semi")
+    tested = books.join(live_tests(lake.tests).select("book_id").distinct(), "book_id", "left_semi")
     not_legacy = anti_join_not_in(tested, "book_id", lake.legacy_books, "legacy_book_id")
     rows = (
         not_legacy.join(publishers, "publisher_id")
