@@ -73,62 +73,70 @@ def request_id_flags(lake: Lake, routes: tuple[str, ...] = req.LIST_ROUTES) -> D
     return flag_exists(req.requested_ids(parsed), "book_id", lake.books, "book_id")
 
 
-def _summaries(parsed: DataFrame, flags: DataFrame) -> DataFrame:
-    """Request summaries of well-formed requests: totals and sorted id lists."""
-    per_request = flags.groupBy("request_id").agg(
-        F.sum("occurrences").alias("total_requested"),
-        F.sort_array(F.collect_list(F.when(F.col("exists"), F.col("book_id")))).alias("valid_ids"),
-        F.sort_array(F.collect_list(F.when(~F.col("exists"), F.col("book_id")))).alias("invalid_ids"),
-    )
-    return per_request.select(
-        "request_id",
-        "total_requested",
-        F.size("valid_ids").cast("bigint").alias("total_valid"),
-        F.size("invalid_ids").cast("bigint").alias("total_invalid"),
-        "valid_ids",
-        "invalid_ids",
-    )
+def _flagged_ids(parsed: DataFrame, books: DataFrame) -> DataFrame:
+    """Every request once per distinct id, malformed requests as one row with a NULL id.
 
+    ``explode_outer`` keeps requests without ids, so the answers need no join back to the log.
+    """
+    exploded = parsed.select("request_id", "well_formed", F.explode_outer("ids").alias("book_id"))
+    per_id = exploded.groupBy("request_id", "well_formed", "book_id").agg(F.count("book_id").alias("occurrences"))
+    return flag_exists(per_id, "book_id", books, "book_id")
 
-def validate_book_requests(lake: Lake) -> DataFrame:
-    """Per validate request: valid and invalid ids with counts; malformed ones are bad requests."""
-    parsed = req.parse_id_requests(lake.api_requests, ("validate",))
-    flags = flag_exists(req.requested_ids(parsed), "book_id", lake.books, "book_id")
-    return _answer(parsed, _summaries(parsed, flags))
 
+def _summary_columns() -> list:
+    """Aggregates of ``_flagged_ids`` rows per request: totals and sorted id lists."""
+    valid = F.sort_array(F.collect_list(F.when(F.col("exists"), F.col("book_id"))))
+    invalid = F.sort_array(F.collect_list(F.when(~F.col("exists") & F.col("book_id").isNotNull(), F.col("book_id"))))
+    return [F.sum("occurrences").alias("total_requested"), valid.alias("valid_ids"), invalid.alias("invalid_ids")]
 
-def _answer(parsed: DataFrame, summaries: DataFrame) -> DataFrame:
-    joined = parsed.select("request_id", "well_formed").join(summaries, "request_id", "left")
+
+def _answer(grouped: DataFrame, *extra: str) -> DataFrame:
     ok = F.col("well_formed")
-    return joined.select(
+    counted = grouped.withColumn("total_valid", F.size("valid_ids").cast("bigint")).withColumn(
+        "total_invalid", F.size("invalid_ids").cast("bigint")
+    )
+    return counted.select(
         "request_id",
         F.when(ok, F.lit("ok")).otherwise(F.lit("bad_request")).alias("status"),
         *[F.when(ok, F.col(c)).alias(c) for c in SUMMARY_COLUMNS],
+        *extra,
     )
 
 
+def validate_book_requests(lake: Lake) -> DataFrame:
+    """Per validate request: valid and invalid ids with counts; malformed ones are bad requests."""
+    parsed = req.parse_id_requests(lake.api_requests, ("validate",))
+    grouped = _flagged_ids(parsed, lake.books).groupBy("request_id", "well_formed").agg(*_summary_columns())
+    return _answer(grouped)
+
+
 def export_books(lake: Lake, root: str = DEFAULT_ROOT, shared_domain: str = DEFAULT_SHARED_DOMAIN) -> DataFrame:
-    """Per export request: the summary plus the enriched rows of its valid books, by book id."""
+    """Per export request: the summary plus the enriched rows of its valid books, by book id.
+
+    Valid ids take their enriched row in the same pass that builds the summary, so each request
+    is answered by one aggregate.
+    """
     parsed = req.parse_id_requests(lake.api_requests, ("export",))
-    flags = flag_exists(req.requested_ids(parsed), "book_id", lake.books, "book_id")
-    summaries = _summaries(parsed, flags)
-    enriched = enrich_books(lake, root, shared_domain)
-    rows = flags.where("exists").select("request_id", "book_id").join(enriched, "book_id")
-    nested = rows.groupBy("request_id").agg(
-        F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in REPORT_COLUMNS]))).alias("books")
+    enriched = enrich_books(lake, root, shared_domain).select(
+        F.col("book_id").alias("_enriched_id"), F.struct(*[F.col(c) for c in REPORT_COLUMNS]).alias("_row")
+    )
+    flagged = _flagged_ids(parsed, lake.books)
+    with_rows = flagged.join(enriched, flagged["book_id"] == enriched["_enriched_id"], "left")
+    grouped = with_rows.groupBy("request_id", "well_formed").agg(
+        *_summary_columns(), F.sort_array(F.collect_list(F.when(F.col("exists"), F.col("_row")))).alias("_books")
     )
-    answered = _answer(parsed, summaries).join(nested, "request_id", "left")
+    answered = _answer(grouped, "_books")
     status = (
         F.when(F.col("status") == "bad_request", F.lit("bad_request"))
         .when(F.col("total_valid") == 0, F.lit("none_valid"))
-        .when(F.col("books").isNull(), F.lit("no_rows"))
+        .when(F.size("_books") == 0, F.lit("no_rows"))
         .otherwise(F.lit("ok"))
     )
     return answered.select(
         "request_id",
         status.alias("status"),
         *SUMMARY_COLUMNS,
-        F.when(status == "ok", F.col("books")).alias("books"),
+        F.when(status == "ok", F.col("_books")).alias("books"),
     )
 
 
