@@ -78,8 +78,10 @@ def _flagged_ids(parsed: DataFrame, books: DataFrame) -> DataFrame:
 
     ``explode_outer`` keeps requests without ids, so the answers need no join back to the log.
     """
-    exploded = parsed.select("request_id", "well_formed", F.explode_outer("ids").alias("book_id"))
-    per_id = exploded.groupBy("request_id", "well_formed", "book_id").agg(F.count("book_id").alias("occurrences"))
+    exploded = parsed.select("request_id", "well_formed", F.explode_outer(req.distinct_id_counts(F.col("ids"))).alias("_e"))
+    per_id = exploded.select(
+        "request_id", "well_formed", "_e.book_id", F.coalesce(F.col("_e.occurrences"), F.lit(0)).alias("occurrences")
+    )
     return flag_exists(per_id, "book_id", books, "book_id")
 
 

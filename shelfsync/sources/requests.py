@@ -48,17 +48,24 @@ def parse_single_id_requests(requests: DataFrame, route: str) -> DataFrame:
     )
 
 
-def requested_ids(parsed: DataFrame) -> DataFrame:
-    """Distinct ids per well-formed request with their number of occurrences.
+def distinct_id_counts(ids) -> F.Column:
+    """The distinct ids of a list with their number of occurrences, as an array of structs.
 
-    Lists are short (hundreds of ids), so exploding them keeps rows small; the aggregate runs
-    partially before its shuffle.
+    Computed inside the row with array functions (lists hold at most a few hundred ids), so
+    counting repeats needs no shuffle.
     """
+    return F.transform(
+        F.array_distinct(ids),
+        lambda d: F.struct(d.alias("book_id"), F.size(F.filter(ids, lambda x: x == d)).cast("bigint").alias("occurrences")),
+    )
+
+
+def requested_ids(parsed: DataFrame) -> DataFrame:
+    """Distinct ids per well-formed request with their number of occurrences."""
     return (
         parsed.where("well_formed")
-        .select("request_id", F.explode("ids").alias("book_id"))
-        .groupBy("request_id", "book_id")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .select("request_id", F.explode(distinct_id_counts(F.col("ids"))).alias("_e"))
+        .select("request_id", "_e.book_id", "_e.occurrences")
     )
 
 
