@@ -79,6 +79,12 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return questions.documents(lake.questions), lake.outcome_history
 
 
+def _unlabelled_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Only the documents that need a label, filtered before the dedup shuffle."""
+    lake = Lake(spark, root)
+    return questions.documents(lake.questions, bf.unlabelled()), lake.outcome_history
+
+
 def _saved_inputs(spark: SparkSession, root: str, run: BackfillRun) -> tuple[DataFrame, DataFrame]:
     """The typed documents written once for a run that reads them in several actions."""
     docs, history = _inputs(spark, root)
@@ -87,7 +93,7 @@ def _saved_inputs(spark: SparkSession, root: str, run: BackfillRun) -> tuple[Dat
 
 def select_unlabelled_questions(spark: SparkSession, root: str, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:
     """Documents whose label is missing or 0, within the optional course and book scope."""
-    docs, _ = _inputs(spark, root)
+    docs, _ = _unlabelled_inputs(spark, root)
     return bf.select_unlabelled(docs, ders_id, kitap_id)
 
 
@@ -98,20 +104,20 @@ def first_history_label(spark: SparkSession, root: str) -> DataFrame:
 
 def route_questions(spark: SparkSession, root: str) -> DataFrame:
     """Where each unlabelled document's label comes from (history, model) or why it is skipped."""
-    docs, history = _inputs(spark, root)
+    docs, history = _unlabelled_inputs(spark, root)
     routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history))
     return routed.select("doc_id", "route", "history_label")
 
 
 def route_counts_by_course(spark: SparkSession, root: str) -> DataFrame:
     """Unlabelled documents per course and backfill route."""
-    docs, history = _inputs(spark, root)
+    docs, history = _unlabelled_inputs(spark, root)
     return bf.route_counts_by_course(bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history)))
 
 
 def build_prediction_requests(spark: SparkSession, root: str) -> DataFrame:
     """One model request URL per distinct (course, text) pair on the model route."""
-    docs, history = _inputs(spark, root)
+    docs, history = _unlabelled_inputs(spark, root)
     routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history))
     return bf.prediction_requests(routed)
 
@@ -185,7 +191,7 @@ def history_index_agreement(spark: SparkSession, root: str) -> DataFrame:
 def label_sources_by_publisher(spark: SparkSession, root: str) -> DataFrame:
     """Per publisher: unlabelled documents by the source their label will come from."""
     lake = Lake(spark, root)
-    docs = questions.documents(lake.questions)
+    docs = questions.documents(lake.questions, bf.unlabelled())
     routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(lake.outcome_history))
     return bf.label_sources_by_publisher(routed, lake.books)
 

@@ -39,9 +39,14 @@ def _scope_on(value: int | None) -> bool:
     return value is not None and value != 0
 
 
+def unlabelled() -> F.Column:
+    """The condition of a document that needs a label: NULL or 0."""
+    return F.col("outcome_id").isNull() | (F.col("outcome_id") == 0)
+
+
 def select_unlabelled(docs: DataFrame, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:
     """Documents whose label is NULL or 0, within the optional course and book scope."""
-    selected = docs.where(F.col("outcome_id").isNull() | (F.col("outcome_id") == 0))
+    selected = docs.where(unlabelled())
     if _scope_on(ders_id):
         selected = selected.where(F.col("course_id") == F.lit(ders_id))
     if _scope_on(kitap_id):

@@ -9,7 +9,7 @@ differently. Repeated lines of one document are exact copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync import schemas
@@ -48,9 +48,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def documents(lines: DataFrame) -> DataFrame:
-    """Typed question documents, one per document id."""
-    return one_row_per_key(parse_lines(lines).where(F.col("is_document")).select(*DOCUMENT_COLUMNS), ["doc_id"])
+def documents(lines: DataFrame, where: Column | None = None) -> DataFrame:
+    """Typed question documents, one per document id.
+
+    ``where`` keeps only documents matching a condition on the typed columns. It is applied
+    before the dedup shuffle, which is exact because the lines of one document are copies.
+    """
+    parsed = parse_lines(lines).where(F.col("is_document"))
+    if where is not None:
+        parsed = parsed.where(where)
+    return one_row_per_key(parsed.select(*DOCUMENT_COLUMNS), ["doc_id"])
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
