@@ -52,8 +52,9 @@ def question_text_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def course_outcome_counts(spark: SparkSession, root: str) -> DataFrame:
     """Labelled documents per course and outcome, with the share within the course."""
-    _, docs = _docs(spark, root)
-    return analytics.course_outcome_counts(docs)
+    lake = Lake(spark, root)
+    labelled = F.col("outcome_id").isNotNull() & (F.col("outcome_id") != 0)
+    return analytics.course_outcome_counts(questions.documents(lake.questions, labelled))
 
 
 def label_backlog_by_day(spark: SparkSession, root: str) -> DataFrame:

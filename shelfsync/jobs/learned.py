@@ -17,8 +17,8 @@ from shelfsync.sources import questions, snapshots
 from shelfsync.sources.tables import Lake
 
 
-def _saved_documents(spark: SparkSession, root: str, base: str) -> DataFrame:
-    return snapshots.materialize(questions.documents(Lake(spark, root).questions), f"{base}/documents")
+def _saved_documents(spark: SparkSession, root: str, base: str, where=None) -> DataFrame:
+    return snapshots.materialize(questions.documents(Lake(spark, root).questions, where), f"{base}/documents")
 
 
 def _saved_model(spark: SparkSession, docs: DataFrame, base: str) -> classifier.NaiveBayesModel:
@@ -29,7 +29,8 @@ def _saved_model(spark: SparkSession, docs: DataFrame, base: str) -> classifier.
 def train_outcome_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out predictions of a model trained on the other labelled documents (model saved)."""
     base = session.work_path(spark, "outcome_model", session.new_run_id())
-    labelled = learned.labelled(_saved_documents(spark, root, base))
+    labelled_only = F.col("outcome_id").isNotNull() & (F.col("outcome_id") != 0)
+    labelled = learned.labelled(_saved_documents(spark, root, base, labelled_only))
     held = F.col("doc_id")
     model = _saved_model(spark, labelled.where(~learned.is_held_out(held)), base)
     held_out = labelled.where(learned.is_held_out(held))
