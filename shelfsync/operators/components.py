@@ -1,11 +1,10 @@
-"""Connected components of a graph given as (node, attribute) memberships.
-
-Two nodes are linked when they share an attribute value. Components are found by min-label
-propagation on the bipartite node-attribute graph: every attribute takes the smallest label of
-its nodes, every node the smallest label of its attributes, until no label changes. Each round
-is two aggregates and two joins; the labels are written to the work folder every round so the
-lineage stays short and a lost executor recomputes at most one round. The number of rounds is
-bounded by the diameter of the graph.
+"""Connected components of a graph of any size, as a few rounds of joins and aggregates.
+
+Edges are replaced round by round: every node hands its larger neighbours to its smallest one
+("large star"), then its smaller neighbours and itself ("small star"). The edges shrink to stars
+around the smallest node of each component. Long chains halve with every round, so the number of
+rounds grows with the logarithm of the longest path, and the rounds go on until nothing changes.
+Each round is written to the work folder, so a lost executor repeats one round at most.
 """
 
 from __future__ import annotations
@@ -16,26 +15,48 @@ from pyspark.sql import functions as F
 from shelfsync.sources import snapshots
 
 
-def connected_components(nodes: DataFrame, memberships: DataFrame, work_root: str, max_rounds: int = 100) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
+    return both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    least = down.groupBy("a").agg(F.min("b").alias("least"))
+    neighbours = down.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return neighbours.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
+
+
+def linked_components(edges: DataFrame, work_root: str) -> DataFrame:
+    """``edges``: (a, b), two linked nodes of one orderable type. Returns (node, component) for every
+    node with a link, where the component is the smallest node that can be reached.
+
+    Edges may repeat, point either way, or link a node to itself (which links nothing); an edge
+    with a null end is ignored.
+    """
+    now = snapshots.materialize(edges.where("a <> b").select("a", "b").distinct(), f"{work_root}/round=0")
+    seen, round_no = None, 0
+    while True:
+        # Two sums over the edges' hashes tell whether a round has changed any of them.
+        state = now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a").cast("decimal(20,0)"))).first()
+        if state == seen:
+            return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+                now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            )
+        seen, round_no = state, round_no + 1
+        now = snapshots.materialize(_small_star(_large_star(now)), f"{work_root}/round={round_no}")
+
+
+def connected_components(nodes: DataFrame, memberships: DataFrame, work_root: str) -> DataFrame:
     """``nodes``: (node). ``memberships``: (node, attribute). Returns (node, component).
 
-    The component id is the smallest node id in the component.
+    Two nodes are linked when they share an attribute value; a null attribute links nothing. The
+    component id is the smallest node id in the component. The members of an attribute are linked
+    to its smallest member, not to each other, so a common attribute adds one edge a member.
     """
-    spark = nodes.sparkSession
-    edges = memberships.where(F.col("attribute").isNotNull()).select("node", "attribute").distinct()
-    path = snapshots.publish(nodes.select("node", F.col("node").alias("label")).distinct(), f"{work_root}/round=0")
-    labels = spark.read.parquet(path)
-    for round_no in range(1, max_rounds + 1):
-        attribute_labels = edges.join(labels, "node").groupBy("attribute").agg(F.min("label").alias("_alabel"))
-        proposed = edges.join(attribute_labels, "attribute").groupBy("node").agg(F.min("_alabel").alias("_proposed"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("_proposed"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("_proposed"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        path = snapshots.publish(updated, f"{work_root}/round={round_no}")
-        written = spark.read.parquet(path)
-        labels = written.select("node", "label")
-        if written.where("_changed").isEmpty():
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    known = memberships.where(F.col("attribute").isNotNull()).select("node", "attribute").distinct()
+    first = known.groupBy("attribute").agg(F.min("node").alias("first"))
+    edges = known.join(first, "attribute").select(F.col("node").alias("a"), F.col("first").alias("b"))
+    found = linked_components(edges, work_root)
+    return nodes.select("node").distinct().join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
