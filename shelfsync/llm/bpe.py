@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "word_bpe_49k.json"
 # Pieces remembered per Python worker; beyond it the memory is emptied and filled again.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 # Words of up to so many parts share one matrix of equal width; longer ones get wider matrices.
 SHORT_WORD = 24
 _NO_RANK = np.int32(2**31 - 1)

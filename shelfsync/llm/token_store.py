@@ -33,6 +33,7 @@ from shelfsync.sources.snapshots import materialize
 END_ID = 1
 # Bytes of text that one shard is meant to hold; a longer document still stays in one piece.
 SHARD_BYTES = 24_000_000
+_ASKED_AT_ONCE = 5_000
 _ARRAYS = ("starts", "keys", "keyed", "levels", "bits", "ranks", "fingerprints", "first")
 
 
@@ -134,24 +135,46 @@ def open_shard(content: bytes, width: int) -> tuple[np.ndarray, ShardIndex]:
 class LibraryEncoder:
     """Encodes with the ``tokenizers`` library, each distinct piece between white space once.
 
-    That is exact for vocabularies whose tokens hold no white space, as the word-based ones."""
+    That is exact for vocabularies whose tokens hold no white space, as the word-based ones. In
+    these, plain small letters are one word, which goes to the library's model without the steps
+    that prepare a text, and a comma or full stop after them is a word of its own."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        split = [pieces_of(t) for t in texts]
-        pieces = set().union(*split)
-        new = list(pieces.difference(self.known))
+    def _ask(self, pieces: list[str]) -> None:
+        dtype = f"<u{self.width}"
+        others = []
+        for piece in pieces:
+            if piece.isascii() and piece.isalpha() and piece.islower():
+                self.known[piece] = np.array([token.id for token in self.model.tokenize(piece)], dtype).tobytes()
+            else:
+                others.append(piece)
+        for some in range(0, len(others), _ASKED_AT_ONCE):
+            lot = others[some : some + _ASKED_AT_ONCE]
+            coded = self.tokenizer.encode_batch_fast(lot, add_special_tokens=False)
+            self.known.update(zip(lot, [np.array(c.ids, dtype).tobytes() for c in coded]))
+
+    def _learn(self, pieces: set[str]) -> None:
+        new = pieces.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_PIECES:
             self.known.clear()
-            new = list(pieces)
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, [np.array(c.ids, f"<u{self.width}").tobytes() for c in coded]))
+            new = pieces
+        closed = [p for p in new if p[-1] in ",." and p.isascii() and p[:-1].isalpha()]
+        wanted = new.difference(closed).union([p[:-1] for p in closed], ",.")
+        self._ask(list(wanted.difference(self.known)))
+        known = self.known
+        known.update([(p, known[p[:-1]] + known[p[-1]]) for p in closed])
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        # Letters beyond ASCII are left to the library.
+        split = [pieces_of(t.lower() if t.isascii() else t) for t in texts]
+        self._learn(set().union(*split))
         known = self.known
         return [b"".join([known[p] for p in pieces]) for pieces in split]
 
