@@ -26,9 +26,11 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.llm.text import use_short_batches
+
 VOCABULARY = "word_bpe_49k.json"
 # Pieces remembered per Python worker; beyond it the memory is emptied and filled again.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 150_000
 # Words of up to so many parts share one matrix of equal width; longer ones get wider matrices.
 SHORT_WORD = 24
 _NO_RANK = np.int32(2**31 - 1)
@@ -228,6 +230,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", ids:
                 index=batch.index, dtype=object,
             )
 
+    use_short_batches(docs.sparkSession)
     return docs.withColumn(ids, encode(F.col(text)))
 
 
@@ -264,4 +267,5 @@ def token_digests(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: s
             ]
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"], index=batch.index)
 
+    use_short_batches(docs.sparkSession)
     return docs.select(F.col(key), digest(F.col(text)).alias("_digest")).select(key, "_digest.*")

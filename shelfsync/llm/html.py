@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.llm.text import use_short_batches
+
 # Lines whose lengths are added up, and the sum from which they surge on pages without marks.
 BLOCK_LINES = 3
 SURGE = 80
@@ -137,7 +139,12 @@ def main_text(page: str) -> str:
             stretches.append((max(sums[start:i]), start, i))
             start = None
     surging = [s for s in stretches if s[0] >= SURGE] or ([max(stretches, key=lambda s: (s[0], -s[1]))] if stretches else [])
-    return " ".join([text for _, a, b in surging for text, _, _ in lines[a:b] if text])
+    kept: list[str] = []
+    for _, a, b in surging:
+        # A sum looks ahead, so the first lines of a stretch may have no length of their own.
+        a = next(i for i in range(a, b) if lengths[i])
+        kept += [text for text, _, _ in lines[a:b] if text]
+    return " ".join(kept)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
@@ -149,6 +156,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text")
         for batch in batches:
             yield pd.Series([main_text(p or "") for p in batch], index=batch.index, dtype=object)
 
+    use_short_batches(pages.sparkSession)
     return pages.withColumn(text, extract(F.col(html)))
 
 

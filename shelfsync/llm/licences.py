@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.llm.text import use_short_batches
+
 # Notices that always count, by their words in lower case, and the licence each one names.
 BASE_NOTICES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 # Further notices and names.
@@ -179,6 +181,7 @@ def scan_licences(docs: DataFrame, text: str = "text", found: str = "licence") -
             rows = pd.DataFrame([scan_text(t or "", phrases) for t in batch], columns=names, index=batch.index, dtype=object)
             yield rows.astype({"n_words": "int64", "n_base": "int64", "first_word": "Int64", "last_word": "Int64", "score": "float64", "permitted": "boolean"})
 
+    use_short_batches(docs.sparkSession)
     return docs.withColumn(found, scan(F.col(text)))
 
 

@@ -21,6 +21,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsync.llm.text import use_short_batches
+
 # Labelled findings that a forest is trained on, at most, and words in its dictionary.
 TRAINING_ROWS = 20_000
 DICTIONARY_WORDS = 5_000
@@ -76,6 +78,7 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], keep: list[str], tex
             found = batch[keep].iloc[at].reset_index(drop=True)
             yield pd.concat([found, pd.DataFrame(rows, columns=["start", "candidate", "features"])], axis=1)
 
+    use_short_batches(docs.sparkSession)
     return kept.mapInPandas(find, f"{types}, start long, candidate string, features array<double>")
 
 

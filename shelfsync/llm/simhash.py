@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.operators.components import linked_components
+from shelfsync.llm.text import use_short_batches
 from shelfsync.session import new_run_id, work_path
 from shelfsync.sources.snapshots import materialize
 
@@ -111,6 +112,7 @@ def near_duplicates(docs: DataFrame, keys: list[str], text: str = "text", shingl
     Copies share a fingerprint and are linked through it. Null keys sort before all others; every
     row of ``docs`` gives one row.
     """
+    use_short_batches(docs.sparkSession)
     work_root = work_path(docs.sparkSession, "simhash", new_run_id())
     marked = materialize(docs.select(F.struct(*keys).alias("key"), fingerprint(F.col(text), shingle).alias("fingerprint")), f"{work_root}/fingerprints")
     return _with_components(marked, work_root, distance)
@@ -137,6 +139,7 @@ def near_duplicate_report(docs: DataFrame) -> DataFrame:
 def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest ``key``, with its
     columns as they were. Of repeated rows one stays."""
+    use_short_batches(docs.sparkSession)
     work_root = work_path(docs.sparkSession, "simhash", new_run_id())
     # Written with their texts, the rows keep the numbers given here whatever is read again later.
     numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"), fingerprint(F.col(text), shingle).alias("fingerprint"))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfsync.llm.bpe import REMEMBERED_PIECES, in_bounded_lots, pieces_of
+from shelfsync.llm.text import use_short_batches
 from shelfsync.session import new_run_id, work_path
 from shelfsync.sources.snapshots import materialize
 
@@ -205,6 +206,7 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, key: str = "
         if keys:
             yield pd.DataFrame({"ids": [ShardIndex.over(keys, lengths).to_bytes() + (sum(lengths) * width).to_bytes(8, "little")]})
 
+    use_short_batches(docs.sparkSession)
     rows = ordered.mapInPandas(encode, "ids binary").select(F.col("ids").cast("string").alias("value"))
     separator = end_id.to_bytes(width, "little").decode("latin-1")
     rows.write.option("lineSep", separator).option("encoding", "ISO-8859-1").option("maxRecordsPerFile", 0).text(path)
