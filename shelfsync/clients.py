@@ -10,6 +10,7 @@ A client's ``call`` takes a pandas batch and returns one reply row per input row
 
 from __future__ import annotations
 
+import http.client
 import json
 import math
 import urllib.error
@@ -21,24 +22,29 @@ MODEL_TIMEOUT_SECONDS = 10.0
 
 
 def _fetch(url: str, data: bytes | None, headers: dict[str, str], timeout: float) -> tuple[int | None, str | None]:
-    request = urllib.request.Request(url, data=data, headers=headers, method="POST" if data is not None else "GET")
+    """(status, body) of one call; both None when it fails in any way, so that a failed call is a
+    reply like others and never makes Spark repeat the calls beside it."""
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as reply:
-            return reply.status, reply.read().decode("utf-8", errors="replace")
-    except urllib.error.HTTPError as error:
-        return error.code, error.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, TimeoutError, OSError):
+        request = urllib.request.Request(url, data=data, headers=headers, method="POST" if data is not None else "GET")
+        try:
+            with urllib.request.urlopen(request, timeout=timeout) as reply:
+                return reply.status, reply.read().decode("utf-8", errors="replace")
+        except urllib.error.HTTPError as error:
+            return error.code, error.read().decode("utf-8", errors="replace")
+    except (OSError, http.client.HTTPException, ValueError):
         return None, None
 
 
 class HttpModelClient:
-    """GET ``request_url`` for each input; a failed call has a NULL status and body."""
+    """GET ``request_url`` for each input, with ``headers`` such as an API key; a failed call has a
+    NULL status and body."""
 
-    def __init__(self, timeout: float = MODEL_TIMEOUT_SECONDS):
+    def __init__(self, timeout: float = MODEL_TIMEOUT_SECONDS, headers: dict[str, str] | None = None):
         self.timeout = timeout
+        self.headers = dict(headers or {})
 
     def call(self, batch: pd.DataFrame) -> pd.DataFrame:
-        replies = [_fetch(url, None, {}, self.timeout) for url in batch["request_url"]]
+        replies = [_fetch(url, None, self.headers, self.timeout) for url in batch["request_url"]]
         return pd.DataFrame(
             {
                 "course_id": batch["course_id"],

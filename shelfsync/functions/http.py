@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfsync.functions.json import parse_whole
+
 # Query parameter names of the prediction model: question text and course id.
 TEXT_PARAM = "soru_metni"
 COURSE_PARAM = "ders_id"
@@ -26,7 +28,7 @@ def parse_prediction(status: Column, body: Column) -> Column:
     Any other status, a failed call, a body that is not JSON or a missing key gives 0; an
     explicit JSON null gives NULL.
     """
-    doc = F.try_parse_json(body)
+    doc = parse_whole(body)
     value = F.variant_get(doc, "$.result.kazanim_id", "variant")
     label = F.coalesce(F.try_variant_get(doc, "$.result.kazanim_id", "bigint"), F.lit(0).cast("bigint"))
     return (

@@ -54,6 +54,8 @@ def decide(
 ) -> DataFrame:
     """Route and label the selected documents; model replies are saved in ``run.store`` first."""
     routed = bf.route_questions(bf.select_unlabelled(docs, ders_id, kitap_id), bf.first_history_label(history))
+    # Written once: the calls, the saved pairs and the decisions all start from it.
+    routed = snapshots.materialize(routed, f"{run.inputs_root}_routed")
     requests = bf.prediction_requests(routed, run.model_url)
     predictions = bf.predict_labels(requests, run.store, run.client_factory, run.partitions, run.waves)
     return bf.backfill_labels(routed, predictions)

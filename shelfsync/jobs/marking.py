@@ -30,8 +30,10 @@ class MarkingRun:
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "marking", failures_root: str | None = None, **kwargs) -> "MarkingRun":
+        """A run with its own replies. All runs of one name share the failure output, so that each
+        run replaces the one before."""
         base = session.work_path(spark, name, session.new_run_id())
-        return cls(f"{base}/replies", failures_root or f"{base}/failures", **kwargs)
+        return cls(f"{base}/replies", failures_root or session.work_path(spark, name, "failures"), **kwargs)
 
 
 def dispatch_requests(api_requests: DataFrame, run: MarkingRun) -> tuple[DataFrame, DataFrame]:

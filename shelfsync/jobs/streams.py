@@ -22,11 +22,11 @@ def _await(started) -> None:
 
 
 def _questions(spark: SparkSession, root: str) -> DataFrame:
-    return st.read_stream(spark, root, "questions", file_pattern="questions.parquet")
+    return st.stream_table(spark, root, "questions")
 
 
 def _requests(spark: SparkSession, root: str) -> DataFrame:
-    return st.read_stream(spark, root, "api_requests", file_pattern="api_requests.parquet")
+    return st.stream_table(spark, root, "api_requests")
 
 
 def stream_ingest_questions(spark: SparkSession, root: str) -> DataFrame:

@@ -18,12 +18,6 @@ def distinct_keys(table: DataFrame, key: str, alias: str | None = None) -> DataF
     return table.select(F.col(key).alias(alias)).where(F.col(alias).isNotNull()).distinct()
 
 
-def semi_join_keys(keys: DataFrame, key: str, table: DataFrame, table_key: str) -> DataFrame:
-    """Rows of ``keys`` whose ``key`` equals some ``table_key`` (each row once, never fanned out)."""
-    present = distinct_keys(table, table_key, key)
-    return keys.join(present, key, "left_semi")
-
-
 def flag_exists(df: DataFrame, key: str, table: DataFrame, table_key: str, flag: str = "exists") -> DataFrame:
     """``df`` with a boolean ``flag`` telling whether ``key`` equals some ``table_key``.
 
@@ -32,8 +26,3 @@ def flag_exists(df: DataFrame, key: str, table: DataFrame, table_key: str, flag:
     present = distinct_keys(table, table_key, "_present_key").withColumn("_present", F.lit(True))
     joined = df.join(present, df[key] == present["_present_key"], "left")
     return joined.withColumn(flag, F.coalesce(F.col("_present"), F.lit(False))).drop("_present_key", "_present")
-
-
-def except_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Distinct keys of ``left`` that are not keys of ``right`` (a set difference)."""
-    return distinct_keys(left, key).join(distinct_keys(right, key), key, "left_anti")

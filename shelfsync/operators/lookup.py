@@ -13,11 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def min_per_key(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
-    """The smallest non-null ``value`` per key."""
-    return df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.min(value).alias(alias or value))
-
-
 def max_per_key(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
     """The greatest non-null ``value`` per key (strings compare as UTF-8 bytes)."""
     return df.where(F.col(value).isNotNull()).groupBy(*keys).agg(F.max(value).alias(alias or value))

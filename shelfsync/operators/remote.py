@@ -70,8 +70,3 @@ def call_and_save(
         for w in range(waves):
             snapshots.append_store(todo.where(wave == w).mapInPandas(caller, reply_schema), store)
     return one_row_per_key(snapshots.read_store(spark, store, reply_schema), keys, copies=False)
-
-
-def saved_replies(spark: SparkSession, store: str, reply_schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The saved replies of a store, one per key."""
-    return one_row_per_key(snapshots.read_store(spark, store, reply_schema), keys, copies=False)

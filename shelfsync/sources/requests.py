@@ -9,7 +9,7 @@ requests are kept as rows with ``well_formed`` false, never raised as errors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync import schemas
@@ -25,7 +25,7 @@ def id_list(payload) -> tuple:
     doc = js.parse_shaped(payload, schemas.ID_REQUEST_BODY)
     elements = F.try_variant_get(doc[ID_LIST_MEMBER], "$", "array<variant>")
     values = F.transform(
-        elements, lambda e: json_id_element(F.to_json(e), F.try_variant_get(e, "$", "string"))
+        elements, lambda e: json_id_element(js.exact_json(e), F.try_variant_get(e, "$", "string"))
     )
     well_formed = F.coalesce(
         (F.size(elements) > 0) & F.forall(values, lambda v: v.isNotNull()), F.lit(False)
@@ -48,16 +48,24 @@ def parse_single_id_requests(requests: DataFrame, route: str) -> DataFrame:
     )
 
 
-def distinct_id_counts(ids) -> F.Column:
+def distinct_id_counts(ids: Column) -> Column:
     """The distinct ids of a list with their number of occurrences, as an array of structs.
 
-    Computed inside the row with array functions (lists hold at most a few hundred ids), so
+    The list is sorted inside its row and the length of every run of equal ids is taken, so
     counting repeats needs no shuffle.
     """
-    return F.transform(
-        F.array_distinct(ids),
-        lambda d: F.struct(d.alias("book_id"), F.size(F.filter(ids, lambda x: x == d)).cast("bigint").alias("occurrences")),
-    )
+
+    def runs(ordered: Column) -> Column:
+        placed = F.transform(ordered, lambda x, i: F.struct(x.alias("id"), i.alias("at")))
+        starts = F.filter(placed, lambda e: (e["at"] == 0) | (F.get(ordered, e["at"] - 1) != e["id"]))
+        return F.get(F.transform(F.array(starts), lambda s: F.transform(s, lambda e, k: _run(e, F.coalesce(F.get(s, k + 1)["at"], F.size(ordered))))), 0)
+
+    # One-element arrays hand the sorted list and the runs on, so that each is worked out once.
+    return F.get(F.transform(F.array(F.array_sort(ids)), runs), 0)
+
+
+def _run(first: Column, end: Column) -> Column:
+    return F.struct(first["id"].alias("book_id"), (end - first["at"]).cast("bigint").alias("occurrences"))
 
 
 def requested_ids(parsed: DataFrame) -> DataFrame:

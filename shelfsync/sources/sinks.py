@@ -30,7 +30,14 @@ BOOK_REPORT_HEADERS = [
     "Zip Versiyon",
 ]
 
-CSV_OPTIONS = {"header": "true", "encoding": "UTF-8"}
+# Values are written as they are: white space stays, and a quote inside a value is doubled.
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 class EmptyReportError(ValueError):
@@ -71,7 +78,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType, headers: Seq
     file_schema = StructType(
         [field.__class__(h, field.dataType, True) for field, h in zip(schema.fields, headers or names)]
     )
-    df = spark.read.format("csv").options(**CSV_OPTIONS).schema(file_schema).load(path)
+    df = spark.read.format("csv").options(**CSV_OPTIONS, multiLine="true").schema(file_schema).load(path)
     return df.toDF(*names)
 
 

@@ -34,11 +34,6 @@ class Lake:
             self._frames[name] = read_table(self.spark, self.root, name)
         return self._frames[name]
 
-    def with_tables(self, **frames: DataFrame) -> "Lake":
-        """A lake that replaces some tables and shares the rest."""
-        merged = {**self._frames, **frames}
-        return Lake(self.spark, self.root, **merged)
-
     @property
     def courses(self) -> DataFrame:
         return self.table("courses")

@@ -20,9 +20,6 @@ from shelfsync.plans import marking as mk
 from shelfsync.sources import questions, snapshots
 from shelfsync.sources.tables import Lake
 
-# Lines arrive up to ten days late; state is kept one day longer than that.
-LATE_LINES = "11 days"
-
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, file_pattern: str | None = None, max_files_per_trigger: int | None = None
@@ -36,18 +33,26 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def _new_lines(lines: DataFrame, late_after: str | None = LATE_LINES) -> DataFrame:
+def _new_lines(lines: DataFrame, late_after: str | None = None) -> DataFrame:
     """Lines not seen before: repeated lines are exact copies, so (doc_id, indexed_at) is the key.
 
-    With ``late_after`` the watermark bounds the dedup state: ids are forgotten once the newest
-    line is that much younger, which is exact while no first line arrives later than that. With
-    ``None`` every id is remembered (exact for any arrival order; the state grows with the ids).
+    Every id is remembered, so no line is lost in any order of arrival and the state grows with the
+    ids. Where lines are promised to be late by a bounded time at most, ``late_after`` (longer than
+    that, such as ``"11 days"``) bounds the state; lines that come later still are dropped.
     """
     if late_after is None:
         return lines.dropDuplicates(["doc_id"])
     return lines.withWatermark("indexed_at", late_after).dropDuplicates(["doc_id", "indexed_at"])
 
 
+def stream_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A table of a snapshot folder as a stream, whether it is one file or a folder of part files."""
+    name = f"{table}.parquet"
+    if snapshots.is_folder(spark, f"{root.rstrip('/')}/{name}"):
+        return read_stream(spark, f"{root.rstrip('/')}/{name}", table)
+    return read_stream(spark, root, table, file_pattern=name)
+
+
 @dataclass
 class StreamPaths:
     """Output and checkpoint folders of one stream."""
@@ -66,7 +71,7 @@ def _trigger(writer, available_now: bool):
 
 
 def start_ingest(
-    lines: DataFrame, paths: StreamPaths, available_now: bool = True, late_after: str | None = LATE_LINES
+    lines: DataFrame, paths: StreamPaths, available_now: bool = True, late_after: str | None = None
 ) -> StreamingQuery:
     """Typed documents and quarantined lines from one parse, through one exactly-once file sink.
 
@@ -132,7 +137,7 @@ def start_backfill(
     client_factory: Callable[[], remote.BatchClient] = clients.DryRunModel,
     model_url: str = bf.DEFAULT_MODEL_URL,
     available_now: bool = True,
-    late_after: str | None = LATE_LINES,
+    late_after: str | None = None,
 ) -> StreamingQuery:
     """Route and label each new document once; model replies persist across restarts."""
     spark = lines.sparkSession
@@ -142,7 +147,8 @@ def start_backfill(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = questions.parse_lines(batch).where("is_document").select(*questions.DOCUMENT_COLUMNS)
-        routed = bf.route_questions(bf.select_unlabelled(docs), history_labels)
+        # Several actions follow; the written copy spares them the parsing and the joins.
+        routed = snapshots.materialize(bf.route_questions(bf.select_unlabelled(docs), history_labels), f"{paths.out('routed')}/batch={batch_id}")
         predictions = bf.predict_labels(bf.prediction_requests(routed, model_url), store, client_factory)
         _batch_part(bf.backfill_labels(routed, predictions), decisions_root, batch_id)
 
@@ -246,7 +252,7 @@ HOURLY = schemas.struct_of(
 
 
 def start_indexed_per_hour(
-    lines: DataFrame, paths: StreamPaths, available_now: bool = True, late_after: str | None = LATE_LINES
+    lines: DataFrame, paths: StreamPaths, available_now: bool = True, late_after: str | None = None
 ) -> StreamingQuery:
     """Per hour of indexing time: documents and unlabelled documents, updated as lines arrive.
 
