@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsync import session
 from shelfsync.operators import sampling, sketches
 from shelfsync.plans import analytics, catalog
-from shelfsync.sources import questions
+from shelfsync.sources import questions, snapshots
 from shelfsync.sources.tables import Lake
 
 
@@ -16,6 +17,12 @@ def _docs(spark: SparkSession, root: str) -> tuple[Lake, DataFrame]:
     return lake, questions.documents(lake.questions)
 
 
+def _written_docs(spark: SparkSession, root: str, *columns: str) -> tuple[Lake, DataFrame]:
+    """Some columns of the documents, written once for reports that read them twice."""
+    lake, docs = _docs(spark, root)
+    return lake, snapshots.materialize(docs.select(*columns), session.work_path(spark, "report_documents", session.new_run_id()))
+
+
 def requests_per_day(spark: SparkSession, root: str) -> DataFrame:
     """API requests per UTC day and route, with how many were bad requests."""
     return analytics.requests_per_day(Lake(spark, root).api_requests)
@@ -28,7 +35,7 @@ def top_invalid_ids(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
 
 def top_books_by_questions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k books with the most index documents, with their share and title."""
-    lake, docs = _docs(spark, root)
+    lake, docs = _written_docs(spark, root, "book_id")
     return analytics.top_books_by_questions(docs, lake.books, k)
 
 
@@ -75,7 +82,7 @@ def catalog_summary_by_publisher(spark: SparkSession, root: str) -> DataFrame:
 
 def index_coverage_by_course(spark: SparkSession, root: str) -> DataFrame:
     """Per course: live books, how many are indexed, the share, and its documents."""
-    lake, docs = _docs(spark, root)
+    lake, docs = _written_docs(spark, root, "course_id", "book_id")
     return analytics.index_coverage_by_course(lake, docs)
 
 

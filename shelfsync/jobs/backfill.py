@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,15 @@ class BackfillRun:
         return cls(f"{base}/model_replies", f"{base}/questions", f"{base}/decisions", f"{base}/input_documents", **kwargs)
 
 
+class BackfillResult(NamedTuple):
+    """The decisions and the snapshot as written, and how many documents were processed and updated."""
+
+    decisions: DataFrame
+    snapshot: DataFrame
+    processed: int
+    updated: int
+
+
 def decide(
     docs: DataFrame,
     history: DataFrame,
@@ -68,12 +78,14 @@ def backfill_and_publish(
     run: BackfillRun,
     ders_id: int | None = None,
     kitap_id: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Decide labels, save the decisions and publish the updated snapshot; returns both, as written."""
+) -> BackfillResult:
+    """Decide labels, save the decisions and publish the updated snapshot."""
     decisions_path = snapshots.publish(decide(docs, history, run, ders_id, kitap_id), run.decisions_root)
     decisions = spark.read.schema(DECISIONS).parquet(decisions_path)
     snapshot_path = snapshots.publish(bf.apply_label_updates(docs, decisions), run.snapshot_root)
-    return decisions, spark.read.schema(schemas.DOCUMENTS).parquet(snapshot_path)
+    counts = bf.backfill_summary(decisions).first()
+    snapshot = spark.read.schema(schemas.DOCUMENTS).parquet(snapshot_path)
+    return BackfillResult(decisions, snapshot, counts["processed_count"], counts["updated_count"])
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -136,24 +148,22 @@ def backfill_labels(spark: SparkSession, root: str) -> DataFrame:
     """The label each selected document gets and whether it counts as updated; publishes the new snapshot."""
     run = BackfillRun.fresh(spark)
     docs, history = _saved_inputs(spark, root, run)
-    decisions, _ = backfill_and_publish(spark, docs, history, run)
-    return decisions
+    return backfill_and_publish(spark, docs, history, run).decisions
 
 
 def apply_label_updates(spark: SparkSession, root: str) -> DataFrame:
     """The new question snapshot with backfilled labels; every other field unchanged."""
     run = BackfillRun.fresh(spark)
     docs, history = _saved_inputs(spark, root, run)
-    _, snapshot = backfill_and_publish(spark, docs, history, run)
-    return snapshot
+    return backfill_and_publish(spark, docs, history, run).snapshot
 
 
 def backfill_summary(spark: SparkSession, root: str, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:
     """Processed and updated counts of a backfill run for the given course and book scope."""
     run = BackfillRun.fresh(spark)
     docs, history = _saved_inputs(spark, root, run)
-    decisions, _ = backfill_and_publish(spark, docs, history, run, ders_id, kitap_id)
-    return bf.backfill_summary(decisions, ders_id, kitap_id)
+    result = backfill_and_publish(spark, docs, history, run, ders_id, kitap_id)
+    return bf.backfill_summary(result.decisions, ders_id, kitap_id)
 
 
 def backfill_until_stable(spark: SparkSession, root: str, max_rounds: int = 10) -> DataFrame:
@@ -167,13 +177,12 @@ def backfill_until_stable(spark: SparkSession, root: str, max_rounds: int = 10)
     rows = []
     current = docs
     for round_no in range(1, max_rounds + 1):
-        decisions, snapshot = backfill_and_publish(spark, current, history, run)
+        result = backfill_and_publish(spark, current, history, run)
         before = current.select("doc_id", F.col("outcome_id").alias("_before"))
-        changed = snapshot.join(before, "doc_id").where(~F.col("outcome_id").eqNullSafe(F.col("_before")))
-        counts = decisions.agg(F.count(F.lit(1)).alias("processed"), F.count_if("updated").alias("updated")).first()
+        changed = result.snapshot.join(before, "doc_id").where(~F.col("outcome_id").eqNullSafe(F.col("_before")))
         n_changed = changed.count()
-        rows.append((round_no, counts["processed"], counts["updated"], n_changed))
-        current = snapshot
+        rows.append((round_no, result.processed, result.updated, n_changed))
+        current = result.snapshot
         if n_changed == 0:
             break
     return spark.createDataFrame(rows, "round bigint, processed bigint, updated bigint, changed bigint")
@@ -186,8 +195,11 @@ def history_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def history_index_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Per course: indexed labels compared with the history, and how many agree."""
-    docs, history = _inputs(spark, root)
-    return bf.history_index_agreement(docs, history)
+    lake = Lake(spark, root)
+    labelled = questions.documents(lake.questions, ~bf.unlabelled()).select("doc_id", "course_id", *bf.QUESTION_KEY, "outcome_id")
+    # Written once, as the comparison reads them twice.
+    labelled = snapshots.materialize(labelled, session.work_path(spark, "history_agreement", session.new_run_id()))
+    return bf.history_index_agreement(labelled, lake.outcome_history)
 
 
 def label_sources_by_publisher(spark: SparkSession, root: str) -> DataFrame:
@@ -202,5 +214,4 @@ def backfill_summary_by_scope(spark: SparkSession, root: str) -> DataFrame:
     """Backfill counts per (course, book) scope from one unscoped run."""
     run = BackfillRun.fresh(spark)
     docs, history = _saved_inputs(spark, root, run)
-    decisions, _ = backfill_and_publish(spark, docs, history, run)
-    return bf.backfill_summary_by_scope(decisions, docs)
+    return bf.backfill_summary_by_scope(backfill_and_publish(spark, docs, history, run).decisions, docs)

@@ -53,9 +53,9 @@ def requests_per_day(api_requests: DataFrame) -> DataFrame:
 
 def asked_ids(api_requests: DataFrame) -> DataFrame:
     """(request_id, route, book_id) for every id a request asked for, each once per request."""
-    lists = req.requested_ids(req.parse_id_requests(api_requests)).join(
-        api_requests.select("request_id", "route"), "request_id"
-    ).select("request_id", "route", "book_id")
+    lists = req.parse_id_requests(api_requests).where("well_formed").select(
+        "request_id", "route", F.explode(F.array_distinct("ids")).alias("book_id")
+    )
     singles = api_requests.where(F.col("route").isin(*SINGLE_ID_ROUTES)).select(
         "request_id", "route", parse_id_text(F.col("payload")).alias("book_id")
     ).where(F.col("book_id").isNotNull())

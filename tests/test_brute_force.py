@@ -211,3 +211,22 @@ def test_scoped_summaries_match_scoped_runs(spark, sf001):
         row = backfill_jobs.backfill_summary(spark, sf001, ders_id, kitap_id).first()
         assert (row.processed_count, row.updated_count) == by_scope[(ders_id, kitap_id)]
         assert (row.ders_id, row.kitap_id) == (ders_id, kitap_id)
+
+
+def test_learned_labels_come_from_the_saved_model(spark, sf001, odd, monkeypatch):
+    from shelfsync.jobs import backfill as backfill_jobs
+    from shelfsync.operators import classifier
+    from shelfsync.plans import backfill as backfill_plan
+
+    # Without a saved model, one is trained.
+    docs = questions.documents(Lake(spark, odd).questions, backfill_plan.unlabelled())
+    assert learned.predict_outcomes_learned(spark, odd).count() == docs.count()
+
+    learned.train_outcome_model(spark, sf001)
+    monkeypatch.setattr(learned, "_train_and_save", None)
+    got = {r.doc_id: (r.route, r.new_label, r.updated) for r in learned.predict_outcomes_learned(spark, sf001).collect()}
+    model = classifier.NaiveBayesModel.load(spark, learned._model_root(spark, sf001))
+    docs = questions.documents(Lake(spark, sf001).questions, backfill_plan.unlabelled())
+    labels = {r.doc_id: r.predicted for r in classifier.predict(model, docs, ["doc_id"], "course_id", "question_text").collect()}
+    asked = {r.doc_id: (r.route, labels[r.doc_id] if r.route == "model" else r.new_label, r.updated) for r in backfill_jobs.backfill_labels(spark, sf001).collect()}
+    assert got == asked and any(route == "model" for route, _, _ in got.values())

@@ -10,6 +10,7 @@ import urllib.error
 import urllib.request
 
 import pandas as pd
+import pytest
 
 from shelfsync import clients, schemas, session
 from shelfsync.functions.http import parse_prediction
@@ -106,3 +107,11 @@ def test_a_chain_of_hundreds_is_one_component(spark, tmp_path):
         spark.createDataFrame([(i,) for i, _ in members], "node long"), spark.createDataFrame(members, "node long, attribute string"), str(tmp_path)
     ).collect()
     assert {r["node"]: r["component"] for r in found} == {**dict.fromkeys(range(n), 0), 1000: 1000, 1001: 1001}
+
+
+def test_a_report_can_refuse_to_be_empty(spark, tmp_path):
+    empty = spark.createDataFrame([], "a long")
+    with pytest.raises(sinks.EmptyReportError):
+        sinks.write_report(empty, str(tmp_path / "refused"), ["a"], allow_empty=False)
+    assert not (tmp_path / "refused").exists()
+    assert sinks.read_report(spark, sinks.write_report(empty, str(tmp_path / "written"), ["a"]), empty.schema).count() == 0
