@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from shelfsync.llm.text import use_short_batches
 
 VOCABULARY = "word_bpe_49k.json"
-# Pieces remembered per Python worker; beyond it the memory is emptied and filled again.
-REMEMBERED_PIECES = 150_000
+# Pieces remembered per Python worker; beyond it only those of the texts at hand are kept.
+REMEMBERED_PIECES = 400_000
 # Words of up to so many parts share one matrix of equal width; longer ones get wider matrices.
 SHORT_WORD = 24
 _NO_RANK = np.int32(2**31 - 1)
@@ -48,7 +48,7 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in a byte-level vocabulary: printable Latin-1
     characters stand for themselves, the other bytes for the letters from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -76,7 +76,7 @@ class WordBpe:
         self.tokens = [""] * (max([*vocab.values(), *self.special.values()]) + 1)
         for token, i in [*vocab.items(), *self.special.items()]:
             self.tokens[i] = token
-        letters = _byte_letters()
+        letters = byte_letters()
         self._inner = np.array([vocab[c] for c in letters], np.int32)
         self._last = np.array([vocab[c + suffix] for c in letters], np.int32)
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
@@ -166,8 +166,8 @@ class WordBpe:
         """Encode the pieces that aren't remembered yet."""
         new = list(pieces.difference(self._known))
         if len(self._known) + len(new) > REMEMBERED_PIECES:
-            self._known.clear()
-            new = list(pieces)
+            # The common words are among the pieces at hand.
+            self._known = {p: self._known[p] for p in pieces.intersection(self._known)}
         if not new:
             return
         words = self._words(new)

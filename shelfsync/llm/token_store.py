@@ -17,8 +17,11 @@ line separator. So any file system that Spark reaches will do, and lost tasks ar
 from __future__ import annotations
 
 import io
+import os
+import re
+import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfsync.llm.bpe import REMEMBERED_PIECES, in_bounded_lots, pieces_of
+from shelfsync.llm.bpe import REMEMBERED_PIECES, byte_letters, in_bounded_lots, pieces_of
 from shelfsync.llm.text import use_short_batches
 from shelfsync.session import new_run_id, work_path
 from shelfsync.sources.snapshots import materialize
@@ -35,6 +38,8 @@ END_ID = 1
 # Bytes of text that one shard is meant to hold; a longer document still stays in one piece.
 SHARD_BYTES = 24_000_000
 _ASKED_AT_ONCE = 5_000
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 _ARRAYS = ("starts", "keys", "keyed", "levels", "bits", "ranks", "fingerprints", "first")
 
 
@@ -137,36 +142,41 @@ class LibraryEncoder:
     """Encodes with the ``tokenizers`` library, each distinct piece between white space once.
 
     That is exact for vocabularies whose tokens hold no white space, as the word-based ones. In
-    these, plain small letters are one word, which goes to the library's model without the steps
-    that prepare a text, and a comma or full stop after them is a word of its own."""
+    these, small letters are one word, which goes to the library's model without the steps
+    that prepare a text, and a comma or full stop after them is a word of its own. Letters are those
+    of Latin-1, which need no normalising."""
 
     def __init__(self, path: str):
+        # Spark gives a task its cores; threads of the library would fight over them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = 2 if self.tokenizer.get_vocab_size() <= 2**16 else 4
         self.model = self.tokenizer.model
+        self.letters = dict(enumerate(byte_letters()))
         self.known: dict[str, bytes] = {}
 
     def _ask(self, pieces: list[str]) -> None:
-        dtype = f"<u{self.width}"
-        others = []
+        letter = {2: "H", 4: "I"}[self.width]
+        known, others = self.known, []
         for piece in pieces:
-            if piece.isascii() and piece.isalpha() and piece.islower():
-                self.known[piece] = np.array([token.id for token in self.model.tokenize(piece)], dtype).tobytes()
+            if _SMALL_LETTERS.fullmatch(piece):
+                as_bytes = piece if piece.isascii() else piece.encode("utf-8").decode("latin-1").translate(self.letters)
+                ids = [token.id for token in self.model.tokenize(as_bytes)]
+                known[piece] = struct.pack(f"<{len(ids)}{letter}", *ids)
             else:
                 others.append(piece)
         for some in range(0, len(others), _ASKED_AT_ONCE):
             lot = others[some : some + _ASKED_AT_ONCE]
             coded = self.tokenizer.encode_batch_fast(lot, add_special_tokens=False)
-            self.known.update(zip(lot, [np.array(c.ids, dtype).tobytes() for c in coded]))
+            known.update(zip(lot, [struct.pack(f"<{len(ids)}{letter}", *ids) for ids in (c.ids for c in coded)]))
 
     def _learn(self, pieces: set[str]) -> None:
         new = pieces.difference(self.known)
         if len(self.known) + len(new) > REMEMBERED_PIECES:
-            self.known.clear()
-            new = pieces
-        closed = [p for p in new if p[-1] in ",." and p.isascii() and p[:-1].isalpha()]
+            self.known = {p: self.known[p] for p in pieces.intersection(self.known)}
+        closed = [p for p in new if p[-1] in ",." and _LETTERS.fullmatch(p, 0, len(p) - 1)]
         wanted = new.difference(closed).union([p[:-1] for p in closed], ",.")
         self._ask(list(wanted.difference(self.known)))
         known = self.known
@@ -180,6 +190,16 @@ class LibraryEncoder:
         return [b"".join([known[p] for p in pieces]) for pieces in split]
 
 
+_loaded: dict[str, LibraryEncoder] = {}
+
+
+def load(path: str) -> LibraryEncoder:
+    """The encoder of a vocabulary file, which a worker's later tasks find with its remembered pieces."""
+    if path not in _loaded:
+        _loaded[path] = LibraryEncoder(path)
+    return _loaded[path]
+
+
 def write_token_shards(docs: DataFrame, path: str, vocabulary: str, key: str = "doc_id", text: str = "text", end_id: int = END_ID, shard_bytes: int = SHARD_BYTES) -> None:
     """Encode every whole text and write the shards to the new folder ``path`` in ascending key order.
 
@@ -193,7 +213,7 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, key: str = "
     ordered = keyed.repartitionByRange(max(1, -(-size // shard_bytes)), "key", "number").sortWithinPartitions("key", "number")
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = LibraryEncoder(vocabulary)
+        encoder = load(vocabulary)
         keys: list[int | None] = []
         lengths: list[int] = []
         for batch in batches:
@@ -218,9 +238,8 @@ def _shards(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.regexp_extract("path", "/part-(\\d+)", 1).cast("int").alias("shard"), "content")
 
 
-def read_documents(spark: SparkSession, path: str, width: int, keys: Sequence[int] | None = None) -> DataFrame:
-    """The documents in the shards, opened through their indexes: (shard, key, first_id, ids), with the
-    ids as bytes of ``width`` each. With ``keys``, a short list, only those documents."""
+def _reader(width: int, keys: Sequence[int] | None = None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function from shard files to their documents, as ``read_documents`` returns them."""
     wanted = None if keys is None else np.array(sorted(set(keys)), "<i8")
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -242,7 +261,13 @@ def read_documents(spark: SparkSession, path: str, width: int, keys: Sequence[in
                     starts, ends = index.starts[part["number"]], index.starts[part["number"] + 1]
                     yield pd.DataFrame({"shard": shard, "key": part["key"].array, "first_id": starts, "ids": [ids[a:b].tobytes() for a, b in zip(starts, ends)]})
 
-    return _shards(spark, path).mapInPandas(read, "shard int, key long, first_id long, ids binary")
+    return read
+
+
+def read_documents(spark: SparkSession, path: str, width: int, keys: Sequence[int] | None = None) -> DataFrame:
+    """The documents in the shards, opened through their indexes: (shard, key, first_id, ids), with the
+    ids as bytes of ``width`` each. With ``keys``, a short list, only those documents."""
+    return _shards(spark, path).mapInPandas(_reader(width, keys), "shard int, key long, first_id long, ids binary")
 
 
 def token_shard_report(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -253,13 +278,16 @@ def token_shard_report(docs: DataFrame, vocabulary: str) -> DataFrame:
     write_token_shards(docs, f"{root}/shards", vocabulary)
     width = 2 if Tokenizer.from_file(vocabulary).get_vocab_size() <= 2**16 else 4
 
-    @F.pandas_udf("n_tokens long, ids_crc32 long")
-    def summary(ids: pd.Series) -> pd.DataFrame:
-        wide = [np.frombuffer(x, f"<u{width}").astype("<u4") for x in ids]
-        return pd.DataFrame({"n_tokens": [len(x) for x in wide], "ids_crc32": [zlib.crc32(x.tobytes()) for x in wide]}, dtype="int64")
+    read = _reader(width)
+
+    # Read and summarised in one step, so that the ids never leave the Python worker.
+    def summary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in read(batches):
+            wide = [np.frombuffer(x, f"<u{width}").astype("<u4") for x in part.pop("ids")]
+            yield part.assign(n_tokens=[len(x) for x in wide], ids_crc32=[zlib.crc32(x) for x in wide])
 
-    read = read_documents(spark, f"{root}/shards", width).select("shard", "key", "first_id", summary("ids").alias("summary"))
-    found = materialize(read.select("shard", "key", "first_id", "summary.*"), f"{root}/found")
+    summaries = _shards(spark, f"{root}/shards").mapInPandas(summary, "shard int, key long, first_id long, n_tokens long, ids_crc32 long")
+    found = materialize(summaries, f"{root}/found")
     # One row for each shard, so that a running sum over all of them is small.
     totals = found.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     before = totals.select("shard", (F.sum("total").over(Window.orderBy("shard")) - F.col("total")).alias("before"))
