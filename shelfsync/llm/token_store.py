@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfsync.llm.bpe import REMEMBERED_PIECES, byte_letters, in_bounded_lots, pieces_of
+from shelfsync.llm.bpe import byte_letters, in_bounded_lots, pieces_of
 from shelfsync.llm.text import use_short_batches
 from shelfsync.session import new_run_id, work_path
 from shelfsync.sources.snapshots import materialize
@@ -37,6 +37,8 @@ from shelfsync.sources.snapshots import materialize
 END_ID = 1
 # Bytes of text that one shard is meant to hold; a longer document still stays in one piece.
 SHARD_BYTES = 24_000_000
+# Pieces remembered per Python worker; beyond it only those of the texts at hand are kept.
+REMEMBERED_PIECES = 400_000
 _ASKED_AT_ONCE = 5_000
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
