@@ -3,13 +3,15 @@
 A page is stripped to lines, one for each block of markup. Menus, notices, forms and the like leave
 a gap of empty lines. The text lengths of every few neighbouring lines are summed; the main text
 begins where these sums surge and ends where they dive to nothing. Link text has no length, so
-link lists don't surge. Where a page marks its main text with ``<article>`` or ``<main>``, what lies
-outside is empty and whatever lies inside surges, however short it is.
+link lists don't surge. ``<article>`` and ``<main>`` are one more signal: unless more text surges
+outside them than the fullest of them holds, every line inside surges, however short it is, and the
+lines outside count as empty. A teaser card beside the text thus doesn't hide it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfsync.llm.text import use_short_batches
 
-# Lines whose lengths are added up, and the sum from which they surge on pages without marks.
+# Lines whose lengths are added up, and the sum from which they surge.
 BLOCK_LINES = 3
 SURGE = 80
 
@@ -50,19 +52,18 @@ def _is_boilerplate(name: str, attributes: str) -> bool:
     return bool(_HIDDEN.search(attributes)) or any(_MARKED.search(a or b or c) for a, b, c in _NAMED.findall(attributes))
 
 
-def lines_of(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
-    """The page's lines as (text, characters outside links, inside marked main text), and whether
-    it marks any main text. Boilerplate leaves ``BLOCK_LINES`` empty lines."""
-    lines: list[tuple[str, int, bool]] = []
+def lines_of(page: str) -> list[tuple[str, int, int]]:
+    """The page's lines as (text, characters outside links, number of the outermost ``<article>`` or
+    ``<main>`` around it or 0). Boilerplate leaves ``BLOCK_LINES`` empty lines."""
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     opened: list[tuple[str, bool]] = []  # the open elements, and whether each is boilerplate
-    skipped = mains = links = linked = 0
-    marked = False
+    skipped = mains = marks = links = linked = 0
 
     def close_line() -> None:
         nonlocal linked
         if parts and (text := " ".join(unescape("".join(parts)).split())):
-            lines.append((text, max(0, len(text) - linked), mains > 0))
+            lines.append((text, max(0, len(text) - linked), marks if mains else 0))
         parts.clear()
         linked = 0
 
@@ -108,28 +109,20 @@ def lines_of(page: str) -> tuple[list[tuple[str, int, bool]], bool]:
                 leave(paragraph)
         boilerplate = _is_boilerplate(name, found[3] or "")
         if boilerplate and not skipped and name not in INLINE:
-            lines += [("", 0, mains > 0)] * BLOCK_LINES
+            lines += [("", 0, 0)] * BLOCK_LINES
         opened.append((name, boilerplate))
         skipped += boilerplate
+        marks += name in MAIN and not mains
         mains += name in MAIN
         links += name == "a"
-        marked |= name in MAIN and not skipped
     if not skipped:
         close_line()
-    return lines, marked
+    return lines
 
 
-def main_text(page: str) -> str:
-    """The main text of a page: its blocks in order, each with single spaces, joined by a space.
-
-    A page without text gives an empty one. If no lines surge, the fullest stretch of lines counts.
-    """
-    lines, marked = lines_of(page)
-    if marked:
-        # Inside the marks every line surges, and only the marks' end is a dive.
-        return " ".join([text for text, _, inside in lines if inside and text])
-    lengths = [length for _, length, _ in lines]
-    sums = [sum(lengths[i : i + BLOCK_LINES]) for i in range(len(lines))]
+def _stretches(lengths: list[int]) -> list[tuple[int, int, int]]:
+    """The stretches of lines between two dives, as (largest sum, first line, line after the last)."""
+    sums = [sum(lengths[i : i + BLOCK_LINES]) for i in range(len(lengths))]
     stretches: list[tuple[int, int, int]] = []
     start = None
     for i, total in enumerate([*sums, 0]):
@@ -138,6 +131,30 @@ def main_text(page: str) -> str:
         elif not total and start is not None:
             stretches.append((max(sums[start:i]), start, i))
             start = None
+    return stretches
+
+
+def _follow_marks(lines: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """The lines with the lengths that the page's marks give them, if its main text is in the marks."""
+    inside: Counter[int] = Counter()
+    for _, length, mark in lines:
+        if mark:
+            inside[mark] += length
+    outside = [0 if mark else length for _, length, mark in lines]
+    surging = sum(sum(outside[a:b]) for top, a, b in _stretches(outside) if top >= SURGE)
+    if not inside or surging > max(inside.values()):
+        return lines
+    return [(text, len(text) + SURGE, mark) if mark else ("", 0, 0) for text, _, mark in lines]
+
+
+def main_text(page: str) -> str:
+    """The main text of a page: its blocks in order, each with single spaces, joined by a space.
+
+    A page without text gives an empty one. If no lines surge, the fullest stretch of lines counts.
+    """
+    lines = _follow_marks(lines_of(page))
+    lengths = [length for _, length, _ in lines]
+    stretches = _stretches(lengths)
     surging = [s for s in stretches if s[0] >= SURGE] or ([max(stretches, key=lambda s: (s[0], -s[1]))] if stretches else [])
     kept: list[str] = []
     for _, a, b in surging:

@@ -227,6 +227,9 @@ PAGES = {
     '<body><div class="cookie-notice">We use cookies ' + "x " * 60 + "</div><div><p>" + "Long text here. " * 9 + '</p><p>More.</p></div><div id="comments"><p>' + "Nice page. " * 20 + "</p></div>": ("Long text here. " * 9).strip() + " More.",
     "<ul>" + "<li><a href=x>Some long link text to another page</a></li>" * 9 + "</ul><p>" + "Words of the page. " * 8 + "</p>": ("Words of the page. " * 8).strip(),
     "<p>Short</p>": "Short", "": "", "<script>if (a < b) { x = '<p>no</p>' }</script>": "", "plain &lt;text&gt;": "plain <text>", "<article>cut <a hre": "cut",
+    # A teaser card beside the text, and a short article beside a longer remark.
+    "<article><h3>Next</h3><p>A teaser.</p></article><div>" + "Body of the page. " * 20 + "</div>": "Next A teaser. " + ("Body of the page. " * 20).strip(),
+    "<div>" + "Who we are. " * 8 + "</div><article><h1>News</h1><p>" + "It rains. " * 12 + "</p><aside>Ad</aside><p>End.</p></article>": "News " + "It rains. " * 12 + "End.",
 }
 
 
