@@ -31,34 +31,63 @@ MAIN = frozenset(("article", "main"))
 # Elements whose content is never markup, and those that are never main text.
 RAW = frozenset("script style textarea title xmp noembed noframes iframe".split())
 BOILERPLATE = frozenset("head nav header footer aside form menu dialog button select option template noscript svg canvas object audio video".split()) | RAW
-# Words in an element's class, id or role that mark it as boilerplate.
-_MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertorial|sponsor(?:ed)?|banner|promo|cookies?|consent|gdpr|notice|alert|popup|modal|newsletter|subscribe"
-    r"|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|header|footer|masthead|comments?|disqus|replies|respond|share|sharing|social|related"
-    r"|recommended|complementary|contentinfo|search|toolbar|widget|pagination|pager|skip)(?:$|[\s_-])",
-    re.IGNORECASE,
+# A class, id or role marks boilerplate if it is made of these words only, or of them and words of place
+# and shape: "site-footer" does, "has-sidebar" doesn't. The first never lie around a page's main text;
+# the others may name a wrapper after one of its parts.
+REMARKS = frozenset(
+    "ad ads advert adverts advertisement advertorial sponsor sponsored promo cookie cookies consent gdpr newsletter subscribe"
+    " comment comments disqus replies respond related recommended".split()
 )
+PARTS = frozenset(
+    "banner notice alert popup modal nav navigation navbar menu breadcrumb breadcrumbs sidebar side header footer masthead share sharing social"
+    " complementary contentinfo search toolbar widget pagination pager skip".split()
+)
+PLACES = frozenset("site page post entry article main top bottom left right global primary secondary area bar box block button buttons icons link links list section slot unit form".split())
+# Elements that some pages put around everything.
+WRAPPING = frozenset(("form", "header"))
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 # A comment, or a tag: its slash, its name and its attributes, whose quoted values may hold ">".
 _MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|$)""", re.DOTALL)
 
 
-def _is_boilerplate(name: str, attributes: str) -> bool:
+def _boilerplate(name: str, attributes: str) -> int:
+    """0 for an element that may be text, 1 for boilerplate unless it wraps the text, 2 for boilerplate."""
     if name in BOILERPLATE:
-        return True
+        return 1 if name in WRAPPING else 2
     if not attributes or name in MAIN or name in ("html", "body"):
-        return False
-    return bool(_HIDDEN.search(attributes)) or any(_MARKED.search(a or b or c) for a, b, c in _NAMED.findall(attributes))
+        return 0
+    found = 1 if _HIDDEN.search(attributes) else 0
+    for named in _NAMED.findall(attributes):
+        for whole in "".join(named).lower().split():
+            words = {w for w in re.split(r"[-_\d]+", whole) if w}
+            if words <= REMARKS | PARTS | PLACES and not words <= PLACES:
+                found = max(found, 2 if words & REMARKS else 1)
+    return found
 
 
 def lines_of(page: str) -> list[tuple[str, int, int]]:
     """The page's lines as (text, characters outside links, number of the outermost ``<article>`` or
-    ``<main>`` around it or 0). Boilerplate leaves ``BLOCK_LINES`` empty lines."""
+    ``<main>`` around it or 0). Boilerplate leaves ``BLOCK_LINES`` empty lines.
+
+    An element around the only marked text, or around most of an unmarked page's text, is a wrapper
+    and no boilerplate, whatever its name.
+    """
+    lines, wrappers = _read(page, frozenset())
+    if wrappers and not any(mark and text for text, _, mark in lines):
+        lines, _ = _read(page, wrappers)
+    return lines
+
+
+def _read(page: str, wrappers: frozenset[int]) -> tuple[list[tuple[str, int, int]], frozenset[int]]:
+    """The lines, and the places of boilerplate elements that look like wrappers; those at the places
+    ``wrappers`` are read like any other element."""
     lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
-    opened: list[tuple[str, bool]] = []  # the open elements, and whether each is boilerplate
-    skipped = mains = marks = links = linked = 0
+    # The open elements: name, kind of boilerplate, place, and the text and marks read before it.
+    opened: list[tuple[str, int, int, int, int]] = []
+    skipped = remarks = mains = marks = links = linked = read = held = 0
+    doubtful: list[tuple[int, int, int]] = []  # place, text and marks of boilerplate that may be a wrapper
 
     def close_line() -> None:
         nonlocal linked
@@ -68,10 +97,13 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
         linked = 0
 
     def leave(depth: int) -> None:
-        nonlocal skipped, mains, links
+        nonlocal skipped, remarks, mains, links
         while len(opened) > depth:
-            name, boilerplate = opened.pop()
-            skipped -= boilerplate
+            name, boilerplate, place, read_before, held_before = opened.pop()
+            if boilerplate == 1 and not remarks:
+                doubtful.append((place, read - read_before, held - held_before))
+            skipped -= boilerplate > 0
+            remarks -= boilerplate == 2
             mains -= name in MAIN
             links -= name == "a"
 
@@ -82,6 +114,8 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
         if text and not skipped:
             parts.append(text)
             linked += len(text) if links else 0
+        if not remarks and not links:
+            read += len(text.strip())
         if not found:
             break
         at = found.end()
@@ -107,17 +141,20 @@ def lines_of(page: str) -> list[tuple[str, int, int]]:
             paragraph = next((i for i in range(len(opened) - 1, -1, -1) if opened[i][0] not in INLINE), None)
             if paragraph is not None and opened[paragraph][0] == "p":
                 leave(paragraph)
-        boilerplate = _is_boilerplate(name, found[3] or "")
+        boilerplate = 0 if at in wrappers else _boilerplate(name, found[3] or "")
         if boilerplate and not skipped and name not in INLINE:
             lines += [("", 0, 0)] * BLOCK_LINES
-        opened.append((name, boilerplate))
-        skipped += boilerplate
+        opened.append((name, boilerplate, at, read, held))
+        skipped += boilerplate > 0
+        remarks += boilerplate == 2
+        held += name in MAIN and not remarks
         marks += name in MAIN and not mains
         mains += name in MAIN
         links += name == "a"
     if not skipped:
         close_line()
-    return lines
+    leave(0)
+    return lines, frozenset(place for place, text, mark in doubtful if mark or 2 * text > read)
 
 
 def _stretches(lengths: list[int]) -> list[tuple[int, int, int]]:

@@ -230,6 +230,11 @@ PAGES = {
     # A teaser card beside the text, and a short article beside a longer remark.
     "<article><h3>Next</h3><p>A teaser.</p></article><div>" + "Body of the page. " * 20 + "</div>": "Next A teaser. " + ("Body of the page. " * 20).strip(),
     "<div>" + "Who we are. " * 8 + "</div><article><h1>News</h1><p>" + "It rains. " * 12 + "</p><aside>Ad</aside><p>End.</p></article>": "News " + "It rains. " * 12 + "End.",
+    # Wrappers named after a part of theirs, or like one.
+    '<div class="content-sidebar-wrap"><article>Text</article><div class="sidebar">Side</div></div>': "Text",
+    '<div class="layout has-sidebar"><p>Text</p></div><div class="site-footer">Foot</div>': "Text",
+    '<form><div id="header"><div class="sidebar">Side</div><article>Text</article></div></form>': "Text",
+    '<div class="header"><p>' + "Most of the text. " * 9 + '</p></div><div class="comments">' + "I see. " * 99 + "</div>": ("Most of the text. " * 9).strip(),
 }
 
 
