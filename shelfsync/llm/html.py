@@ -2,8 +2,8 @@
 
 A page is stripped to lines, one for each block of markup. Menus, notices, forms and the like leave
 a gap of empty lines. The text lengths of every few neighbouring lines are summed; the main text
-begins where these sums surge and ends where they dive to nothing. Link text has no length, so
-link lists don't surge. ``<article>`` and ``<main>`` are one more signal: unless more text surges
+begins where these sums first surge and ends where they last dive to nothing. Link text has no length,
+so link lists don't surge; inside the text they are left out. ``<article>`` and ``<main>`` are one more signal: unless more text surges
 outside them than the fullest of them holds, every line inside surges, however short it is, and the
 lines outside count as empty. A teaser card beside the text thus doesn't hide it.
 """
@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -187,17 +188,22 @@ def _follow_marks(lines: list[tuple[str, int, int]]) -> list[tuple[str, int, int
 def main_text(page: str) -> str:
     """The main text of a page: its blocks in order, each with single spaces, joined by a space.
 
-    A page without text gives an empty one. If no lines surge, the fullest stretch of lines counts.
+    A page without text gives an empty one. If no lines surge, the first line of text is the beginning.
     """
     lines = _follow_marks(lines_of(page))
-    lengths = [length for _, length, _ in lines]
-    stretches = _stretches(lengths)
-    surging = [s for s in stretches if s[0] >= SURGE] or ([max(stretches, key=lambda s: (s[0], -s[1]))] if stretches else [])
+    stretches = _stretches([length for _, length, _ in lines])
+    if not stretches:
+        return ""
+    begin = next((a for top, a, _ in stretches if top >= SURGE), stretches[0][1])
+    # A sum looks ahead, so the first lines may have no length of their own.
+    while not lines[begin][1]:
+        begin += 1
     kept: list[str] = []
-    for _, a, b in surging:
-        # A sum looks ahead, so the first lines of a stretch may have no length of their own.
-        a = next(i for i in range(a, b) if lengths[i])
-        kept += [text for text, _, _ in lines[a:b] if text]
+    for linked, run in groupby([line for line in lines[begin : stretches[-1][2]] if line[0]], key=lambda line: not line[1]):
+        texts = [text for text, _, _ in run]
+        # A few links in a row are text, more are a list of links.
+        if not linked or len(texts) < BLOCK_LINES:
+            kept += texts
     return " ".join(kept)
 
 

@@ -230,6 +230,9 @@ PAGES = {
     # A teaser card beside the text, and a short article beside a longer remark.
     "<article><h3>Next</h3><p>A teaser.</p></article><div>" + "Body of the page. " * 20 + "</div>": "Next A teaser. " + ("Body of the page. " * 20).strip(),
     "<div>" + "Who we are. " * 8 + "</div><article><h1>News</h1><p>" + "It rains. " * 12 + "</p><aside>Ad</aside><p>End.</p></article>": "News " + "It rains. " * 12 + "End.",
+    # Short lines after an advert, and a list of links before the last of them.
+    "<p>" + "She waited. " * 9 + "</p><aside>Ad</aside><h2>Later</h2><aside>Ad</aside><p>She left.</p>": "She waited. " * 9 + "Later She left.",
+    "<p>" + "She waited. " * 9 + "</p>" + "<p><a href=x>Other page</a></p>" * 5 + "<p>She left.</p>": "She waited. " * 9 + "She left.",
     # Wrappers named after a part of theirs, or like one.
     '<div class="content-sidebar-wrap"><article>Text</article><div class="sidebar">Side</div></div>': "Text",
     '<div class="layout has-sidebar"><p>Text</p></div><div class="site-footer">Foot</div>': "Text",
