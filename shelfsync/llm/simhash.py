@@ -115,10 +115,11 @@ def near_duplicates(docs: DataFrame, keys: list[str], text: str = "text", shingl
     use_short_batches(docs.sparkSession)
     work_root = work_path(docs.sparkSession, "simhash", new_run_id())
     marked = materialize(docs.select(F.struct(*keys).alias("key"), fingerprint(F.col(text), shingle).alias("fingerprint")), f"{work_root}/fingerprints")
-    return _with_components(marked, work_root, distance)
+    return with_components(marked, work_root, distance)
 
 
-def _with_components(marked: DataFrame, work_root: str, distance: int) -> DataFrame:
+def with_components(marked: DataFrame, work_root: str, distance: int = DISTANCE) -> DataFrame:
+    """``marked``, (key, fingerprint), with the ``component`` of each row: the smallest key of its group."""
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("key").alias("first")), f"{work_root}/distinct")
     linked = linked_components(close_links(distinct.select("fingerprint"), work_root, distance), f"{work_root}/components")
     labelled = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
@@ -145,6 +146,6 @@ def keep_one_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
     numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number"), fingerprint(F.col(text), shingle).alias("fingerprint"))
     written = materialize(numbered, f"{work_root}/numbered")
     order = F.struct(F.col(f"row.{key}").isNull().alias("none"), F.col(f"row.{key}").alias("id"), "number")
-    found = _with_components(written.select(order.alias("key"), "fingerprint"), work_root, distance)
+    found = with_components(written.select(order.alias("key"), "fingerprint"), work_root, distance)
     kept = found.where("key = component").select("key.number")
     return written.join(kept, "number", "left_semi").select("row.*")

@@ -162,11 +162,20 @@ def test_site_boilerplate(spark, empty):
     rows += [(100, menu, "en", "a", 0), (101, None, "en", "a", 0), (102, f"{menu}\n{prose(7, 40)}", "en", "single", 0)]
     clean = {r["doc_id"]: r for r in lines.without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert all(clean[i]["text"] == prose(i, 60) and clean[i]["n_chars"] == len(prose(i, 60)) for i in range(60))
-    # A page of nothing else, a missing text and a site with one page stay as they are.
-    assert (clean[100]["text"], clean[101]["text"], clean[102]["text"]) == (menu, None, rows[-1][1])
+    # A page of nothing else is left empty; a missing text and a site with one page stay as they are.
+    assert (clean[100]["text"], clean[101]["text"], clean[102]["text"]) == ("", None, rows[-1][1])
     assert lines.without_boilerplate(empty).count() == 0
 
 
+def test_copies_are_no_boilerplate(spark):
+    menu, copied = "Home | About us | Contact | All our pages", prose(500, 900)
+    rows = [(i, f"{menu}\n{prose(i, 60)}", "en", "a", 0) for i in range(20)]
+    rows += [(100 + i, f"{menu}\n{copied}" + " Changed." * (i % 2), "en", "a", 0) for i in range(12)]
+    rows += [(200, f"{menu}\nShort.", "en", "a", 0)]
+    clean = {r["doc_id"]: r["text"] for r in lines.without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert clean == {i: text.removeprefix(f"{menu}\n") for i, text, *_ in rows}
+
+
 def test_near_duplicate_groups(docs, empty):
     marks = {r["text"]: plain.fingerprint(r["text"]) for r in docs.collect()}
     group = plain.groups(list(marks.values()))
