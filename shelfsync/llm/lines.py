@@ -17,9 +17,10 @@ from shelfsync.llm.text import use_short_batches
 from shelfsync.session import new_run_id, work_path
 from shelfsync.sources.snapshots import materialize
 
-# A line is boilerplate on more than this share of its site's pages, and on so many at least.
+# A line is boilerplate on more than this share of its site's pages, and on so many at least: two are
+# the fewest that show a repetition.
 RATIO = 0.02
-LEAST_PAGES = 5
+LEAST_PAGES = 2
 
 
 def _line_hash(line: Column) -> Column:

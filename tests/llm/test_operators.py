@@ -167,6 +167,12 @@ def test_site_boilerplate(spark, empty):
     assert lines.without_boilerplate(empty).count() == 0
 
 
+def test_boilerplate_of_a_small_site(spark):
+    rows = [(i, f"Home\n{prose(i, 60)}", "en", "a", 0) for i in range(2)]
+    clean = {r["doc_id"]: r["text"] for r in lines.without_boilerplate(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert clean == {i: prose(i, 60) for i in range(2)}
+
+
 def test_copies_are_no_boilerplate(spark):
     menu, copied = "Home | About us | Contact | All our pages", prose(500, 900)
     rows = [(i, f"{menu}\n{prose(i, 60)}", "en", "a", 0) for i in range(20)]
