@@ -1,6 +1,7 @@
 """Secret scans: a random forest tells leaked credentials from strings that only look like them.
 
-Candidates are long strings with a digit. The forest judges each by its length, the changes between
+Candidates are long strings with a digit, and whatever follows an assignment sign or a word such as
+"password", however short it is. The forest judges each by its length, the changes between
 kinds of characters, how much of it dictionary words cover, the words beside it and the words of
 its document's path. It is trained on labelled findings, which also give the dictionary. Training
 takes a bounded sample of them; every candidate of every whole text is judged.
@@ -32,7 +33,17 @@ THRESHOLD = 0.5
 # Numbers that the words before, after and on the path are spread over.
 _BUCKETS = 24
 _NEIGHBOURS = 2
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_.\-])(?=[A-Za-z+/=_.\-]*[0-9])[A-Za-z0-9+/=_.\-]{12,}")
+_CREDENTIAL = r"(?<![^\W_])(?:password|passwd|passphrase|passcode|pass|pwd|secret|token|key|credentials?|bearer|basic|pin)(?!\w|[.\-]\w)"
+_SIGN = r"(?:=>|:=|={1,3}|:(?!//))"
+# A value in quotes may hold spaces; without them it ends before the next part of a query string.
+_CANDIDATE = re.compile(
+    rf"""(?:{_SIGN}[ \t]*["'`]?(?:{_CREDENTIAL}[ \t]+)?|(?:{_CREDENTIAL}["'`]?(?:[ \t]+(?:is|was)\b)?[ \t]*{_SIGN}?[ \t]*)+["'`]?)"""
+    r"""(?:(?<=["'`])(?P<quoted>[^"'`\n]{3,200})(?=["'`])|(?P<plain>(?:[^\s"'`&]|&(?![\w.\-]{1,40}=)){3,}))"""
+    r"""|(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]*[0-9])(?P<long>[A-Za-z0-9+/_.\-]{12,}={0,2})""",
+    re.IGNORECASE,
+)
+_ASSIGNED = re.compile(r"""[:=]>?[ \t]*["'`]?$""")
+_NAMED = re.compile(rf"{_CREDENTIAL}\W{{0,4}}(?:(?:is|was)\W{{1,2}})?$", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]{2,}")
 _LONG_WORD = re.compile(r"[^\W\d_]{4,}")
 
@@ -41,6 +52,14 @@ def _kind(c: str) -> str:
     return "d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "s"
 
 
+def find_candidates(text: str) -> Iterator[tuple[int, str]]:
+    """The place and string of every candidate. The punctuation after a value isn't part of it."""
+    for m in _CANDIDATE.finditer(text):
+        value = m["plain"].rstrip(",;.)]}>") if m["plain"] else m[m.lastgroup]
+        if value:
+            yield m.start(m.lastgroup), value
+
+
 def _bucketed(words: list[str]) -> list[float]:
     out = [0.0] * _BUCKETS
     for word in words:
@@ -56,7 +75,7 @@ def features(candidate: str, before: str, after: str, path: str, dictionary: fro
     counts = Counter(candidate)
     entropy = -sum(n / size * math.log2(n / size) for n in counts.values())
     covered = sum(len(w) for w in _LONG_WORD.findall(candidate) if w.lower() in dictionary)
-    numbers = [min(size, 1_000), changes / size, kinds.count("d") / size, kinds.count("u") / size, kinds.count("s") / size, entropy, covered / size]
+    numbers = [min(size, 1_000), changes / size, kinds.count("d") / size, kinds.count("u") / size, kinds.count("s") / size, entropy, covered / size, bool(_ASSIGNED.search(before)), bool(_NAMED.search(before))]
     beside = [_WORD.findall(before)[-_NEIGHBOURS:], _WORD.findall(after)[:_NEIGHBOURS], _WORD.findall(path)]
     return [float(x) for x in numbers] + [x for words in beside for x in _bucketed(words)]
 
@@ -71,10 +90,10 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], keep: list[str], tex
         for batch in batches:
             at, rows = [], []
             for i, (body, where) in enumerate(zip(batch["_text"], batch["_path"])):
-                for m in _CANDIDATE.finditer(body or ""):
-                    a, b = m.span()
+                for a, value in find_candidates(body or ""):
+                    b = a + len(value)
                     at.append(i)
-                    rows.append((a, m[0], features(m[0], body[max(0, a - 60) : a], body[b : b + 60], where or "", dictionary)))
+                    rows.append((a, value, features(value, body[max(0, a - 60) : a], body[b : b + 60], where or "", dictionary)))
             found = batch[keep].iloc[at].reset_index(drop=True)
             yield pd.concat([found, pd.DataFrame(rows, columns=["start", "candidate", "features"])], axis=1)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from shelfsync.llm import secrets
 
 LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
@@ -28,3 +30,21 @@ def test_filter_on_held_out_findings(spark):
     assert len(found) == 200
     right = sum(r["is_secret"] == bool(r["doc_id"] % 2) for r in found)
     assert right >= 190
+
+
+@pytest.mark.parametrize(
+    ("text", "found"),
+    [
+        ("aws_secret_access_key=wJalrXUtnFEMIbPxRfiCY7EXAMPLE", ["wJalrXUtnFEMIbPxRfiCY7EXAMPLE"]),
+        ("DB_PASSWORD=p@ss!w$rd:x, next", ["p@ss!w$rd:x"]),
+        ('{"pwd": "correct horse"}', ["correct horse"]),
+        ("the password is hunter. Authorization: Bearer abcdef", ["hunter", "abcdef"]),
+        ("https://example.com/?user=ann&token=qwerty", ["ann", "qwerty"]),
+        ("key = QUJDREVGR0hJSktM1234==", ["QUJDREVGR0hJSktM1234=="]),
+        ("plain words only", []),
+    ],
+)
+def test_candidates_of_any_length(text, found):
+    """The credentials are made up for the test."""
+    assert [value for _, value in secrets.find_candidates(text)] == found
+    assert all(text[a:].startswith(value) for a, value in secrets.find_candidates(text))
