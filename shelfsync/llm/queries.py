@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsync.llm import bpe, decontamination, html, licences, lines, quality, simhash, token_store
+from shelfsync.llm import bpe, decontamination, html, infilling, jaccard, licences, lines, quality, simhash, token_store, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +49,18 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The documents' fingerprints and groups of near-duplicates."""
     return simhash.near_duplicate_report(_table(spark, root, "documents"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents' shingle counts and groups of similar texts."""
+    return jaccard.jaccard_report(_table(spark, root, "documents"))
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of a fill-in-the-middle example from each document."""
+    return infilling.infilling_report(_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The embeddings' coordinates along their leading components."""
+    return whitening.whitening_report(_table(spark, root, "embeddings"))

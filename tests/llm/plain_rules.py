@@ -90,3 +90,38 @@ def groups(marks: list[int], distance: int = 2) -> dict[int, int]:
             todo += near
         out |= dict.fromkeys(reached, first)
     return out
+
+
+def shingles(text: str | None, size: int = 4) -> frozenset:
+    own = spaced_words((text or "").translate(LOWER))
+    return frozenset(tuple(own[i : i + size]) for i in range(max(1, len(own) - size + 1))) if own else frozenset()
+
+
+def similar_groups(sets: list[frozenset], percent: int = 85) -> list[int]:
+    """For each set the place of the first one that links of similar sets lead to."""
+    found = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            shared = len(sets[a] & sets[b])
+            if shared and 100 * shared >= percent * len(sets[a] | sets[b]) and found[a] != found[b]:
+                old, new = max(found[a], found[b]), min(found[a], found[b])
+                found = [new if x == old else x for x in found]
+    return found
+
+
+UNIT = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
+
+
+def infilling(key, text: str | None) -> tuple:
+    """(n, form, characters of the prefix and the middle, output) of a text cut with the seed 42."""
+    text = text or ""
+    units = UNIT.findall(text)
+    digest = hashlib.sha256(f"42:{'' if key is None else key}".encode()).hexdigest()
+    draws = [int(digest[8 * i : 8 * i + 8], 16) for i in range(4)]
+    if not text or any(mark in text for mark in ("<P>", "<S>", "<M>")) or draws[2] % 100 >= 50:
+        return len(units), "plain", None, None, text
+    a, b = sorted(d % (len(units) + 1) for d in draws[:2])
+    prefix, middle, suffix = "".join(units[:a]), "".join(units[a:b]), "".join(units[b:])
+    if draws[3] % 100 < 80:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
