@@ -133,7 +133,7 @@ def test_lost_tasks_leave_one_reply_per_input(spark, tmp_path, sf001):
     requests = bf.prediction_requests(routed)
     flaky = bf.predict_labels(requests, str(tmp_path / "flaky"), FlakyModel)
     steady = bf.predict_labels(requests, str(tmp_path / "steady"), clients.DryRunModel)
-    from conftest import as_rows
+    from rows import as_rows
 
     assert as_rows(flaky.collect()) == as_rows(steady.collect())
     saved = snapshots.read_store(spark, str(tmp_path / "flaky"), schemas.MODEL_REPLIES)

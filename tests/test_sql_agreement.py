@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import as_rows, duckdb_rows
+from rows import as_rows, duckdb_rows
 from sql_statements import complete
 
 from shelfsync.jobs import analytics, backfill, catalog, gaps, marking, quality

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
-from conftest import as_rows
+from rows import as_rows
 
 from shelfsync.jobs import backfill, catalog, gaps, quality, streams
 
