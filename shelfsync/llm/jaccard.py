@@ -113,8 +113,8 @@ def _grouped(sharing: DataFrame, tokens: DataFrame, percent: int, root: str) ->
     first = ranked.groupBy("mark").agg(F.max(F.struct("popularity", "set")).alias("first"))
     chosen = sharing.join(first, "mark").groupBy("set").agg(F.max("first").alias("first"))
     pairs = materialize(chosen.where("set <> first.set").select(F.col("set").alias("a"), F.col("first.set").alias("b")), f"{root}/chosen")
-    joined = _similar(pairs, tokens, percent).select(F.col("a").alias("set"), F.col("b").alias("group"))
-    return tokens.select("set").join(joined, "set", "left").select("set", F.coalesce("group", "set").alias("group"))
+    groups = linked_components(_similar(pairs, tokens, percent), f"{root}/grouping").select(F.col("node").alias("set"), F.col("component").alias("group"))
+    return tokens.select("set").join(groups, "set", "left").select("set", F.coalesce("group", "set").alias("group"))
 
 
 def _fitting_groups(tokens: DataFrame, groups: DataFrame, percent: int, root: str) -> DataFrame:
@@ -124,15 +124,19 @@ def _fitting_groups(tokens: DataFrame, groups: DataFrame, percent: int, root: st
     # Only tokens of several groups can lead from one to another.
     common = materialize(cells.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1"), f"{root}/common")
     of_sets = tokens.select("set", "n", F.explode("tokens").alias("token")).join(common, "token")
-    per_set = of_sets.groupBy("set", "n").agg(F.array_sort(F.collect_list(F.struct("groups", "token"))).alias("common"))
+    per_set = of_sets.groupBy("set").agg(F.array_sort(F.collect_list(F.struct("groups", "token"))).alias("common"))
     needed = F.ceil(percent * F.col("n") / 100)
+    sized = tokens.select("set", "n").join(groups.withColumnRenamed("group", "own"), "set").join(per_set, "set", "left")
+    sized = materialize(sized.select("set", "own", "n", needed.alias("needed"), F.coalesce("common.token", F.array().cast("array<long>")).alias("common")), f"{root}/queries")
     # A set may lack n - needed tokens of a group; those that no other group holds are lacking already.
-    asked = F.size("common") - needed + 1
-    queries = per_set.where(asked > 0).select("set", F.col("common.token").alias("common"), needed.alias("needed"), asked.cast("int").alias("asked"))
-    queries = materialize(queries.join(groups.withColumnRenamed("group", "own"), "set"), f"{root}/queries")
-    shared = cells.join(common.select("token"), "token", "left_semi")
-    found = queries.select("set", "own", F.explode(F.slice("common", F.lit(1), F.col("asked"))).alias("token")).join(shared, "token")
-    found = materialize(found.where("group < own").select("set", "group").distinct(), f"{root}/found")
+    queries = sized.select("*", (F.size("common") - F.col("needed") + 1).cast("int").alias("asked")).where("asked > 0")
+    # Such tokens of the members count too: they enlarge every union with a set outside. The fewest are taken.
+    beyond = queries.groupBy(F.col("own").alias("group")).agg(F.min(F.col("n") - F.size("common")).alias("beyond"))
+    shared = cells.join(common.select("token"), "token", "left_semi").join(beyond, "group")
+    asking = queries.select("set", "own", "n", F.size("common").alias("most"), F.explode(F.slice("common", F.lit(1), F.col("asked"))).alias("token"))
+    fits = (F.col("group") < F.col("own")) & (100 * F.col("most") >= percent * (F.col("n") + F.col("beyond")))
+    found = asking.join(shared, (asking["token"] == shared["token"]) & fits)
+    found = materialize(found.select("set", "group").distinct(), f"{root}/found")
     held = found.join(queries.select("set", "needed", F.explode("common").alias("token")), "set").join(shared, ["group", "token"])
     return held.groupBy("set", "group", "needed").count().where("count >= needed").select("set", "group")
 
