@@ -137,8 +137,12 @@ def _fitting_groups(tokens: DataFrame, groups: DataFrame, percent: int, root: st
     fits = (F.col("group") < F.col("own")) & (100 * F.col("most") >= percent * (F.col("n") + F.col("beyond")))
     found = asking.join(shared, (asking["token"] == shared["token"]) & fits)
     found = materialize(found.select("set", "group").distinct(), f"{root}/found")
+    # A group of one set is its own union, so comparing the two sets is the count.
+    several = groups.groupBy("group").agg((F.count("*") > 1).alias("several"))
+    found = found.join(several, "group")
+    alone, found = found.where("not several").select("set", "group"), found.where("several").select("set", "group")
     held = found.join(queries.select("set", "needed", F.explode("common").alias("token")), "set").join(shared, ["group", "token"])
-    return held.groupBy("set", "group", "needed").count().where("count >= needed").select("set", "group")
+    return alone.unionByName(held.groupBy("set", "group", "needed").count().where("count >= needed").select("set", "group"))
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, text: str, shingle: int, percent: int, root: str) -> DataFrame:
