@@ -10,13 +10,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsync import clients, schemas, session
+from shelfsync.jobs import tables
 from shelfsync.operators import remote
 from shelfsync.plans import backfill as bf
 from shelfsync.sources import questions, snapshots
+from shelfsync.sources.buckets import BucketedTable
 from shelfsync.sources.tables import Lake
 
 DECISIONS = schemas.struct_of(
@@ -29,25 +31,26 @@ DECISIONS = schemas.struct_of(
 
 @dataclass
 class BackfillRun:
-    """One backfill run: where its replies and outputs live and which client answers."""
+    """One backfill run: where its replies and outputs live, which client answers and how fast."""
 
-    store: str
-    snapshot_root: str
-    decisions_root: str
-    inputs_root: str
+    root: str
     client_factory: Callable[[], remote.BatchClient] = clients.DryRunModel
     model_url: str = bf.DEFAULT_MODEL_URL
     partitions: int | None = None
     waves: int = 1
+    pace: remote.Pace = remote.Pace()
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "backfill", **kwargs) -> "BackfillRun":
-        base = session.work_path(spark, name, session.new_run_id())
-        return cls(f"{base}/model_replies", f"{base}/questions", f"{base}/decisions", f"{base}/input_documents", **kwargs)
+        return cls(session.work_path(spark, name, session.new_run_id()), **kwargs)
+
+    @property
+    def store(self) -> str:
+        return f"{self.root}/model_replies"
 
 
 class BackfillResult(NamedTuple):
-    """The decisions and the snapshot as written, and how many documents were processed and updated."""
+    """The decisions and the documents as written, and how many documents were processed and updated."""
 
     decisions: DataFrame
     snapshot: DataFrame
@@ -65,27 +68,29 @@ def decide(
     """Route and label the selected documents; model replies are saved in ``run.store`` first."""
     routed = bf.route_questions(bf.select_unlabelled(docs, ders_id, kitap_id), bf.first_history_label(history))
     # Written once: the calls, the saved pairs and the decisions all start from it.
-    routed = snapshots.materialize(routed, f"{run.inputs_root}_routed")
+    routed = snapshots.materialize(routed, f"{run.root}/routed")
     requests = bf.prediction_requests(routed, run.model_url)
-    predictions = bf.predict_labels(requests, run.store, run.client_factory, run.partitions, run.waves)
+    predictions = bf.predict_labels(requests, run.store, run.client_factory, run.partitions, run.waves, run.pace)
     return bf.backfill_labels(routed, predictions)
 
 
-def backfill_and_publish(
-    spark: SparkSession,
-    docs: DataFrame,
+def backfill_table(
+    table: BucketedTable,
     history: DataFrame,
     run: BackfillRun,
     ders_id: int | None = None,
     kitap_id: int | None = None,
 ) -> BackfillResult:
-    """Decide labels, save the decisions and publish the updated snapshot."""
-    decisions_path = snapshots.publish(decide(docs, history, run, ders_id, kitap_id), run.decisions_root)
-    decisions = spark.read.schema(DECISIONS).parquet(decisions_path)
-    snapshot_path = snapshots.publish(bf.apply_label_updates(docs, decisions), run.snapshot_root)
-    counts = bf.backfill_summary(decisions).first()
-    snapshot = spark.read.schema(schemas.DOCUMENTS).parquet(snapshot_path)
-    return BackfillResult(decisions, snapshot, counts["processed_count"], counts["updated_count"])
+    """Decide labels, save the decisions and write the labels into the table of documents.
+
+    The documents are counted while the decisions are written.
+    """
+    counts = Observation()
+    observed = decide(table.read(), history, run, ders_id, kitap_id).observe(
+        counts, F.count(F.lit(1)).alias("processed"), F.count_if("updated").alias("updated")
+    )
+    decisions = snapshots.materialize(observed, f"{run.root}/decisions")
+    return BackfillResult(decisions, tables.update_labels(table, decisions), counts.get["processed"], counts.get["updated"])
 
 
 def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -99,10 +104,12 @@ def _unlabelled_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     return questions.documents(lake.questions, bf.unlabelled()), lake.outcome_history
 
 
-def _saved_inputs(spark: SparkSession, root: str, run: BackfillRun) -> tuple[DataFrame, DataFrame]:
-    """The typed documents written once for a run that reads them in several actions."""
+def saved_inputs(spark: SparkSession, root: str, run: BackfillRun) -> tuple[BucketedTable, DataFrame]:
+    """The typed documents as a table of the run's own, and the label history."""
     docs, history = _inputs(spark, root)
-    return snapshots.materialize(docs, run.inputs_root), history
+    table = tables.question_table(spark, f"{run.root}/documents")
+    table.replace(docs)
+    return table, history
 
 
 def select_unlabelled_questions(spark: SparkSession, root: str, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:
@@ -139,50 +146,49 @@ def build_prediction_requests(spark: SparkSession, root: str) -> DataFrame:
 def predict_labels(spark: SparkSession, root: str) -> DataFrame:
     """Model labels per (course, text) pair from replies saved once per run."""
     run = BackfillRun.fresh(spark)
-    docs, history = _saved_inputs(spark, root, run)
-    routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history))
+    docs, history = _unlabelled_inputs(spark, root)
+    routed = snapshots.materialize(bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(history)), f"{run.root}/routed")
     return bf.predict_labels(bf.prediction_requests(routed), run.store, run.client_factory)
 
 
 def backfill_labels(spark: SparkSession, root: str) -> DataFrame:
     """The label each selected document gets and whether it counts as updated; publishes the new snapshot."""
     run = BackfillRun.fresh(spark)
-    docs, history = _saved_inputs(spark, root, run)
-    return backfill_and_publish(spark, docs, history, run).decisions
+    table, history = saved_inputs(spark, root, run)
+    return backfill_table(table, history, run).decisions
 
 
 def apply_label_updates(spark: SparkSession, root: str) -> DataFrame:
     """The new question snapshot with backfilled labels; every other field unchanged."""
     run = BackfillRun.fresh(spark)
-    docs, history = _saved_inputs(spark, root, run)
-    return backfill_and_publish(spark, docs, history, run).snapshot
+    table, history = saved_inputs(spark, root, run)
+    return backfill_table(table, history, run).snapshot
 
 
 def backfill_summary(spark: SparkSession, root: str, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:
     """Processed and updated counts of a backfill run for the given course and book scope."""
     run = BackfillRun.fresh(spark)
-    docs, history = _saved_inputs(spark, root, run)
-    result = backfill_and_publish(spark, docs, history, run, ders_id, kitap_id)
+    table, history = saved_inputs(spark, root, run)
+    result = backfill_table(table, history, run, ders_id, kitap_id)
     return bf.backfill_summary(result.decisions, ders_id, kitap_id)
 
 
 def backfill_until_stable(spark: SparkSession, root: str, max_rounds: int = 10) -> DataFrame:
-    """Rerun the backfill on its own snapshot until a round changes no label.
+    """Rerun the backfill on its own result until a round changes no label.
 
-    Each round reads the previous round's published snapshot, so lineage never grows; the model
+    Each round reads the version that the round before has written, so lineage never grows; the model
     is asked once per pair over all rounds because the rounds share one reply store.
     """
     run = BackfillRun.fresh(spark)
-    docs, history = _saved_inputs(spark, root, run)
+    table, history = saved_inputs(spark, root, run)
     rows = []
-    current = docs
     for round_no in range(1, max_rounds + 1):
-        result = backfill_and_publish(spark, current, history, run)
-        before = current.select("doc_id", F.col("outcome_id").alias("_before"))
+        before = table.read()
+        result = backfill_table(table, history, run)
+        before = before.select("doc_id", F.col("outcome_id").alias("_before"))
         changed = result.snapshot.join(before, "doc_id").where(~F.col("outcome_id").eqNullSafe(F.col("_before")))
         n_changed = changed.count()
         rows.append((round_no, result.processed, result.updated, n_changed))
-        current = result.snapshot
         if n_changed == 0:
             break
     return spark.createDataFrame(rows, "round bigint, processed bigint, updated bigint, changed bigint")
@@ -213,5 +219,5 @@ def label_sources_by_publisher(spark: SparkSession, root: str) -> DataFrame:
 def backfill_summary_by_scope(spark: SparkSession, root: str) -> DataFrame:
     """Backfill counts per (course, book) scope from one unscoped run."""
     run = BackfillRun.fresh(spark)
-    docs, history = _saved_inputs(spark, root, run)
-    return bf.backfill_summary_by_scope(backfill_and_publish(spark, docs, history, run).decisions, docs)
+    table, history = saved_inputs(spark, root, run)
+    return bf.backfill_summary_by_scope(backfill_table(table, history, run).decisions, table.read())

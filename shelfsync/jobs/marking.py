@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfsync import clients, schemas, session
 from shelfsync.operators import remote
 from shelfsync.plans import marking as mk
-from shelfsync.sources import sinks, snapshots
+from shelfsync.sources import sinks
 from shelfsync.sources.tables import Lake
 
 
@@ -27,6 +27,7 @@ class MarkingRun:
     folder: str = mk.DEFAULT_FOLDER
     partitions: int | None = None
     waves: int = 1
+    pace: remote.Pace = remote.Pace()
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "marking", failures_root: str | None = None, **kwargs) -> "MarkingRun":
@@ -40,7 +41,7 @@ def dispatch_requests(api_requests: DataFrame, run: MarkingRun) -> tuple[DataFra
     """(parsed requests, dispatched attempts) with every attempt sent at most once per store."""
     parsed = mk.parse_mark_requests(api_requests)
     payloads = mk.build_marking_payloads(mk.expand_confidence_grid(parsed, run.confidences), run.base_url, run.folder)
-    return parsed, mk.dispatch(payloads, run.store, run.client_factory, run.partitions, run.waves)
+    return parsed, mk.dispatch(payloads, run.store, run.client_factory, run.partitions, run.waves, run.pace)
 
 
 def mark_and_record(spark: SparkSession, api_requests: DataFrame, run: MarkingRun) -> tuple[DataFrame, str]:
@@ -112,21 +113,17 @@ def retry_failed_marking(
     payloads = mk.build_marking_payloads(attempts)
     base = session.work_path(spark, "marking_retry", session.new_run_id())
     pending = payloads
-    stores = []
+    sends = None
     for round_no in range(1, max_rounds + 1):
-        store = f"{base}/round={round_no}"
-        stores.append(store)
         inputs = pending.withColumn("round_no", F.lit(round_no).cast("bigint")).withColumn(
             "idempotency_key", mk.idempotency_key(F.col("request_id"), F.col("attempt_no"), F.lit(round_no))
         )
-        replies = remote.call_and_save(inputs, mk.ATTEMPT_KEY, store, schemas.MARKING_ROUND_REPLIES, client_factory)
+        replies = remote.call_and_save(inputs, mk.ATTEMPT_KEY, f"{base}/round={round_no}", schemas.MARKING_ROUND_REPLIES, client_factory)
+        sends = replies if sends is None else sends.unionByName(replies)
         failed = replies.where(F.coalesce(F.col("status_code") != 200, F.lit(True))).select(*mk.ATTEMPT_KEY)
         pending = payloads.join(failed, mk.ATTEMPT_KEY, "left_semi")
         if pending.isEmpty():
             break
-    sends = snapshots.read_store(spark, stores[0], schemas.MARKING_ROUND_REPLIES)
-    for store in stores[1:]:
-        sends = sends.unionByName(snapshots.read_store(spark, store, schemas.MARKING_ROUND_REPLIES))
     last = F.max_by(F.struct("status_code", "call_failed"), "round_no")
     per_attempt = sends.groupBy(*mk.ATTEMPT_KEY).agg(F.count(F.lit(1)).alias("rounds"), last.alias("_last"))
     status = F.when(~F.coalesce(F.col("_last.call_failed"), F.lit(False)), F.col("_last.status_code"))

@@ -1,31 +1,41 @@
-"""Maintained tables: typed question documents merged batch by batch into a versioned table."""
+"""Maintained tables: the typed question documents in buckets by document id.
+
+Merging an export batch and writing labels rewrite only the buckets that hold one of the documents
+concerned. Each change is a new version, and readers see the last complete one.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfsync import schemas
 from shelfsync.operators.lookup import one_row_per_key
+from shelfsync.plans import backfill as bf
 from shelfsync.sources import questions, snapshots
+from shelfsync.sources.buckets import BucketedTable
+
 
+def question_table(spark: SparkSession, root: str, **sizes: int) -> BucketedTable:
+    """The table of typed documents below ``root``. ``sizes`` may give its first ``buckets`` and ``bucket_bytes``."""
+    return BucketedTable(spark, root, schemas.DOCUMENTS, ["doc_id"], **sizes)
 
-def merge_question_batch(spark: SparkSession, table_root: str, quarantine_root: str, batch_lines: DataFrame) -> DataFrame:
-    """Merge export lines into the table at ``table_root`` and publish the result as a new version.
 
-    Lines that are not JSON objects are appended to the quarantine store. The previous version
-    stays readable until the new one is complete. Returns the new version as written.
+def merge_question_batch(table: BucketedTable, quarantine_root: str, batch_lines: DataFrame) -> DataFrame:
+    """Merge export lines into the table and return its new content.
+
+    Lines that are not JSON objects are appended to the quarantine store.
     """
-    current = snapshots.read_current(spark, table_root, schemas.DOCUMENTS)
     snapshots.append_store(questions.quarantine(batch_lines), quarantine_root)
-    path = snapshots.publish(questions.merge_documents(current, batch_lines), table_root)
-    return spark.read.schema(schemas.DOCUMENTS).parquet(path)
+    incoming = snapshots.materialize(questions.documents(batch_lines), f"{table.root}/incoming")
+    return table.read(table.update(incoming, questions.merge_documents))
+
+
+def update_labels(table: BucketedTable, decisions: DataFrame) -> DataFrame:
+    """Set the labels that ``decisions``, a written table, gives to documents; returns the new content."""
+    return table.read(table.update(decisions.where(F.col("updated")), bf.apply_label_updates))
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
     """Quarantined lines over all merges, once per document id."""
     return one_row_per_key(snapshots.read_store(spark, quarantine_root, schemas.QUARANTINE), ["doc_id"])
-
-
-def start_table(spark: SparkSession, table_root: str, docs: DataFrame) -> str:
-    """Publish the first version of a document table."""
-    return snapshots.publish(docs.select(*questions.DOCUMENT_COLUMNS), table_root)

@@ -11,38 +11,101 @@ Every later output reads the saved replies, never the calls. A stopped run keeps
 were committed; restarting it sends only the inputs without a reply. ``waves`` splits the work
 into several committed parts so a stop loses at most one wave. Delivery is at least once: a task
 that fails after sending may be retried, so clients receive an idempotency key.
+
+The store is in buckets by a digest of the inputs' keys (see ``sources.buckets``), so a small batch
+opens a few buckets however many replies have been saved, and long keys such as texts are never
+shuffled to find them.
 """
 
 from __future__ import annotations
 
+import threading
+import time
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import Protocol
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfsync.operators.lookup import one_row_per_key
-from shelfsync.sources import snapshots
+from shelfsync.sources.buckets import BucketedTable
+from shelfsync.sources.snapshots import materialize
+
+REPLY_KEY = "reply_key"
 
 
 class BatchClient(Protocol):
-    """A client that answers a pandas batch of inputs with one reply row per input row."""
+    """A client that answers a pandas batch of inputs with one reply row per input row, in their order."""
 
     def call(self, batch: pd.DataFrame) -> pd.DataFrame: ...
 
 
-def _caller(client_factory: Callable[[], BatchClient]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+@dataclass(frozen=True)
+class Pace:
+    """How fast a service may be called.
+
+    ``in_flight`` calls run at once in each task, which pays off for clients that wait for replies.
+    ``per_second`` bounds the calls that start in a second over all tasks; it needs a fixed number of
+    ``partitions``, which share it.
+    """
+
+    in_flight: int = 1
+    per_second: float | None = None
+    partitions: int | None = None
+
+    def __post_init__(self):
+        if self.per_second and not self.partitions:
+            raise ValueError("a limit per second needs a number of partitions")
+
+
+class _Turns:
+    """Lets callers start one after another, ``gap`` seconds apart."""
+
+    def __init__(self, gap: float):
+        self._gap, self._next, self._lock = gap, 0.0, threading.Lock()
+
+    def wait(self) -> None:
+        with self._lock:
+            start = max(self._next, time.monotonic())
+            self._next = start + self._gap
+        time.sleep(max(0.0, start - time.monotonic()))
+
+
+def reply_key(keys: Sequence[str]) -> Column:
+    """A digest that stands for the key columns of an input."""
+    return F.md5(F.to_json(F.struct(*keys)))
+
+
+def _caller(client_factory: Callable[[], BatchClient], pace: Pace) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    one_by_one = pace.in_flight > 1 or pace.per_second
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        for batch in batches:
-            if len(batch):
-                yield client.call(batch)
+        turns = _Turns(pace.partitions / pace.per_second if pace.per_second else 0.0)
+
+        def call_one(row: pd.DataFrame) -> pd.DataFrame:
+            turns.wait()
+            return client.call(row)
+
+        with ThreadPoolExecutor(pace.in_flight) as pool:
+            for batch in batches:
+                if len(batch):
+                    single = pool.map(call_one, [batch.iloc[i : i + 1] for i in range(len(batch))]) if one_by_one else [client.call(batch)]
+                    replies = pd.concat(single, ignore_index=True)
+                    yield replies.assign(**{REPLY_KEY: batch[REPLY_KEY].to_numpy()})
 
     return run
 
 
+def reply_store(spark: SparkSession, store: str, reply_schema: StructType) -> BucketedTable:
+    """The saved replies below ``store``, each with the digest of its input's key."""
+    return BucketedTable(spark, f"{store}/replies", StructType([StructField(REPLY_KEY, StringType()), *reply_schema.fields]), [REPLY_KEY])
+
+
 def call_and_save(
     inputs: DataFrame,
     keys: Sequence[str],
@@ -51,22 +114,23 @@ def call_and_save(
     client_factory: Callable[[], BatchClient],
     partitions: int | None = None,
     waves: int = 1,
+    pace: Pace = Pace(),
 ) -> DataFrame:
-    """Call the client for every distinct input without a saved reply; return all saved replies.
+    """Call the client for every distinct input without a saved reply; return the replies to ``inputs``.
 
     ``inputs`` holds the key columns plus whatever the client needs. ``reply_schema`` must
     contain the key columns. ``partitions`` caps the number of concurrent callers.
     """
-    spark = inputs.sparkSession
-    saved = snapshots.read_store(spark, store, reply_schema)
-    todo = one_row_per_key(inputs, keys, copies=False).join(saved.select(*keys), list(keys), "left_anti")
-    if partitions:
-        todo = todo.repartition(partitions, *keys)
-    caller = _caller(client_factory)
-    if waves <= 1:
-        snapshots.append_store(todo.mapInPandas(caller, reply_schema), store)
-    else:
-        wave = F.pmod(F.xxhash64(*keys), F.lit(waves))
-        for w in range(waves):
-            snapshots.append_store(todo.where(wave == w).mapInPandas(caller, reply_schema), store)
-    return one_row_per_key(snapshots.read_store(spark, store, reply_schema), keys, copies=False)
+    keyed = one_row_per_key(inputs.withColumn(REPLY_KEY, reply_key(keys)), [REPLY_KEY], copies=False)
+    # Written once, as it is compared with the store before the calls and after them.
+    asked = materialize(keyed, f"{store}/asked")
+    saved = reply_store(inputs.sparkSession, store, reply_schema)
+    todo = asked.join(saved.read_for(asked).select(REPLY_KEY), REPLY_KEY, "left_anti")
+    if partitions := partitions or pace.partitions:
+        todo = todo.repartition(partitions, REPLY_KEY)
+    caller = _caller(client_factory, pace)
+    for wave in range(waves):
+        part = todo.where(F.pmod(F.xxhash64(REPLY_KEY, F.lit("wave")), F.lit(waves)) == wave) if waves > 1 else todo
+        saved.append(materialize(part.mapInPandas(caller, saved.schema), f"{store}/received"))
+    replies = saved.read_for(asked).join(asked.select(REPLY_KEY), REPLY_KEY, "left_semi")
+    return one_row_per_key(replies, [REPLY_KEY], copies=False).select(*reply_schema.names)

@@ -94,8 +94,10 @@ def route_questions(selected: DataFrame, history_labels: DataFrame) -> DataFrame
 
 
 def prediction_requests(routed: DataFrame, model_url: str = DEFAULT_MODEL_URL) -> DataFrame:
-    """One model request per distinct (course, text) pair on the model route."""
-    pairs = routed.where(F.col("route") == "model").groupBy(*PAIR).agg(F.count(F.lit(1)).alias("documents"))
+    """One model request per distinct (course, text) pair on the model route. A digest stands for the
+    pair while it is grouped."""
+    keyed = routed.where(F.col("route") == "model").select(*PAIR, remote.reply_key(PAIR).alias("_key"))
+    pairs = keyed.groupBy("_key").agg(F.any_value(F.struct(*PAIR)).alias("_pair"), F.count(F.lit(1)).alias("documents")).select("_pair.*", "documents")
     return pairs.select(
         *PAIR,
         prediction_request_url(model_url, F.col("course_id"), F.col("question_text")).alias("request_url"),
@@ -109,23 +111,22 @@ def predict_labels(
     client_factory: Callable[[], remote.BatchClient],
     partitions: int | None = None,
     waves: int = 1,
+    pace: remote.Pace = remote.Pace(),
 ) -> DataFrame:
     """Model labels per pair, from replies saved in ``store`` (pairs without a reply are sent once)."""
     replies = remote.call_and_save(
-        requests.select(*PAIR, "request_url"), PAIR, store, schemas.MODEL_REPLIES, client_factory, partitions, waves
-    )
-    # Only pairs asked for now are returned; other saved pairs stay in the store for later runs.
-    asked = requests.select(*PAIR)
-    return replies.join(asked, [replies[c].eqNullSafe(asked[c]) for c in PAIR], "left_semi").select(
-        *PAIR, "status", parse_prediction(F.col("status"), F.col("body")).alias("label")
+        requests.select(*PAIR, "request_url"), PAIR, store, schemas.MODEL_REPLIES, client_factory, partitions, waves, pace
     )
+    return replies.select(*PAIR, "status", parse_prediction(F.col("status"), F.col("body")).alias("label"))
 
 
 def backfill_labels(routed: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per selected document: route, the label it gets and whether it counts as updated."""
-    labels = predictions.select(*PAIR, F.col("label").alias("_predicted"))
-    # Pairs are distinct in ``predictions``, so the join never multiplies documents.
-    joined = routed.join(labels, PAIR, "left")
+    labels = predictions.select(remote.reply_key(PAIR).alias("_key"), F.col("label").alias("_predicted"))
+    # Pairs are distinct in ``predictions``, so the join never multiplies documents. Their digest is the
+    # key, and the texts stay behind.
+    keyed = routed.select("doc_id", "route", "history_label", F.when(F.col("route") == "model", remote.reply_key(PAIR)).alias("_key"))
+    joined = keyed.join(labels, "_key", "left")
     route = F.col("route")
     new_label = (
         F.when(route == "history", F.col("history_label"))

@@ -65,10 +65,11 @@ def dispatch(
     client_factory: Callable[[], remote.BatchClient],
     partitions: int | None = None,
     waves: int = 1,
+    pace: remote.Pace = remote.Pace(),
 ) -> DataFrame:
     """Send every attempt without a saved reply; return every attempt with its outcome."""
     inputs = payloads.withColumn("idempotency_key", idempotency_key(F.col("request_id"), F.col("attempt_no")))
-    replies = remote.call_and_save(inputs, ATTEMPT_KEY, store, schemas.MARKING_REPLIES, client_factory, partitions, waves)
+    replies = remote.call_and_save(inputs, ATTEMPT_KEY, store, schemas.MARKING_REPLIES, client_factory, partitions, waves, pace)
     return outcomes(payloads, replies)
 
 

@@ -80,14 +80,13 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return one_row_per_key(bad.where("_bad").drop("_bad"), ["doc_id"])
 
 
-def merge_documents(current: DataFrame, batch_lines: DataFrame) -> DataFrame:
-    """Merge a later export batch into typed documents by document id.
+def merge_documents(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge the typed documents of a later export batch into those at hand by document id.
 
     New ids are inserted; for an id in both, the row with the later ``indexed_at`` wins and the
     batch row wins a tie, so merging the same batch twice changes nothing. The choice is one
     partial aggregate per id (``max_by``), so overlapping batches never duplicate a document.
     """
-    incoming = documents(batch_lines)
     tagged = current.select(*DOCUMENT_COLUMNS, F.lit(0).alias("_from_batch")).unionByName(
         incoming.select(*DOCUMENT_COLUMNS, F.lit(1).alias("_from_batch"))
     )

@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 VERSION_PREFIX = "version="
 
 
-def _hadoop(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of ``path``, and the path as Hadoop's own object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -30,7 +31,7 @@ def new_version() -> str:
 
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """Paths of the complete versions below ``root``, oldest first."""
-    fs, pattern = _hadoop(spark, f"{root.rstrip('/')}/{VERSION_PREFIX}*/_SUCCESS")
+    fs, pattern = hadoop_path(spark, f"{root.rstrip('/')}/{VERSION_PREFIX}*/_SUCCESS")
     statuses = fs.globStatus(pattern) or []
     return sorted(str(status.getPath().getParent().toString()) for status in statuses)
 
@@ -42,12 +43,12 @@ def current_version(spark: SparkSession, root: str) -> str | None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
@@ -83,7 +84,7 @@ def new_part_path(root: str, name: str = "part") -> str:
 
 def read_store(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """Every complete part of an append-only parquet store, or an empty frame."""
-    fs, pattern = _hadoop(spark, f"{root.rstrip('/')}/*/_SUCCESS")
+    fs, pattern = hadoop_path(spark, f"{root.rstrip('/')}/*/_SUCCESS")
     statuses = fs.globStatus(pattern) or []
     paths = sorted(str(status.getPath().getParent().toString()) for status in statuses)
     if not paths:

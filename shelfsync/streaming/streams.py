@@ -104,12 +104,13 @@ def read_ingested(spark: SparkSession, paths: StreamPaths, name: str = "document
     return wanted.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def _batch_part(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows once: a replayed batch whose part is complete writes nothing."""
+def _batch_part(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write one micro-batch's rows once and return them: a replayed batch whose part is complete writes nothing."""
     batch_root = f"{root}/batch={batch_id}"
-    if snapshots.current_version(df.sparkSession, batch_root) is not None:
-        return
-    snapshots.publish(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_root)
+    path = snapshots.current_version(df.sparkSession, batch_root)
+    if path is None:
+        path = snapshots.publish(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_root)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _complete_parts(spark: SparkSession, root: str) -> DataFrame | None:
@@ -288,21 +289,23 @@ def read_indexed_per_hour(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def start_gap_watch(lines: DataFrame, lake: Lake, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
     """Republish the gap report after every micro-batch of index lines.
 
-    The eligible rows are computed once per start and saved; each batch adds its books to the
-    set of indexed books, and the report is the saved eligible rows minus every indexed book.
+    The report starts as the eligible rows without the books of earlier runs. Each batch then takes its own
+    books out of the last report, so late batches cost what early ones do, and a repeated one changes nothing.
     """
     spark = lines.sparkSession
-    eligible_path = snapshots.publish(gaps.eligible_catalog_rows(lake), paths.out("eligible"))
-    eligible = spark.read.schema(schemas.GAP_REPORT).parquet(eligible_path)
     seen_root = paths.out("indexed_books")
     report_root = paths.out("report")
+    eligible = gaps.eligible_catalog_rows(lake)
+    seen = _complete_parts(spark, seen_root)
+    if seen is not None:
+        eligible = eligible.join(seen.select("book_id").distinct(), "book_id", "left_anti")
+    snapshots.publish(eligible.select(*gaps.GAP_COLUMNS), report_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         books = questions.parse_lines(batch).where("is_document").where(F.col("book_id").isNotNull()).select("book_id").distinct()
-        _batch_part(books, seen_root, batch_id)
-        seen = _complete_parts(spark, seen_root).select("book_id")
-        report = eligible.join(seen, "book_id", "left_anti").select(*gaps.GAP_COLUMNS)
-        snapshots.publish(report, report_root)
+        books = _batch_part(books, seen_root, batch_id)
+        report = snapshots.read_current(spark, report_root, schemas.GAP_REPORT)
+        snapshots.publish(report.join(books, "book_id", "left_anti").select(*gaps.GAP_COLUMNS), report_root)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint("gaps"))
     return _trigger(writer, available_now).start()

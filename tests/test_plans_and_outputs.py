@@ -136,7 +136,7 @@ def test_lost_tasks_leave_one_reply_per_input(spark, tmp_path, sf001):
     from rows import as_rows
 
     assert as_rows(flaky.collect()) == as_rows(steady.collect())
-    saved = snapshots.read_store(spark, str(tmp_path / "flaky"), schemas.MODEL_REPLIES)
+    saved = remote.reply_store(spark, str(tmp_path / "flaky"), schemas.MODEL_REPLIES).read()
     assert saved.count() == requests.count()
 
 

@@ -8,6 +8,8 @@ import pytest
 from rows import as_rows
 from pyspark.sql import functions as F
 
+from shelfsync import schemas
+from shelfsync.operators import remote
 from shelfsync.plans import backfill as bf
 from shelfsync.plans import catalog, gaps
 from shelfsync.sources import questions
@@ -80,7 +82,7 @@ def test_stream_backfill_equals_batch(spark, tmp_path, odd):
     routed = bf.route_questions(bf.select_unlabelled(docs), bf.first_history_label(lake.outcome_history))
     expected = bf.backfill_labels(routed, bf.predict_labels(bf.prediction_requests(routed), str(tmp_path / "batch_replies"), __import__("shelfsync.clients", fromlist=["DryRunModel"]).DryRunModel))
     assert as_rows(got.collect()) == as_rows(expected.collect())
-    replies = spark.read.parquet(paths.out("model_replies") + "/*")
+    replies = remote.reply_store(spark, paths.out("model_replies"), schemas.MODEL_REPLIES).read()
     assert replies.count() == replies.select("course_id", "question_text").distinct().count()
 
 
