@@ -58,7 +58,10 @@ class HttpModelClient:
 class DryRunModel:
     """A stand-in model. With n the text length in code points: n mod 7 = 0 answers 500;
     1 answers 200 with ``{}``; 2 answers 200 with a null label; otherwise 200 with the label
-    ``course_id * 1000 + n``."""
+    ``course_id * 1000 + n``, or with ``by_course`` the label ``200001 + 100 * course_id``."""
+
+    def __init__(self, by_course: bool = False):
+        self.by_course = by_course
 
     def call(self, batch: pd.DataFrame) -> pd.DataFrame:
         statuses, bodies = [], []
@@ -75,7 +78,8 @@ class DryRunModel:
                 bodies.append('{"result":{"kazanim_id":null}}')
             else:
                 statuses.append(200)
-                bodies.append(json.dumps({"result": {"kazanim_id": int(course_id) * 1000 + n}}))
+                label = 200001 + 100 * int(course_id) if self.by_course else int(course_id) * 1000 + n
+                bodies.append(json.dumps({"result": {"kazanim_id": label}}))
         return pd.DataFrame(
             {"course_id": batch["course_id"], "question_text": batch["question_text"], "status": statuses, "body": bodies}
         )

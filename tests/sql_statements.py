@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from shelfsync.plans import analytics, backfill, catalog, gaps, marking, quality
+from shelfsync.plans import analytics, backfill, catalog, gaps, marking, quality, reviews, upkeep
 from shelfsync.sources.questions import DOCUMENTS_CTE
 from shelfsync.sources.requests import ID_REQUESTS_CTE, single_id_sql
 
@@ -17,4 +17,4 @@ def complete(sql: str) -> str:
     )
 
 
-MODULES = {"gaps": gaps, "catalog": catalog, "backfill": backfill, "marking": marking, "quality": quality, "analytics": analytics}
+MODULES = {"gaps": gaps, "catalog": catalog, "backfill": backfill, "marking": marking, "quality": quality, "analytics": analytics, "reviews": reviews, "upkeep": upkeep}

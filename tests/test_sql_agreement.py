@@ -6,13 +6,15 @@ import pytest
 from rows import as_rows, duckdb_rows
 from sql_statements import complete
 
-from shelfsync.jobs import analytics, backfill, catalog, gaps, marking, quality
+from shelfsync.jobs import analytics, backfill, catalog, gaps, marking, quality, reviews, upkeep
 from shelfsync.plans import analytics as analytics_plan
 from shelfsync.plans import backfill as backfill_plan
 from shelfsync.plans import catalog as catalog_plan
 from shelfsync.plans import gaps as gaps_plan
 from shelfsync.plans import marking as marking_plan
 from shelfsync.plans import quality as quality_plan
+from shelfsync.plans import reviews as reviews_plan
+from shelfsync.plans import upkeep as upkeep_plan
 from shelfsync.sources.questions import INGEST_QUESTIONS_SQL
 from shelfsync.sources.requests import PARSE_ID_REQUESTS_SQL
 
@@ -40,6 +42,11 @@ CASES = [
         "unlabelled_share_by_book", "questions_per_publisher", "question_text_stats", "course_outcome_counts",
         "label_backlog_by_day", "top_books_by_questions", "top_invalid_ids", "catalog_summary_by_publisher",
         "index_coverage_by_course", "requests_per_day", "book_request_counts")],
+    *[(getattr(upkeep, n), getattr(upkeep_plan, n.upper() + "_SQL")) for n in (
+        "fill_missing_courses", "remove_retired_books", "save_labels_to_history", "refresh_index")],
+    *[(getattr(reviews, n), getattr(reviews_plan, n.upper() + "_SQL")) for n in (
+        "locate_missing_books", "book_status_report", "index_catalog_mismatches", "outcome_coverage_by_book",
+        "evaluate_label_model", "mark_books_left_unlabelled")],
 ]
 
 
