@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfsync import schemas, session
 from shelfsync.plans import catalog
 from shelfsync.sources import requests as req
-from shelfsync.sources import sinks, snapshots
+from shelfsync.sources import report_files, sinks, snapshots
 from shelfsync.sources.tables import Lake
 
 
@@ -54,18 +54,18 @@ def export_books(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(answers.schema).json(path)
 
 
+def _write_reports(rows: DataFrame, root: str) -> None:
+    """One file per request, under the name of its report. Requests may share a name, so each has a folder."""
+    file = F.concat_ws("/", F.concat(F.lit("request_id="), F.col("request_id").cast("string")), "report_name")
+    report_files.write_files(rows, root, catalog.REPORT_COLUMNS, file, sinks.BOOK_REPORT_HEADERS)
+
+
 def book_report(spark: SparkSession, root: str) -> DataFrame:
-    """Info answers; each ok answer is also written as its own report file with a header row."""
+    """Info answers; each ok answer is also written as its own report file, in a folder of its request."""
     answers = catalog.book_report(Lake(spark, root))
     saved = snapshots.publish(answers, session.work_path(spark, "book_reports", "answers"))
     answers = spark.read.schema(answers.schema).parquet(saved)
-    sinks.write_report(
-        answers.where(F.col("status") == "ok"),
-        session.work_path(spark, "book_reports", "files"),
-        catalog.REPORT_COLUMNS,
-        sinks.BOOK_REPORT_HEADERS,
-        partition_by=["request_id", "report_name"],
-    )
+    _write_reports(answers.where(F.col("status") == "ok"), session.work_path(spark, "book_reports", "files"))
     return answers
 
 
@@ -95,16 +95,10 @@ def snapshot_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_report_files(spark: SparkSession, root: str) -> DataFrame:
-    """One CSV report per answered export request, named by the report-name rule, with the
+    """One report file per answered export request, named by the report-name rule, with the
     nine report columns under their display headers; returns one row per written report."""
     rows = snapshots.materialize(catalog.export_report_rows(Lake(spark, root)), session.work_path(spark, "export_reports", "rows"))
-    sinks.write_report(
-        rows,
-        session.work_path(spark, "export_reports", "files"),
-        catalog.REPORT_COLUMNS,
-        sinks.BOOK_REPORT_HEADERS,
-        partition_by=["request_id", "report_name"],
-    )
+    _write_reports(rows, session.work_path(spark, "export_reports", "files"))
     return rows.groupBy("request_id", "report_name").agg(
         F.count(F.lit(1)).alias("books"), F.min("book_id").alias("first_book_id"), F.max("book_id").alias("last_book_id")
     )

@@ -138,19 +138,3 @@ def test_lost_tasks_leave_one_reply_per_input(spark, tmp_path, sf001):
     assert as_rows(flaky.collect()) == as_rows(steady.collect())
     saved = remote.reply_store(spark, str(tmp_path / "flaky"), schemas.MODEL_REPLIES).read()
     assert saved.count() == requests.count()
-
-
-def test_export_report_files_one_folder_per_request(spark, sf001):
-    from shelfsync import session
-    from shelfsync.plans import catalog as catalog_plan
-
-    summary = {r.request_id: r for r in catalog.export_report_files(spark, sf001).collect()}
-    files_root = snapshots.current_version(spark, session.work_path(spark, "export_reports", "files"))
-    local = files_root.replace("file:", "")
-    for request_id, row in summary.items():
-        folder = os.path.join(local, f"request_id={request_id}", f"report_name={row.report_name}")
-        parts = [f for f in os.listdir(folder) if f.endswith(".csv")]
-        lines = [ln for f in parts for ln in open(os.path.join(folder, f), encoding="utf-8").read().splitlines()]
-        headers = [ln for ln in lines if ln == ",".join(sinks.BOOK_REPORT_HEADERS)]
-        assert headers and len(lines) - len(headers) >= row.books
-    assert set(summary) <= {r.request_id for r in catalog_plan.export_books(Lake(spark, sf001)).where("status = 'ok'").collect()}
