@@ -3,7 +3,7 @@
 A page is stripped to lines, one for each block of markup. Menus, notices, forms and the like leave
 a gap of empty lines. The text lengths of every few neighbouring lines are summed; the main text
 begins where these sums first surge and ends where they last dive to nothing. Link text has no length,
-so link lists don't surge; inside the text they are left out. ``<article>`` and ``<main>`` are one more signal: unless more text surges
+so menus of links don't surge; between those two points, links are text like any other. ``<article>`` and ``<main>`` are one more signal: unless more text surges
 outside them than the fullest of them holds, every line inside surges, however short it is, and the
 lines outside count as empty. A teaser card beside the text thus doesn't hide it.
 """
@@ -14,7 +14,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
-from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -46,8 +45,9 @@ PARTS = frozenset(
 PLACES = frozenset("site page post entry article main top bottom left right global primary secondary area bar box block button buttons icons link links list section slot unit form".split())
 # Elements that some pages put around everything.
 WRAPPING = frozenset(("form", "header"))
-_NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+# An attribute: its name and its value.
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NO_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.IGNORECASE)
 # A comment, or a tag: its slash, its name and its attributes, whose quoted values may hold ">".
 _MARKUP = re.compile(r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)(?:>|$)""", re.DOTALL)
 
@@ -58,9 +58,11 @@ def _boilerplate(name: str, attributes: str) -> int:
         return 1 if name in WRAPPING else 2
     if not attributes or name in MAIN or name in ("html", "body"):
         return 0
-    found = 1 if _HIDDEN.search(attributes) else 0
-    for named in _NAMED.findall(attributes):
-        for whole in "".join(named).lower().split():
+    own = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(attributes))}
+    hidden = "hidden" in own or own.get("aria-hidden", "").lower() == "true" or _NO_DISPLAY.search(own.get("style", ""))
+    found = 1 if hidden else 0
+    for named in ("class", "id", "role"):
+        for whole in own.get(named, "").lower().split():
             words = {w for w in re.split(r"[-_\d]+", whole) if w}
             if words <= REMARKS | PARTS | PLACES and not words <= PLACES:
                 found = max(found, 2 if words & REMARKS else 1)
@@ -198,13 +200,7 @@ def main_text(page: str) -> str:
     # A sum looks ahead, so the first lines may have no length of their own.
     while not lines[begin][1]:
         begin += 1
-    kept: list[str] = []
-    for linked, run in groupby([line for line in lines[begin : stretches[-1][2]] if line[0]], key=lambda line: not line[1]):
-        texts = [text for text, _, _ in run]
-        # A few links in a row are text, more are a list of links.
-        if not linked or len(texts) < BLOCK_LINES:
-            kept += texts
-    return " ".join(kept)
+    return " ".join(text for text, _, _ in lines[begin : stretches[-1][2]] if text)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
