@@ -37,7 +37,7 @@ _CREDENTIAL = r"(?<![^\W_])(?:password|passwd|passphrase|passcode|pass|pwd|secre
 _SIGN = r"(?:=>|:=|={1,3}|:(?!//))"
 # A value in quotes may hold spaces; without them it ends before the next part of a query string.
 _CANDIDATE = re.compile(
-    rf"""(?:{_SIGN}[ \t]*["'`]?(?:{_CREDENTIAL}[ \t]+)?|(?:{_CREDENTIAL}["'`]?(?:[ \t]+(?:is|was)\b)?[ \t]*{_SIGN}?[ \t]*)+["'`]?)"""
+    rf"""(?:{_SIGN}[ \t]*+["'`]?(?:{_CREDENTIAL}[ \t]++)?|(?:{_CREDENTIAL}["'`]?(?:[ \t]++(?:is|was)\b)?[ \t]*+(?:{_SIGN}[ \t]*+)?)+["'`]?)"""
     r"""(?:(?<=["'`])(?P<quoted>[^"'`\n]{3,200})(?=["'`])|(?P<plain>(?:[^\s"'`&]|&(?![\w.\-]{1,40}=)){3,}))"""
     r"""|(?<![A-Za-z0-9+/_.\-])(?=[A-Za-z+/_.\-]*[0-9])(?P<long>[A-Za-z0-9+/_.\-]{12,}={0,2})""",
     re.IGNORECASE,
@@ -103,13 +103,15 @@ def candidates(docs: DataFrame, dictionary: frozenset[str], keep: list[str], tex
 
 @dataclass
 class SecretFilter:
-    """A trained forest and the dictionary that its features need."""
+    """A trained forest and the dictionary that its features need. Without a forest nothing is a secret."""
 
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None
     dictionary: frozenset[str]
 
     def judge(self, found: DataFrame) -> DataFrame:
         """``found`` with ``probability`` and ``is_secret`` in place of its features."""
+        if self.forest is None:
+            return found.drop("features").select("*", F.lit(0.0).alias("score"), F.lit(False).alias("is_secret"))
         scored = self.forest.transform(found.withColumn("_features", array_to_vector("features")))
         probability = vector_to_array(F.col("probability"))[1]
         return scored.select(*[c for c in found.columns if c != "features"], probability.alias("score")).select(
@@ -119,7 +121,8 @@ class SecretFilter:
 
 def train(findings: DataFrame, seed: int = 7) -> SecretFilter:
     """A filter trained on labelled ``findings``: (text, source, secret, is_secret), the text around a
-    finding, its document's path, the string found and its label."""
+    finding, its document's path, the string found and its label. Findings of one label only, or none, teach
+    nothing: the filter then has no forest."""
     part = min(1.0, TRAINING_ROWS / max(1, findings.count()))
     sample = findings.where(F.rand(seed) < part) if part < 1 else findings
     words = sample.select(F.explode(F.regexp_extract_all(F.lower(F.replace("text", "secret")), F.lit("\\p{L}{4,}"), F.lit(0))).alias("word"))
@@ -127,6 +130,8 @@ def train(findings: DataFrame, seed: int = 7) -> SecretFilter:
     dictionary = frozenset(r["word"] for r in common.collect())
     found = candidates(sample, dictionary, ["secret", "is_secret"]).where("candidate = secret")
     rows = found.select(array_to_vector("features").alias("_features"), F.col("is_secret").cast("double").alias("label"))
+    if rows.select("label").distinct().count() < 2:
+        return SecretFilter(None, dictionary)
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=seed).fit(rows)
     return SecretFilter(forest, dictionary)
 

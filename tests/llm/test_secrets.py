@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -32,6 +33,20 @@ def test_filter_on_held_out_findings(spark):
     assert right >= 190
 
 
+def test_nothing_to_learn_from(spark):
+    for rows in ([], [finding(random.Random(1), 1)] * 3):
+        known = secrets.train(spark.createDataFrame(rows, FINDINGS))
+        found = secrets.secret_report(spark.createDataFrame([finding(random.Random(2), 1)], FINDINGS), known).collect()
+        assert [r["is_secret"] for r in found] == [False]
+
+
+def test_long_runs_of_spaces_take_no_time():
+    began = time.monotonic()
+    for lead in ("password", "password is", "x =", "token =  "):
+        assert [v for _, v in secrets.find_candidates(lead + " " * 1_000_000 + "\nend")] == []
+    assert time.monotonic() - began < 5
+
+
 @pytest.mark.parametrize(
     ("text", "found"),
     [
