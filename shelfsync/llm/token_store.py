@@ -185,8 +185,8 @@ class LibraryEncoder:
         known.update([(p, known[p[:-1]] + known[p[-1]]) for p in closed])
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
-        # Letters beyond ASCII are left to the library.
-        split = [pieces_of(t.lower() if t.isascii() else t) for t in texts]
+        # Letters beyond ASCII are left to the library, and so is what could become a special token.
+        split = [pieces_of(t.lower() if t.isascii() and "<|" not in t else t) for t in texts]
         self._learn(set().union(*split))
         known = self.known
         return [b"".join([known[p] for p in pieces]) for pieces in split]
