@@ -8,12 +8,14 @@ worker.
 A word is encoded over a contiguous rank array: its parts and the merge rank of every adjacent
 pair lie side by side. The smallest rank is searched by scanning, the boundary between its two
 parts is deleted, and only the ranks left and right of the new part are looked up again. The
-words of a batch are the rows of one matrix, so each scan is one vector operation.
+words of a batch are the rows of one matrix, so each scan is one vector operation. In very long
+words, such as a sequence of letters without a space, a heap finds the smallest rank instead.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 import itertools
 import json
 import os
@@ -25,6 +27,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shelfsync.llm.text import use_short_batches
 
@@ -33,6 +36,8 @@ VOCABULARY = "word_bpe_49k.json"
 REMEMBERED_PIECES = 150_000
 # Words of up to so many parts share one matrix of equal width; longer ones get wider matrices.
 SHORT_WORD = 24
+# Words of more parts are merged with a heap, whose time grows with their length and not with its square.
+LONG_WORD = 384
 _NO_RANK = np.int32(2**31 - 1)
 
 # Words, and the line feeds that stand between the pieces of a joined text.
@@ -63,6 +68,11 @@ def pieces_of(text: str) -> list[str]:
     return text.split()
 
 
+def _has_new_letters(piece: str) -> bool:
+    """Whether Python's Unicode tables lack a character of the piece, so that it may be a letter all the same."""
+    return not piece.isascii() and any(c > "\u02ff" and unicodedata.category(c) == "Cn" for c in piece)
+
+
 class WordBpe:
     """Encoder and decoder of one vocabulary file."""
 
@@ -86,6 +96,10 @@ class WordBpe:
         self._pairs, self._pair_rank, self._made = pairs[order], order.astype(np.int32), made
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._known: dict[str, bytes] = {}
+        library = Tokenizer.from_file(path)
+        self._pair_ranks: dict[int, int] = {}
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        self._bytes = {letter: byte for byte, letter in enumerate(letters)}
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The merge rank of each pair of parts; ``_NO_RANK`` where they don't merge."""
@@ -117,13 +131,44 @@ class WordBpe:
             ranks[row[before], at[before] - 1] = self._ranks(parts[row[before], at[before] - 1], parts[row[before], at[before]])
         return done
 
+    def _merge_long(self, raw: bytes) -> bytes:
+        """The ids of one word of any length."""
+        parts = self._inner[np.frombuffer(raw, np.uint8)]
+        parts[-1] = self._last[raw[-1]]
+        ranks = self._ranks(parts[:-1], parts[1:])
+        heap = [(rank, at) for at, rank in enumerate(ranks.tolist()) if rank != _NO_RANK]
+        heapq.heapify(heap)
+        part, size = parts.tolist(), len(parts)
+        left, right = list(range(-1, size - 1)), list(range(1, size + 1))
+        ranks_of, made = self._rank_of_pair(), self._made
+        while heap:
+            rank, at = heapq.heappop(heap)
+            after = right[at]
+            # A pair that has changed since it was found has another rank by now, or none.
+            if part[at] < 0 or after >= size or ranks_of.get((part[at] << 32) | part[after]) != rank:
+                continue
+            part[at], part[after], right[at] = int(made[rank]), -1, right[after]
+            if right[at] < size:
+                left[right[at]] = at
+            for a, b in ((left[at], at), (at, right[at])):
+                if a >= 0 and b < size and (found := ranks_of.get((part[a] << 32) | part[b])) is not None:
+                    heapq.heappush(heap, (found, a))
+        return np.array([p for p in part if p >= 0], "<u4").tobytes()
+
+    def _rank_of_pair(self) -> dict[int, int]:
+        """The merge rank of each pair of parts, made when the first long word needs it."""
+        if not self._pair_ranks:
+            self._pair_ranks.update(zip(self._pairs.tolist(), self._pair_rank.tolist()))
+        return self._pair_ranks
+
     def encode_words(self, words: Sequence[str]) -> dict[str, bytes]:
         """The ids of each word, which is lower-cased and holds no white space, as bytes."""
         raw = [w.encode("utf-8") for w in words]
         lengths = np.fromiter(map(len, raw), np.int64, len(raw))
         coded: dict[str, bytes] = {}
+        coded.update({words[i]: self._merge_long(raw[i]) for i in np.flatnonzero(lengths > LONG_WORD).tolist()})
         width = 4
-        todo = np.flatnonzero(lengths)
+        todo = np.flatnonzero((lengths > 0) & (lengths <= LONG_WORD))
         while len(todo):
             own = todo[lengths[todo] <= width]
             todo = todo[lengths[todo] > width]
@@ -150,14 +195,19 @@ class WordBpe:
         text = unicodedata.normalize("NFC", "\n".join(pieces)).replace("Σ", "σ").lower()
         return _WORDS.findall(text)
 
-    def _with_specials(self, piece: str, coded: dict[str, bytes]) -> bytes:
-        """The ids of a piece that holds special tokens."""
+    def _words_of_new_letters(self, piece: str) -> list[str]:
+        """The words of a piece with characters that Python's tables don't know yet, split by the library."""
+        split = self._splitter.pre_tokenize_str(self._normalizer.normalize_str(piece))
+        return [bytes([self._bytes[letter] for letter in word]).decode("utf-8") for word, _ in split]
+
+    def _apart(self, piece: str, coded: dict[str, bytes]) -> bytes:
+        """The ids of a piece that holds special tokens or new characters."""
         found = b""
-        for part in self._specials.split(piece):
+        for part in self._specials.split(piece) if self._specials else [piece]:
             if part in self.special:
                 found += self.special[part].to_bytes(4, "little")
             elif part:
-                words = self._words([part])
+                words = self._words_of_new_letters(part) if _has_new_letters(part) else self._words([part])
                 coded.update(self.encode_words([w for w in words if w not in coded]))
                 found += b"".join([coded[w] for w in words])
         return found
@@ -175,8 +225,7 @@ class WordBpe:
         # No id has this mark's bytes, so it parts the pieces' ids again.
         coded["\n"] = _MARK
         self._known.update(zip(new, b"".join([coded[w] for w in words]).split(_MARK)))
-        if self._specials:
-            self._known.update({p: self._with_specials(p, coded) for p in new if self._specials.search(p)})
+        self._known.update({p: self._apart(p, coded) for p in new if self._specials and self._specials.search(p) or _has_new_letters(p)})
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""

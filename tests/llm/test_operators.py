@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import time
 import zlib
 
 import numpy as np
@@ -38,6 +39,22 @@ def test_bpe_equals_the_library(docs, empty, tokenizer):
         assert row["again"] == tokenizer.decode(row["token_ids"], skip_special_tokens=False)
 
 
+def test_bpe_on_random_and_long_texts(tokenizer):
+    """Any code point, special tokens in capitals, and words without an end, as the library encodes them."""
+    rng = random.Random(8)
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(chr(rng.choice(points)) + rng.choice(["", "", " ", "a"]) for _ in range(200)) for _ in range(150)]
+    texts += ["".join(chr(c) + " x" for c in points[i : i + 9000]) for i in range(0, 0x30000, 9000)]
+    texts += ["<|ENDOFTEXT|> <|endoftext|>x", "acgt" * 2_000, "".join(rng.choices("acgtn", k=3_000)), "é" * 999, "=" * 2_000]
+    wanted = [wide(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    own, library = bpe.WordBpe(bpe.default_vocabulary()), token_store.LibraryEncoder(bpe.default_vocabulary())
+    assert [i for i, (a, b) in enumerate(zip(own.encode(texts), wanted)) if a != b] == []
+    assert [i for i, (a, b) in enumerate(zip(library.encode(texts), wanted)) if np.frombuffer(a, "<u2").astype("<u4").tobytes() != b] == []
+    began = time.monotonic()
+    own.encode(["".join(rng.choices("acgt", k=1_000_000))])
+    assert time.monotonic() - began < 30
+
+
 def test_token_shards_give_back_every_document(spark, docs, empty, tokenizer, tmp_path):
     rows = sorted(docs.select("doc_id", "text").collect(), key=lambda r: (r["doc_id"] is not None, r["doc_id"] or 0))
     wanted, start = [], 0
@@ -213,7 +230,8 @@ PAGES = {
     "<div>" + "Who we are. " * 8 + "</div><article><h1>News</h1><p>" + "It rains. " * 12 + "</p><aside>Ad</aside><p>End.</p></article>": "News " + "It rains. " * 12 + "End.",
     # Short lines after an advert, and a list of links before the last of them.
     "<p>" + "She waited. " * 9 + "</p><aside>Ad</aside><h2>Later</h2><aside>Ad</aside><p>She left.</p>": "She waited. " * 9 + "Later She left.",
-    "<p>" + "She waited. " * 9 + "</p>" + "<p><a href=x>Other page</a></p>" * 5 + "<p>She left.</p>": "She waited. " * 9 + "She left.",
+    "<p>" + "She waited. " * 9 + "</p>" + "<p><a href=x>Other page</a></p>" * 5 + "<p>She left.</p>": "She waited. " * 9 + "Other page " * 5 + "She left.",
+    '<article><p title="the hidden city" data-x="display:none">Kept text</p><p hidden>Not seen</p><p style="color:red; display: none">Nor this</p></article>': "Kept text",
     # Wrappers named after a part of theirs, or like one.
     '<div class="content-sidebar-wrap"><article>Text</article><div class="sidebar">Side</div></div>': "Text",
     '<div class="layout has-sidebar"><p>Text</p></div><div class="site-footer">Foot</div>': "Text",
