@@ -66,6 +66,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], t
     blocks = max(1, -(-index.count() // BLOCK))
 
     rows = tokens.select(F.monotonically_increasing_id().alias("id"), "kept", "tokens", F.size("tokens").alias("n_words"))
+    if blocks > 1:
+        # Written, the rows keep their numbers in every block, and no text is split again.
+        rows = materialize(rows, f"{work_root}/documents")
     # Each document also meets one row that stands for itself, so that those without a hit remain.
     itself = docs.sparkSession.range(1).select(
         F.lit(None).cast(index.schema["window"].dataType).alias("window"), F.lit(None).cast(index.schema["items"].dataType).alias("items"),

@@ -4,10 +4,13 @@ The statistics are plain rules over the whole text. The verdict on documents tha
 from a minimum covariance determinant (MCD) estimate for every (language, source): the half of
 the documents that lie closest together gives the mean and the covariance of their transformed
 statistics, and a document far from that mean by Mahalanobis distance is rejected. Junk of up to
-half a source cannot move the estimate.
+half a source cannot move the estimate, and neither can copies, since equal vectors count once.
+
+Short texts scatter more than long ones, so each vector is first taken relative to its group's medians
+and scaled by the length of its text.
 
 All steps are DataFrame operations. The texts are read once; the rounds of the estimate run over
-four numbers a document, aggregated before each shuffle, so a source may hold any share of them.
+two numbers a document, aggregated before each shuffle, so a source may hold any share of them.
 """
 
 from __future__ import annotations
@@ -24,16 +27,22 @@ MOST_REPEATED_PERCENT = 30
 WINDOW = 8
 SYMBOLS = "[#*$%&|<>]"
 
-# The transformed statistics and the smallest standard deviation that counts for each: a source
-# whose documents all agree must not reject one for a tiny difference.
-FEATURES = {"_word_length": 0.7, "_symbols": 0.035, "_repeated": 0.1, "_stutter": 0.07}
+# The transformed statistics: characters in a word, and the root of those that are no letters.
+FEATURES = ["_word_length", "_others"]
+# From so many words on, the difference between texts outweighs the scatter within a text.
+LONG_TEXT = 1_000
+# Groups of fewer different documents say nothing about outliers, so all of theirs stay.
+LEAST_GROUP = 12
 # Share of a group's documents that an estimate rests on, and what its covariance is multiplied by
-# so that it fits all of a normal group: 0.5 / P(chi2(6) <= median of chi2(4)).
+# so that it fits all of a normal group: 0.5 / P(chi2(4) <= median of chi2(2)).
 CORE_SHARE = 0.5
-CONSISTENCY = 2.1
+CONSISTENCY = 3.26
 ROUNDS = 4
-# Squared distance beyond which a document is rejected: chi2(4) exceeds it once in a million.
-CUTOFF = 33.4
+# Squared distance beyond which a document is rejected. Good texts have longer tails than a normal
+# distribution: some hold addresses, numbers or licence lines.
+CUTOFF = 80.0
+# Added to each variance, so that a covariance can be inverted where a statistic doesn't vary.
+_TINY = 1e-6
 
 
 def _repeated_words(grams: Column) -> Column:
@@ -75,6 +84,7 @@ def measure(docs: DataFrame, text: str = "text", language: str = "lang", source:
         F.struct(row[language], row[source]).alias("group"),
         F.size("_words").alias("n_words"),
         F.length(F.array_join("_words", "")).alias("word_chars"),
+        F.length(F.regexp_replace(F.array_join("_words", ""), "[\\p{L}\\p{M}]+", "")).alias("_no_letters"),
         F.coalesce(F.regexp_count(row[text], F.lit(SYMBOLS)), F.lit(0)).alias("n_symbols"),
         F.get(F.transform(F.array(lines), lambda x: F.coalesce(F.size(x) - F.size(F.array_distinct(x)), F.lit(0))), 0).alias("n_dup_lines"),
         F.transform("_words", lambda w: F.xxhash64(w)).alias("_hashes"),
@@ -85,7 +95,6 @@ def measure(docs: DataFrame, text: str = "text", language: str = "lang", source:
             F.col("n_words") >= WINDOW,
             F.transform(F.sequence(F.lit(0), F.col("n_words") - WINDOW), lambda i: F.xxhash64(*[F.get("_hashes", i + k) for k in range(WINDOW)])),
         ).alias("_grams"),
-        F.size(F.filter("_hashes", lambda h, i: h == F.get("_hashes", i - 1))).alias("_stutters"),
     )
     repeated = F.when(F.size(F.array_distinct("_grams")) < F.size("_grams"), _repeated_words(F.col("_grams"))).otherwise(0)
     measured = hashed.withColumn("n_repeat_words", F.coalesce(repeated, F.lit(0)))
@@ -96,17 +105,24 @@ def measure(docs: DataFrame, text: str = "text", language: str = "lang", source:
         *[F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         ((F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"),
         (F.col("word_chars") / n).alias("_word_length"),
-        F.log1p(F.col("n_symbols") / n).alias("_symbols"),
-        (F.col("n_repeat_words") / n).alias("_repeated"),
-        (F.col("_stutters") / n).alias("_stutter"),
+        F.sqrt(F.col("_no_letters") / n).alias("_others"),
     )
 
 
-def _distances(measured: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``measured`` with the squared Mahalanobis distance ``_distance`` from its group's estimate."""
-    out = measured.join(estimates, "group", "left")
-    for i, x in enumerate(FEATURES):
-        rest = F.col(x) - F.col(f"_mean{i}")
+def _points(measured: DataFrame, centres: DataFrame) -> DataFrame:
+    """``measured`` with its statistics relative to the medians of its group and scaled by the text's length,
+    as ``_x0`` and so on; null where the group has no ``centres``."""
+    scale = F.sqrt(F.col("n_words") * LONG_TEXT / (F.col("n_words") + LONG_TEXT))
+    placed = measured.join(centres, "group", "left")
+    scaled = placed.withColumns({f"_x{i}": (F.col(x) - F.col(f"_centre{i}")) * scale for i, x in enumerate(FEATURES)})
+    return scaled.drop(*[f"_centre{i}" for i in range(len(FEATURES))])
+
+
+def _distances(points: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``points`` with the squared Mahalanobis distance ``_distance`` from their group's estimate."""
+    out = points.join(estimates, "group", "left")
+    for i in range(len(FEATURES)):
+        rest = F.col(f"_x{i}") - F.col(f"_mean{i}")
         for j in range(i):
             rest = rest - F.col(f"_root{i}{j}") * F.col(f"_z{j}")
         out = out.withColumn(f"_z{i}", rest / F.col(f"_root{i}{i}"))
@@ -116,46 +132,51 @@ def _distances(measured: DataFrame, estimates: DataFrame) -> DataFrame:
 
 
 def _with_roots(moments: DataFrame) -> DataFrame:
-    """The Cholesky root of each group's covariance, widened by the least deviations that count."""
+    """The Cholesky root of each group's covariance."""
     out = moments
-    for i, least in enumerate(FEATURES.values()):
+    for i in range(len(FEATURES)):
         for j in range(i + 1):
-            value = CONSISTENCY * F.col(f"_cov{i}{j}") + (least * least if i == j else 0.0)
+            value = CONSISTENCY * F.col(f"_cov{i}{j}") + (_TINY if i == j else 0.0)
             for k in range(j):
                 value = value - F.col(f"_root{i}{k}") * F.col(f"_root{j}{k}")
-            out = out.withColumn(f"_root{i}{j}", F.sqrt(value) if i == j else value / F.col(f"_root{j}{j}"))
+            out = out.withColumn(f"_root{i}{j}", F.sqrt(F.greatest(value, F.lit(_TINY))) if i == j else value / F.col(f"_root{j}{j}"))
     return out.select("group", *[f"_mean{i}" for i in range(len(FEATURES))], *[f"_root{i}{j}" for i in range(len(FEATURES)) for j in range(i + 1)])
 
 
-def estimate(measured: DataFrame, work_root: str) -> DataFrame:
-    """The MCD estimate of each group of documents that pass the plain rules.
+def estimate(measured: DataFrame, work_root: str) -> tuple[DataFrame, DataFrame]:
+    """(centres, estimates): each group's medians, and the MCD estimate of its documents that pass the plain rules.
 
-    Starting from the medians, each round takes the half of a group that lies closest to the
-    estimate and estimates again from it, which can only shrink the covariance's determinant.
+    Starting from the medians and the median deviations, each round takes the half of a group that lies closest
+    to the estimate and estimates again from it, which can only shrink the covariance's determinant.
     """
-    names = list(FEATURES)
-    points = measured.where(~F.col("base_failed")).select("group", *names)
-    zero = F.lit(0.0)
-    medians = points.groupBy("group").agg(*[F.percentile_approx(x, 0.5).alias(f"_mean{i}") for i, x in enumerate(names)])
-    moments = medians.select("*", *[zero.alias(f"_cov{i}{j}") for i in range(len(names)) for j in range(i + 1)])
-    estimates = materialize(_with_roots(moments), f"{work_root}/round=0")
+    size = range(len(FEATURES))
+    different = materialize(measured.where(~F.col("base_failed")).select("group", "n_words", *FEATURES).distinct(), f"{work_root}/different")
+    medians = different.groupBy("group").agg(F.count("*").alias("n"), *[F.percentile_approx(x, 0.5).alias(f"_centre{i}") for i, x in enumerate(FEATURES)])
+    centres = materialize(medians.where(F.col("n") >= LEAST_GROUP).drop("n"), f"{work_root}/centres")
+    points = _points(different, centres).where("_x0 is not null").select("group", *[f"_x{i}" for i in size])
+    deviations = points.groupBy("group").agg(*[F.percentile_approx(F.abs(f"_x{i}"), 0.5).alias(f"_dev{i}") for i in size])
+    start = deviations.select(
+        "group", *[F.lit(0.0).alias(f"_mean{i}") for i in size],
+        *[(F.pow(f"_dev{i}", F.lit(2.0)) if i == j else F.lit(0.0)).alias(f"_cov{i}{j}") for i in size for j in range(i + 1)],
+    )
+    estimates = materialize(_with_roots(start), f"{work_root}/round=0")
     for round_no in range(1, ROUNDS + 1):
         far = _distances(points, estimates)
         limits = materialize(far.groupBy("group").agg(F.percentile_approx("_distance", CORE_SHARE).alias("_limit")), f"{work_root}/limits={round_no}")
         core = far.join(limits, "group").where(F.col("_distance") <= F.col("_limit"))
         moments = core.groupBy("group").agg(
-            *[F.avg(x).alias(f"_mean{i}") for i, x in enumerate(names)],
-            *[F.covar_pop(names[i], names[j]).alias(f"_cov{i}{j}") for i in range(len(names)) for j in range(i + 1)],
+            *[F.avg(f"_x{i}").alias(f"_mean{i}") for i in size],
+            *[F.covar_pop(f"_x{i}", f"_x{j}").alias(f"_cov{i}{j}") for i in size for j in range(i + 1)],
         )
         estimates = materialize(_with_roots(moments), f"{work_root}/round={round_no}")
-    return estimates
+    return centres, estimates
 
 
 def judge(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source", keep_text: bool = True) -> DataFrame:
     """Each document's ``row`` with its statistics and ``kept``, the verdict.
 
     ``kept`` is false where the plain rules fail or the document is an outlier of its language
-    and source. Repeated rows are judged alike; an empty table gives an empty one. With
+    and source; a source of very few documents has no outliers. Repeated rows are judged alike; an empty table gives an empty one. With
     ``keep_text`` false the text is left out of ``row``.
     """
     work_root = work_path(docs.sparkSession, "quality", new_run_id())
@@ -163,9 +184,10 @@ def judge(docs: DataFrame, text: str = "text", language: str = "lang", source: s
     if not keep_text:
         measured = measured.withColumn("row", F.col("row").dropFields(text))
     measured = materialize(measured, f"{work_root}/measured")
-    judged = _distances(measured, estimate(measured, work_root))
+    centres, estimates = estimate(measured, work_root)
+    judged = _distances(_points(measured, centres), estimates)
     near = F.coalesce(F.col("_distance") <= CUTOFF, F.lit(True))
-    return judged.withColumn("kept", ~F.col("base_failed") & near).drop(*FEATURES, "group")
+    return judged.withColumn("kept", ~F.col("base_failed") & near).drop(*FEATURES, *[f"_x{i}" for i in range(len(FEATURES))], "group")
 
 
 def quality_report(docs: DataFrame) -> DataFrame:

@@ -124,6 +124,7 @@ def test_windows_in_several_blocks(spark, docs, monkeypatch):
     items = [(i, prose(i, 40)) for i in range(1, 9)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     monkeypatch.setattr(decontamination, "BLOCK", 60)
+    docs = docs.repartition(5)  # rows that a shuffle deals out, in any order
     assert rows_of(decontamination.contamination_report(docs, benchmark)) == expected(docs, lambda t: plain.contamination(t, items))
 
 
@@ -139,6 +140,42 @@ def test_quality_statistics_and_outliers(spark, docs, empty):
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(40))
 
 
+def plain_verdicts(texts: list[str]) -> list[float]:
+    """Squared distances from a plain MCD estimate of one group."""
+    own = [plain.spaced_words(t) for t in texts]
+    n = np.array([len(w) for w in own])
+    x = np.array([[sum(map(len, w)) / len(w), (sum(not c.isalpha() for c in "".join(w)) / len(w)) ** 0.5] for w in own])
+    different = np.unique(np.column_stack([n, x]), axis=0)
+
+    def median(values):
+        return np.sort(values, axis=0)[(len(values) - 1) // 2]
+
+    centre = median(different[:, 1:])
+    scaled = [(v - centre) * np.sqrt(m * 1000 / (m + 1000))[:, None] for m, v in ((different[:, 0], different[:, 1:]), (n, x))]
+    points, every = scaled
+
+    def far(z):
+        return np.einsum("ij,ij->i", (z - mean) @ np.linalg.inv(spread), z - mean)
+
+    mean, spread = np.zeros(2), np.diag(3.26 * median(np.abs(points)) ** 2 + 1e-6)
+    for _ in range(4):
+        core = points[far(points) <= median(far(points))]
+        mean, spread = core.mean(axis=0), 3.26 * np.cov(core.T, bias=True) + 1e-6 * np.eye(2)
+    return far(every).tolist()
+
+
+def test_verdicts_follow_the_estimate(spark, monkeypatch):
+    """Distances as a plain estimate gives them; without its rounds, verdicts differ. Most pages are copies."""
+    good = [prose(i, 60 + 7 * i) for i in range(60)] + [prose(3, 81)] * 200
+    odd = [" ".join(w + "##"[: i % 3] for i, w in enumerate(prose(100 + k, 90 + 30 * k).split())) for k in range(9)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(good + odd)], SCHEMA)
+    found = sorted(quality.quality_report(docs).select("doc_id", "squared_distance", "kept").collect())
+    np.testing.assert_allclose([r["squared_distance"] for r in found], plain_verdicts(good + odd), rtol=1e-6, atol=1e-9)
+    assert [r["doc_id"] for r in found if not r["kept"]] == list(range(260, 269))
+    monkeypatch.setattr(quality, "ROUNDS", 0)
+    assert sorted(quality.quality_report(docs).select("doc_id", "squared_distance").collect()) != [r[:2] for r in found]
+
+
 def test_site_boilerplate(spark, empty):
     menu = "Home | About us"
     rows = [(i, f"{menu}\n{prose(i, 60)}", "en", "a" if i < 30 else None, 0) for i in range(60)]
