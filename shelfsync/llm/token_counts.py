@@ -1,8 +1,8 @@
 """Document lengths in flat token files, found by a scan for the end-of-document id.
 
 The files of a folder, in the order of their names, hold one stream of ids and nothing else, and a
-document may cross from one file into the next. Files are cut into blocks; in each block one vector
-comparison finds every end id. A block doesn't know where its first document began. That follows
+document may cross from one file into the next. Files are cut into blocks, which the tasks share; in each
+one vector comparison finds every end id. A block doesn't know where its first document began. That follows
 from a prefix scan over the blocks, each of which is a row with its number of ids and its last end:
 first inside each file, then over one row for each file.
 """
@@ -16,37 +16,36 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfsync.llm.ranges import Opener, byte_ranges, open_file, part_files
 from shelfsync.session import new_run_id, work_path
 from shelfsync.sources.snapshots import materialize
 
 BLOCK_IDS = 1_000_000
 
 
-def _find_ends(files: DataFrame, end_id: int, width: int, block_ids: int) -> DataFrame:
+def _find_ends(files: DataFrame, end_id: int, width: int, block_ids: int, opener: Opener) -> DataFrame:
     """(file, block, n_ids, ends): the places of the end ids in each block, counted from its start."""
-    size = block_ids * width
-    starts = F.sequence(F.lit(0), (F.octet_length("content") - 1).cast("long"), F.lit(size).cast("long"))
-    blocks = files.where(F.octet_length("content") > 0).select(
-        "file", F.posexplode(F.transform(starts, lambda s: F.substring(F.col("content"), (s + 1).cast("int"), F.lit(size)))).alias("block", "ids")
-    )
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids = [np.frombuffer(x, f"<u{width}") for x in batch["ids"]]
-            yield pd.DataFrame({"file": batch["file"], "block": batch["block"], "n_ids": [len(x) for x in ids], "ends": [np.flatnonzero(x == end_id) for x in ids]})
+            for part in batch.itertuples():
+                with opener(part.file) as file:
+                    file.seek(part.offset)
+                    ids = np.frombuffer(file.read(part.length), f"<u{width}")
+                yield pd.DataFrame({"file": [part.file], "block": [part.block], "n_ids": [len(ids)], "ends": [np.flatnonzero(ids == end_id)]})
 
-    return blocks.mapInPandas(scan, "file string, block int, n_ids long, ends array<long>")
+    return byte_ranges(files, block_ids * width).mapInPandas(scan, "file string, block int, n_ids long, ends array<long>")
 
 
-def count_tokens(spark: SparkSession, path: str, end_id: int, width: int = 4, block_ids: int = BLOCK_IDS) -> DataFrame:
+def count_tokens(spark: SparkSession, path: str, end_id: int, width: int = 4, block_ids: int = BLOCK_IDS, opener: Opener = open_file) -> DataFrame:
     """Every document of the token files in ``path``: (document, start, n_tokens, closed).
 
     ``document`` counts from 0 in the order of the stream, ``start`` is the number of ids before it,
     and ``n_tokens`` includes its end id. Ids after the last end id are a document too, with
-    ``closed`` false. Ids are little-endian and ``width`` bytes wide. Empty files hold nothing.
+    ``closed`` false. Ids are little-endian and ``width`` bytes wide. Empty files hold nothing. Each task reads only its own blocks through
+    ``opener``, so files may have any size.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select(F.col("path").alias("file"), "content")
-    found = materialize(_find_ends(files, end_id, width, block_ids), work_path(spark, "token_counts", new_run_id(), "ends"))
+    found = materialize(_find_ends(part_files(spark, path), end_id, width, block_ids, opener), work_path(spark, "token_counts", new_run_id(), "ends"))
 
     in_file = Window.partitionBy("file").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)

@@ -22,14 +22,16 @@ import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator, Sequence
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfsync.llm.bpe import byte_letters, in_bounded_lots, pieces_of
+from shelfsync.llm.ranges import Opener, open_file, part_files
 from shelfsync.llm.text import use_short_batches
 from shelfsync.session import new_run_id, work_path
 from shelfsync.sources.snapshots import materialize
@@ -43,6 +45,9 @@ _ASKED_AT_ONCE = 5_000
 _LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _SMALL_LETTERS = re.compile("[a-zß-öø-ÿ]+")
 _ARRAYS = ("starts", "keys", "keyed", "levels", "bits", "ranks", "fingerprints", "first")
+_DOCUMENTS = "shard int, key long, first_id long, ids binary"
+# The folder of key ranges beside the shards; readers of the shards skip names that begin with "_".
+_KEY_RANGES = "_key_ranges"
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -131,13 +136,14 @@ class ShardIndex:
         return out.getvalue()
 
 
-def open_shard(content: bytes, width: int) -> tuple[np.ndarray, ShardIndex]:
-    """The ids of a shard file and its index."""
-    end = len(content) - width
-    at = int.from_bytes(content[end - 8 : end], "little")
-    with np.load(io.BytesIO(content[at : end - 8])) as arrays:
-        index = ShardIndex(**{name: arrays[name] for name in _ARRAYS})
-    return np.frombuffer(content, f"<u{width}", count=at // width), index
+def read_index(file: BinaryIO, width: int) -> ShardIndex:
+    """The index of an open shard file; the ids before it aren't read."""
+    end = file.seek(0, os.SEEK_END) - width
+    file.seek(end - 8)
+    at = int.from_bytes(file.read(8), "little")
+    file.seek(at)
+    with np.load(io.BytesIO(file.read(end - 8 - at))) as arrays:
+        return ShardIndex(**{name: arrays[name] for name in _ARRAYS})
 
 
 class LibraryEncoder:
@@ -202,11 +208,12 @@ def load(path: str) -> LibraryEncoder:
     return _loaded[path]
 
 
-def write_token_shards(docs: DataFrame, path: str, vocabulary: str, key: str = "doc_id", text: str = "text", end_id: int = END_ID, shard_bytes: int = SHARD_BYTES) -> None:
+def write_token_shards(docs: DataFrame, path: str, vocabulary: str, key: str = "doc_id", text: str = "text", end_id: int = END_ID, shard_bytes: int = SHARD_BYTES, lookups: bool = True) -> None:
     """Encode every whole text and write the shards to the new folder ``path`` in ascending key order.
 
     ``key`` is an integer column. Documents without a key come first, repeated keys stay together,
     and a null text counts as empty. Rows of one key may fill several shards.
+    Without ``lookups`` the key ranges are left out, which only lookups by key need (see ``write_key_ranges``).
     """
     width = 2 if Tokenizer.from_file(vocabulary).get_vocab_size() <= 2**16 else 4
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -232,31 +239,41 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, key: str = "
     rows = ordered.mapInPandas(encode, "ids binary").select(F.col("ids").cast("string").alias("value"))
     separator = end_id.to_bytes(width, "little").decode("latin-1")
     rows.write.option("lineSep", separator).option("encoding", "ISO-8859-1").option("maxRecordsPerFile", 0).text(path)
+    if lookups:
+        write_key_ranges(docs.sparkSession, path, width)
+
+
+def _shard_number(path: str) -> Column:
+    return F.regexp_extract(path, "/part-(\\d+)", 1).cast("int").alias("shard")
 
 
 def _shards(spark: SparkSession, path: str) -> DataFrame:
     """(shard, content): the shard files in the order of their keys."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select(F.regexp_extract("path", "/part-(\\d+)", 1).cast("int").alias("shard"), "content")
+    return files.select(_shard_number("path"), "content")
+
+
+def _documents(index: ShardIndex, asked: np.ndarray) -> pd.DataFrame:
+    """(key, number): the documents of the ``asked`` keys, which are in order, found through the index."""
+    first = index.find(asked)
+    asked, first = asked[first >= 0], first[first >= 0]
+    # The documents of a repeated key follow its first one; a foreign key with a known fingerprint has none.
+    held = index.keys[index.keyed == 1]
+    copies = np.searchsorted(held, asked, "right") - np.searchsorted(held, asked)
+    numbers = np.repeat(first - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
+    return pd.DataFrame({"key": pd.array(np.repeat(asked, copies), "Int64"), "number": numbers})
 
 
-def _reader(width: int, keys: Sequence[int] | None = None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A function from shard files to their documents, as ``read_documents`` returns them."""
-    wanted = None if keys is None else np.array(sorted(set(keys)), "<i8")
+def _read_whole(width: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """A function from shard files to all their documents, as ``read_documents`` returns them."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for shard, content in zip(batch["shard"], batch["content"]):
-                ids, index = open_shard(content, width)
-                asked = index.keys[index.keyed == 1] if wanted is None else wanted
-                asked = np.unique(asked)
-                first = index.find(asked)
-                asked, first = asked[first >= 0], first[first >= 0]
-                # The documents of a repeated key follow its first one.
-                copies = np.searchsorted(index.keys[index.keyed == 1], asked, "right") - np.searchsorted(index.keys[index.keyed == 1], asked)
-                numbers = np.repeat(first - np.cumsum(copies) + copies, copies) + np.arange(copies.sum())
-                found = pd.DataFrame({"key": pd.array(np.repeat(asked, copies), "Int64"), "number": numbers})
-                if wanted is None and (without := np.flatnonzero(index.keyed == 0)).size:
+                index = read_index(io.BytesIO(content), width)
+                ids = np.frombuffer(content, f"<u{width}", count=int(index.starts[-1]))
+                found = _documents(index, np.unique(index.keys[index.keyed == 1]))
+                if (without := np.flatnonzero(index.keyed == 0)).size:
                     found = pd.concat([pd.DataFrame({"key": pd.array([None] * len(without), "Int64"), "number": without}), found])
                 for some in np.array_split(np.arange(len(found)), max(1, len(found) // 1_000)):
                     part = found.iloc[some]
@@ -266,10 +283,49 @@ def _reader(width: int, keys: Sequence[int] | None = None) -> Callable[[Iterator
     return read
 
 
+def write_key_ranges(spark: SparkSession, path: str, width: int, opener: Opener = open_file) -> None:
+    """Write the smallest and largest key of each shard below ``path``, so that a lookup opens only shards
+    that may hold its keys. Of the shards only the indexes are read."""
+
+    def ends(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name in batch["file"]:
+                with opener(name) as file:
+                    index = read_index(file, width)
+                if len(held := index.keys[index.keyed == 1]):
+                    yield pd.DataFrame({"file": [name], "least": [held[0]], "most": [held[-1]]})
+
+    files = part_files(spark, path).where("length > 0").select("file")
+    files.mapInPandas(ends, "file string, least long, most long").write.mode("overwrite").parquet(f"{path}/{_KEY_RANGES}")
+
+
+def find_documents(spark: SparkSession, path: str, width: int, keys: Sequence[int], opener: Opener = open_file) -> DataFrame:
+    """The documents of a short list of keys, as ``read_documents`` returns them. Shards whose range of keys
+    holds none of them stay closed; of the others only the index and the ids asked for are read."""
+    wanted = np.array(sorted(set(keys)), "<i8")
+    ranges = spark.read.parquet(f"{path}/{_KEY_RANGES}")
+    asked = F.array(*[F.lit(int(k)).cast("long") for k in wanted]).cast("array<long>")
+    shards = ranges.where(F.exists(asked, lambda k: k.between(F.col("least"), F.col("most"))))
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard, name in zip(batch["shard"], batch["file"]):
+                with opener(name) as file:
+                    index = read_index(file, width)
+                    for key, number in _documents(index, wanted).itertuples(index=False):
+                        start, end = index.starts[number], index.starts[number + 1]
+                        file.seek(int(start) * width)
+                        yield pd.DataFrame({"shard": [shard], "key": [key], "first_id": [start], "ids": [file.read(int(end - start) * width)]})
+
+    return shards.select(_shard_number("file"), "file").mapInPandas(read, _DOCUMENTS)
+
+
 def read_documents(spark: SparkSession, path: str, width: int, keys: Sequence[int] | None = None) -> DataFrame:
     """The documents in the shards, opened through their indexes: (shard, key, first_id, ids), with the
     ids as bytes of ``width`` each. With ``keys``, a short list, only those documents."""
-    return _shards(spark, path).mapInPandas(_reader(width, keys), "shard int, key long, first_id long, ids binary")
+    if keys is not None:
+        return find_documents(spark, path, width, keys)
+    return _shards(spark, path).mapInPandas(_read_whole(width), _DOCUMENTS)
 
 
 def token_shard_report(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -277,10 +333,10 @@ def token_shard_report(docs: DataFrame, vocabulary: str) -> DataFrame:
     before it in all shards, its own with the end id, and their checksum as 32-bit integers."""
     spark = docs.sparkSession
     root = work_path(spark, "token_shards", new_run_id())
-    write_token_shards(docs, f"{root}/shards", vocabulary)
+    write_token_shards(docs, f"{root}/shards", vocabulary, lookups=False)
     width = 2 if Tokenizer.from_file(vocabulary).get_vocab_size() <= 2**16 else 4
 
-    read = _reader(width)
+    read = _read_whole(width)
 
     # Read and summarised in one step, so that the ids never leave the Python worker.
     def summary(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -15,7 +15,7 @@ from made_up import SCHEMA, TEXTS, expected, prose, rows_of
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfsync.llm import bpe, decontamination, html, licences, lines, quality, secrets, simhash, token_counts, token_store
+from shelfsync.llm import bpe, decontamination, html, licences, lines, quality, ranges, secrets, simhash, token_counts, token_store
 
 
 @pytest.fixture(scope="module")
@@ -70,6 +70,29 @@ def test_token_shards_give_back_every_document(spark, docs, empty, tokenizer, tm
     assert found == {(k, n) for k, _, n, _ in wanted if k in (9, 4)}
 
 
+def test_lookups_open_only_the_shards_of_their_keys(spark, tokenizer, tmp_path):
+    texts = [prose(i, 80) for i in range(60)]
+    rows = [(i, texts[i], "en", "s", 0) for i in [*range(0, 60, 2), 20]] + [(None, "no key", "en", "s", 0)]
+    path, opened = str(tmp_path / "shards"), tmp_path / "opened"
+    opened.mkdir()
+    token_store.write_token_shards(spark.createDataFrame(rows, SCHEMA), path, bpe.default_vocabulary(), shard_bytes=2_000)
+
+    def noting(name):
+        (opened / name.rsplit("/", 1)[1]).touch()
+        return ranges.open_file(name)
+
+    def found(keys):
+        return sorted((r["key"], np.frombuffer(r["ids"], "<u2").tolist()) for r in token_store.find_documents(spark, path, 2, keys, noting).collect())
+
+    def ids(key):
+        return [*tokenizer.encode(texts[key], add_special_tokens=False).ids, 1]
+
+    assert found([44]) == [(44, ids(44))]
+    assert len(list(opened.iterdir())) == 1 < token_store.read_documents(spark, path, 2).select("shard").distinct().count()
+    assert found([20, 2, 21, 999, -1]) == [(2, ids(2)), (20, ids(20)), (20, ids(20))]
+    assert found([]) == []
+
+
 def test_perfect_hash_gives_each_key_its_own_slot():
     keys = np.unique(np.random.default_rng(1).integers(-(2**62), 2**62, 20_000)).astype("<i8")
     slots = token_store.PerfectHash.over(keys.view(np.uint64)).slots(keys.view(np.uint64))
@@ -257,6 +280,14 @@ def test_token_counts_across_blocks_and_files(spark, tmp_path):
     assert sorted(tuple(r) for r in token_counts.count_tokens(spark, str(tmp_path), 11, block_ids=128).collect()) == wanted
 
 
+def test_many_tasks_share_one_token_file(spark, tmp_path):
+    (tmp_path / "part-0").write_bytes(np.arange(10_000, dtype="<u4").tobytes())
+    cut = ranges.byte_ranges(ranges.part_files(spark, str(tmp_path)), 4_000)
+    assert sorted(tuple(r)[1:] for r in cut.collect()) == [(i, 4_000 * i, 4_000) for i in range(10)]
+    assert cut.select(F.spark_partition_id()).distinct().count() > 1
+    assert ranges.byte_ranges(ranges.part_files(spark, str(tmp_path)).where("false"), 4_000).count() == 0
+
+
 PAGES = {
     "<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>One <b>bo</b>ld\n line.<p>Two<br>lines<aside>Ad</aside></article><footer>F</footer>": "A & B One bold line. Two lines",
     '<body><div class="cookie-notice">We use cookies ' + "x " * 60 + "</div><div><p>" + "Long text here. " * 9 + '</p><p>More.</p></div><div id="comments"><p>' + "Nice page. " * 20 + "</p></div>": ("Long text here. " * 9).strip() + " More.",
