@@ -6,15 +6,13 @@ containment the necessary prefix of a window is its rarest word, so documents an
 only where a document has that word. The place fixes where the window would have to begin, which
 gives the length and positional bounds, and the words there are compared one by one.
 
-Documents stay where they lie: the windows come to them in blocks of bounded size, each small
-enough to send to every executor, so a benchmark of any size is searched completely. Only the
-places found are shuffled.
+Documents stay where they lie if the windows are few enough to send to every executor; then only the
+places found are shuffled. For a larger benchmark the places of anchors are shuffled with the words around them,
+after a bitmap of fixed size has ruled out most other words. Either way documents are searched once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +21,10 @@ from shelfsync.session import new_run_id, work_path
 from shelfsync.sources.snapshots import materialize
 
 WINDOW = 10
-# Windows sent to the executors at once; some hundred bytes each.
-BLOCK = 50_000
+# Words and item ids of the windows that may be sent to every executor; some ten bytes each.
+MOST_SENT = 600_000
+# Rows of 64 bits each in the bitmap of anchors, so that it never exceeds 16 MB.
+_BITMAP_ROWS = 2**20
 # Stands for the document itself among its words; no word holds a space.
 _WHOLE = " "
 
@@ -54,6 +54,41 @@ def _with_rarest(found: DataFrame, tokens: DataFrame, work_root: str) -> DataFra
     return places.join(counts, "anchor", "left").groupBy("window", "items").agg(F.min(rarity).alias("rarest")).select("window", "items", "rarest.anchor", "rarest.place")
 
 
+def _places_by_broadcast(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """(id, whole, start, length, items): where windows occur, and one row for each document itself."""
+    # Each document also meets one row that stands for itself, so that those without a hit remain.
+    itself = rows.sparkSession.range(1).select(
+        F.lit(None).cast(index.schema["window"].dataType).alias("window"), F.lit(None).cast(index.schema["items"].dataType).alias("items"),
+        F.lit(_WHOLE).alias("anchor"), F.lit(0).alias("place"),
+    )
+    placed = rows.select("*", F.posexplode(F.array_append("tokens", F.lit(_WHOLE))).alias("at", "anchor"))
+    start, length = F.col("at") - F.col("place"), F.size("window")
+    fits = (start >= 0) & (start + length <= F.col("n_words"))
+    equal = F.slice("tokens", start + 1, F.greatest(length, F.lit(0))) == F.col("window")
+    return (
+        placed.join(F.broadcast(index.unionByName(itself)), "anchor")
+        .where(F.when(F.col("window").isNull(), True).when(fits, equal).otherwise(False))
+        .select("id", F.when(F.col("window").isNull(), F.struct("kept", "n_words")).alias("whole"), start.alias("start"), length.alias("length"), "items")
+    )
+
+
+def _places_by_shuffle(rows: DataFrame, index: DataFrame) -> DataFrame:
+    """The same for any number of windows. ``rows`` is a written table, as it is read twice."""
+    hashed = F.xxhash64("anchor")
+    row, bit = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_ROWS)), F.pmod(hashed, F.lit(64)).cast("int")
+    set_bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = index.groupBy(row.alias("row")).agg(F.bit_or(set_bit).alias("bits"))
+    words_at = rows.select("id", "tokens", F.posexplode("tokens").alias("at", "anchor")).withColumn("row", row)
+    likely = words_at.join(F.broadcast(bits), "row").where(F.getbit("bits", bit) == 1)
+    first = F.greatest(F.col("at") - WINDOW + 1, F.lit(0))
+    around = likely.select("id", "at", "anchor", first.alias("first"), F.slice("tokens", first + 1, F.lit(2 * WINDOW - 1)).alias("around"))
+
+    start, length = F.col("at") - F.col("place"), F.size("window")
+    equal = F.slice("around", F.greatest(start - F.col("first"), F.lit(0)) + 1, length) == F.col("window")
+    places = around.join(index, "anchor").where((start >= 0) & equal).select("id", start.alias("start"), length.alias("length"), "items")
+    return rows.select("id", F.struct("kept", "n_words").alias("whole")).unionByName(places, allowMissingColumns=True)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """Per document: the columns ``keep`` as the struct ``kept``, ``n_words``, ``n_hit`` (words
     inside any occurrence of a window) and ``items`` (sorted ids with an occurrence, as strings).
@@ -63,32 +98,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, keep: list[str], t
     work_root = work_path(docs.sparkSession, "decontamination", new_run_id())
     tokens = docs.select(F.struct(*keep).alias("kept"), _tokens(F.col(text)).alias("tokens"))
     index = materialize(_with_rarest(windows(benchmark), tokens, work_root), f"{work_root}/windows")
-    blocks = max(1, -(-index.count() // BLOCK))
+    sent = index.agg(F.sum(F.size("window") + F.size("items"))).first()[0] or 0
 
     rows = tokens.select(F.monotonically_increasing_id().alias("id"), "kept", "tokens", F.size("tokens").alias("n_words"))
-    if blocks > 1:
-        # Written, the rows keep their numbers in every block, and no text is split again.
-        rows = materialize(rows, f"{work_root}/documents")
-    # Each document also meets one row that stands for itself, so that those without a hit remain.
-    itself = docs.sparkSession.range(1).select(
-        F.lit(None).cast(index.schema["window"].dataType).alias("window"), F.lit(None).cast(index.schema["items"].dataType).alias("items"),
-        F.lit(_WHOLE).alias("anchor"), F.lit(0).alias("place"),
-    )
-    placed = rows.select("*", F.posexplode(F.array_append("tokens", F.lit(_WHOLE))).alias("at", "anchor"))
-
-    def search(block: int) -> DataFrame:
-        part = index.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block)
-        part = part.unionByName(itself) if block == 0 else part
-        start, length = F.col("at") - F.col("place"), F.size("window")
-        fits = (start >= 0) & (start + length <= F.col("n_words"))
-        equal = F.slice("tokens", start + 1, F.greatest(length, F.lit(0))) == F.col("window")
-        return (
-            placed.join(F.broadcast(part), "anchor")
-            .where(F.when(F.col("window").isNull(), True).when(fits, equal).otherwise(False))
-            .select("id", F.when(F.col("window").isNull(), F.struct("kept", "n_words")).alias("whole"), start.alias("start"), length.alias("length"), "items")
-        )
-
-    found = reduce(DataFrame.unionByName, [search(block) for block in range(blocks)])
+    found = _places_by_broadcast(rows, index) if sent <= MOST_SENT else _places_by_shuffle(materialize(rows, f"{work_root}/documents"), index)
     hits = found.groupBy("id").agg(
         F.max("whole").alias("whole"),
         F.array_sort(F.collect_set(F.when(F.col("items").isNotNull(), F.struct("start", "length")))).alias("places"),

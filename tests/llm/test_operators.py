@@ -143,10 +143,12 @@ def test_benchmark_passages(spark, docs, empty):
     assert rows_of(kept.select("doc_id")) == rows_of(docs.select("doc_id").where("doc_id is null or doc_id not in (4, 7, 8)"))
 
 
-def test_windows_in_several_blocks(spark, docs, monkeypatch):
+def test_benchmark_too_large_to_send(spark, docs, monkeypatch):
+    whole = TEXTS[7].replace("\n", " ").split()
     items = [(i, prose(i, 40)) for i in range(1, 9)]
+    items += [(20, "Two WORDS"), (21, " ".join(whole[:12])), (22, " ".join(whole[-10:])), (23, " ".join(whole[:3])), (24, None), (25, "")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    monkeypatch.setattr(decontamination, "BLOCK", 60)
+    monkeypatch.setattr(decontamination, "MOST_SENT", 0)
     docs = docs.repartition(5)  # rows that a shuffle deals out, in any order
     assert rows_of(decontamination.contamination_report(docs, benchmark)) == expected(docs, lambda t: plain.contamination(t, items))
 
