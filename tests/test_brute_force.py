@@ -7,6 +7,7 @@ import math
 
 import pandas as pd
 from pyspark.sql import functions as F
+from rows import as_rows
 
 from shelfsync import clients, schemas
 from shelfsync.jobs import analytics, catalog, learned, marking, quality
@@ -230,3 +231,30 @@ def test_learned_labels_come_from_the_saved_model(spark, sf001, odd, monkeypatch
     labels = {r.doc_id: r.predicted for r in classifier.predict(model, docs, ["doc_id"], "course_id", "question_text").collect()}
     asked = {r.doc_id: (r.route, labels[r.doc_id] if r.route == "model" else r.new_label, r.updated) for r in backfill_jobs.backfill_labels(spark, sf001).collect()}
     assert got == asked and any(route == "model" for route, _, _ in got.values())
+
+
+def test_labels_weighed_in_parts(spark, monkeypatch):
+    """Documents and token counts of one course meet in many parts, and the sums stay the same. All texts are made up."""
+    from shelfsync.operators import classifier
+
+    rows = [(str(i), 1 + i % 2, 10 + i % 3, f"w{i % 3} w{i % 5} w{i % 7} w{i % 3}") for i in range(60)] + [("none", 1, 10, None), ("far", None, 11, "w1")]
+    docs = spark.createDataFrame(rows, "doc_id string, course_id long, outcome_id long, question_text string")
+
+    def results():
+        model = classifier.train(docs, "course_id", "outcome_id", "question_text")
+        tokenized = docs.select("doc_id", F.col("course_id").alias("group"), classifier.tokens(F.col("question_text")).alias("tokens"))
+        return as_rows(model.evidence(tokenized, ["doc_id"]).collect())
+
+    counts = collections.defaultdict(collections.Counter)
+    for _, course, label, text in rows:
+        counts[course, label].update((text or "").split())
+    wanted = [
+        (doc, label, sum(math.log1p(c[t]) for t in text.split()))
+        for doc, course, _, text in rows if text and course
+        for (of, label), c in counts.items() if of == course and any(c[t] for t in text.split())
+    ]
+    assert results() == as_rows(wanted)
+    monkeypatch.setattr(classifier, "PART_DOCUMENTS", 7)
+    monkeypatch.setattr(classifier, "PART_COUNTS", 4)
+    monkeypatch.setattr(classifier, "_CELLS", 9)
+    assert results() == as_rows(wanted)
