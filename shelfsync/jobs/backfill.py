@@ -93,11 +93,6 @@ def backfill_table(
     return BackfillResult(decisions, tables.update_labels(table, decisions), counts.get["processed"], counts.get["updated"])
 
 
-def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    lake = Lake(spark, root)
-    return questions.documents(lake.questions), lake.outcome_history
-
-
 def _unlabelled_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Only the documents that need a label, filtered before the dedup shuffle."""
     lake = Lake(spark, root)
@@ -106,10 +101,10 @@ def _unlabelled_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 
 def saved_inputs(spark: SparkSession, root: str, run: BackfillRun) -> tuple[BucketedTable, DataFrame]:
     """The typed documents as a table of the run's own, and the label history."""
-    docs, history = _inputs(spark, root)
+    lake = Lake(spark, root)
     table = tables.question_table(spark, f"{run.root}/documents")
-    table.replace(docs)
-    return table, history
+    tables.load_lines(table, lake.questions)
+    return table, lake.outcome_history
 
 
 def select_unlabelled_questions(spark: SparkSession, root: str, ders_id: int | None = None, kitap_id: int | None = None) -> DataFrame:

@@ -21,6 +21,12 @@ def question_table(spark: SparkSession, root: str, **sizes: int) -> BucketedTabl
     return BucketedTable(spark, root, schemas.DOCUMENTS, ["doc_id"], **sizes)
 
 
+def load_lines(table: BucketedTable, lines: DataFrame) -> None:
+    """Make the documents of export lines the whole content of the table."""
+    # The typed documents take about as much room as the lines; twice that leaves some to grow.
+    table.replace(questions.lines_of_documents(lines), questions.once, 2 * snapshots.bytes_of(lines))
+
+
 def merge_question_batch(table: BucketedTable, quarantine_root: str, batch_lines: DataFrame) -> DataFrame:
     """Merge export lines into the table and return its new content.
 
@@ -28,12 +34,12 @@ def merge_question_batch(table: BucketedTable, quarantine_root: str, batch_lines
     """
     snapshots.append_store(questions.quarantine(batch_lines), quarantine_root)
     incoming = snapshots.materialize(questions.documents(batch_lines), f"{table.root}/incoming")
-    return table.read(table.update(incoming, questions.merge_documents))
+    return table.read(table.update(incoming, questions.merge_documents, dealt=True))
 
 
 def update_labels(table: BucketedTable, decisions: DataFrame) -> DataFrame:
     """Set the labels that ``decisions``, a written table, gives to documents; returns the new content."""
-    return table.read(table.update(decisions.where(F.col("updated")), bf.apply_label_updates))
+    return table.read(table.update(decisions.where(F.col("updated")), bf.apply_label_updates, dealt=True))
 
 
 def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:

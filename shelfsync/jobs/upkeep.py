@@ -26,14 +26,14 @@ def load_questions(spark: SparkSession, root: str, name: str) -> tuple[Lake, Buc
     """The input tables, and their export as a new table for a run of the job ``name``."""
     lake = Lake(spark, root)
     table = tables.question_table(spark, session.work_path(spark, name, session.new_run_id(), "documents"))
-    table.replace(questions.documents(lake.questions))
+    tables.load_lines(table, lake.questions)
     return lake, table
 
 
 def change_in(table: BucketedTable, changes: DataFrame) -> DataFrame:
     """Write ``changes``, a row per changed document with its new values, into the table; returns its new content."""
     changes = snapshots.materialize(changes, f"{table.root}/changes")
-    return table.read(table.update(changes, upkeep.with_changes))
+    return table.read(table.update(changes, upkeep.with_changes, dealt=True))
 
 
 def fill_missing_courses_in(table: BucketedTable, books: DataFrame) -> DataFrame:
@@ -44,8 +44,8 @@ def fill_missing_courses_in(table: BucketedTable, books: DataFrame) -> DataFrame
 def remove_retired_books_in(table: BucketedTable, books: DataFrame, legacy_books: DataFrame) -> DataFrame:
     """Take out the documents of deleted and superseded books. They are added to the archive beside the table first."""
     removed = snapshots.materialize(upkeep.retired_documents(table.read(), books, legacy_books), f"{table.root}/removed")
-    retired_archive(table).update(removed, lambda kept, new: upkeep.without(kept, new).unionByName(new))
-    return table.read(table.update(removed, upkeep.without))
+    retired_archive(table).update(removed, lambda kept, new: upkeep.without(kept, new).unionByName(new), dealt=True)
+    return table.read(table.update(removed, upkeep.without, dealt=True))
 
 
 def retired_archive(table: BucketedTable) -> BucketedTable:

@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfsync.operators.lookup import one_row_per_key
-from shelfsync.sources.buckets import BucketedTable
-from shelfsync.sources.snapshots import materialize
+from shelfsync.sources.buckets import FIRST_BUCKETS, BucketedTable, enough_buckets
+from shelfsync.sources.snapshots import bytes_of, materialize
 
 REPLY_KEY = "reply_key"
 
@@ -101,9 +101,9 @@ def _caller(client_factory: Callable[[], BatchClient], pace: Pace) -> Callable[[
     return run
 
 
-def reply_store(spark: SparkSession, store: str, reply_schema: StructType) -> BucketedTable:
-    """The saved replies below ``store``, each with the digest of its input's key."""
-    return BucketedTable(spark, f"{store}/replies", StructType([StructField(REPLY_KEY, StringType()), *reply_schema.fields]), [REPLY_KEY])
+def reply_store(spark: SparkSession, store: str, reply_schema: StructType, buckets: int = FIRST_BUCKETS) -> BucketedTable:
+    """The saved replies below ``store``, each with the digest of its input's key. A new store starts with ``buckets``."""
+    return BucketedTable(spark, f"{store}/replies", StructType([StructField(REPLY_KEY, StringType()), *reply_schema.fields]), [REPLY_KEY], buckets)
 
 
 def call_and_save(
@@ -115,16 +115,21 @@ def call_and_save(
     partitions: int | None = None,
     waves: int = 1,
     pace: Pace = Pace(),
+    distinct: bool = False,
 ) -> DataFrame:
     """Call the client for every distinct input without a saved reply; return the replies to ``inputs``.
 
     ``inputs`` holds the key columns plus whatever the client needs. ``reply_schema`` must
-    contain the key columns. ``partitions`` caps the number of concurrent callers.
+    contain the key columns. ``partitions`` caps the number of concurrent callers. ``distinct`` says that no two
+    inputs have the same key, which spares a shuffle of them.
     """
-    keyed = one_row_per_key(inputs.withColumn(REPLY_KEY, reply_key(keys)), [REPLY_KEY], copies=False)
+    keyed = inputs.withColumn(REPLY_KEY, reply_key(keys))
+    if not distinct:
+        keyed = one_row_per_key(keyed, [REPLY_KEY], copies=False)
     # Written once, as it is compared with the store before the calls and after them.
     asked = materialize(keyed, f"{store}/asked")
-    saved = reply_store(inputs.sparkSession, store, reply_schema)
+    # Replies take about as much room as what is asked.
+    saved = reply_store(inputs.sparkSession, store, reply_schema, enough_buckets(2 * bytes_of(asked)))
     todo = asked.join(saved.read_for(asked).select(REPLY_KEY), REPLY_KEY, "left_anti")
     if partitions := partitions or pace.partitions:
         todo = todo.repartition(partitions, REPLY_KEY)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from shelfsync import schemas
 from shelfsync.functions.http import parse_prediction, prediction_request_url
 from shelfsync.operators import remote
+from shelfsync.sources.buckets import with_matches
 
 QUESTION_KEY = ["book_id", "test_id", "question_no"]
 PAIR = ["course_id", "question_text"]
@@ -113,9 +114,9 @@ def predict_labels(
     waves: int = 1,
     pace: remote.Pace = remote.Pace(),
 ) -> DataFrame:
-    """Model labels per pair, from replies saved in ``store`` (pairs without a reply are sent once)."""
+    """Model labels per pair, from replies saved in ``store`` (pairs without a reply are sent once). ``requests`` has a row per pair."""
     replies = remote.call_and_save(
-        requests.select(*PAIR, "request_url"), PAIR, store, schemas.MODEL_REPLIES, client_factory, partitions, waves, pace
+        requests.select(*PAIR, "request_url"), PAIR, store, schemas.MODEL_REPLIES, client_factory, partitions, waves, pace, distinct=True
     )
     return replies.select(*PAIR, "status", parse_prediction(F.col("status"), F.col("body")).alias("label"))
 
@@ -143,8 +144,7 @@ def backfill_labels(routed: DataFrame, predictions: DataFrame) -> DataFrame:
 
 def apply_label_updates(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents with backfilled labels set by id; a written NULL stays NULL."""
-    updates = decisions.where("updated").select("doc_id", F.lit(True).alias("_matched"), F.col("new_label").alias("_new"))
-    joined = docs.join(updates, "doc_id", "left")
+    joined = with_matches(docs, decisions.where("updated"), "doc_id")
     return joined.select(
         "doc_id",
         "indexed_at",
@@ -153,7 +153,7 @@ def apply_label_updates(docs: DataFrame, decisions: DataFrame) -> DataFrame:
         "test_id",
         "question_no",
         "question_text",
-        F.when(F.col("_matched"), F.col("_new")).otherwise(F.col("outcome_id")).alias("outcome_id"),
+        F.when(F.col("_match").isNotNull(), F.col("_match.new_label")).otherwise(F.col("outcome_id")).alias("outcome_id"),
     )
 
 

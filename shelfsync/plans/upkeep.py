@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsync.plans import backfill as bf
+from shelfsync.sources.buckets import with_matches, within_buckets
 
 
 def missing(number: str | Column) -> Column:
@@ -20,13 +21,14 @@ def missing(number: str | Column) -> Column:
 
 def with_changes(docs: DataFrame, changes: DataFrame) -> DataFrame:
     """``docs`` with the values of ``changes``, which has a row per changed document: its id and the changed columns."""
-    new = changes.select("doc_id", F.struct(*[c for c in changes.columns if c != "doc_id"]).alias("_new"))
-    value = {c: F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c) for c in changes.columns if c != "doc_id"}
-    return docs.join(new, "doc_id", "left").select(*[value.get(c, F.col(c)) for c in docs.columns])
+    new = F.col("_match")
+    value = {c: F.when(new.isNotNull(), new[c]).otherwise(F.col(c)).alias(c) for c in changes.columns if c not in within_buckets(docs, "doc_id")}
+    return with_matches(docs, changes, "doc_id").select(*[value.get(c, F.col(c)) for c in docs.columns])
 
 
 def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    return docs.join(removed.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keys = [c for c in removed.columns if c in within_buckets(docs, "doc_id")]
+    return with_matches(docs, removed.select(*keys), "doc_id").where("_match is null").select(*docs.columns)
 
 
 def courses_to_fill(docs: DataFrame, books: DataFrame) -> DataFrame:

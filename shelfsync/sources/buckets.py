@@ -27,6 +27,37 @@ MOST_FILES = 24
 _BUCKET = "_bucket"
 
 
+def within_buckets(rows: DataFrame, *keys: str) -> list[str]:
+    """What to group ``rows`` by: ``keys``, and the bucket first if the rows were dealt to buckets, so that
+    they stay where they are."""
+    return [_BUCKET, *keys] if _BUCKET in rows.columns else list(keys)
+
+
+def with_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """``rows`` with, as the struct ``_match``, the row of ``others`` that has their key, or null.
+
+    Of rows dealt to buckets each key must have one. They are grouped instead of joined, as Spark deals the rows
+    of a join anew.
+    """
+    found = F.struct(*[c for c in others.columns if c != _BUCKET])
+    others = others.where(F.col(key).isNotNull())
+    if _BUCKET not in rows.columns:
+        return rows.join(others.select(key, found.alias("_match")), key, "left").select(*rows.columns, "_match")
+    keys = within_buckets(rows, key)
+    own = rows.select(*keys, F.struct(*[c for c in rows.columns if c != _BUCKET]).alias("_row"))
+    found = others.select(*keys, found.alias("_match"))
+    both = own.unionByName(found, allowMissingColumns=True)
+    grouped = both.groupBy(*keys).agg(*[F.any_value(c, ignoreNulls=True).alias(c) for c in ("_row", "_match")])
+    return grouped.where("_row is not null").select(_BUCKET, "_row.*", "_match").select(*rows.columns, "_match")
+
+
+def enough_buckets(size: int, buckets: int = FIRST_BUCKETS, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """``buckets``, doubled until they hold ``size`` bytes."""
+    while buckets * bucket_bytes < size:
+        buckets *= 2
+    return buckets
+
+
 class ConflictError(RuntimeError):
     """Another write has changed the same buckets meanwhile."""
 
@@ -67,17 +98,22 @@ class BucketedTable:
         version = version or self.current()
         wanted = version.files if buckets is None else {b: version.files.get(b, []) for b in buckets}
         paths = [f"{self.root}/{path}" for files in wanted.values() for path, _ in files]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema).limit(0)
 
     def read_for(self, rows: DataFrame) -> DataFrame:
         """The buckets that the keys of ``rows`` fall into; they hold other keys as well."""
         version = self.current()
         return self.read(version, self._touched(rows, version))
 
-    def replace(self, rows: DataFrame) -> Version:
-        """Make ``rows`` the whole content."""
+    def replace(self, rows: DataFrame, unite: Callable[[DataFrame], DataFrame] | None = None, expected_bytes: int = 0) -> Version:
+        """Make ``rows`` the whole content.
+
+        ``unite`` may make one of several rows of a key. It gets the rows dealt to buckets and should group them
+        by ``within_buckets``, so that they are shuffled once. With ``expected_bytes``, about the size of the content,
+        a large table gets enough buckets at once instead of being written twice.
+        """
         base = self.current()
-        return self._publish(base, self._fitted(rows, base.buckets), None)
+        return self._publish(base, self._fitted(rows, enough_buckets(expected_bytes, base.buckets, self._bucket_bytes), unite), None)
 
     def append(self, rows: DataFrame) -> Version:
         """Add ``rows``. Appends of several writers never disturb each other."""
@@ -93,21 +129,28 @@ class BucketedTable:
                 if later.buckets != base.buckets:
                     new = self._write(self.read(Version(0, base.buckets, new)), later.buckets)
                 base = later
-        if added.bytes > 2 * added.buckets * self._bucket_bytes:
+        if added.bytes > added.buckets * self._bucket_bytes:
             return self._publish(added, self._fitted(self.read(added), added.buckets), None)
         crowded = [b for b, files in added.files.items() if len(files) > MOST_FILES]
         return self._publish(added, (added.buckets, self._write(self.read(added, crowded), added.buckets)), crowded) if crowded else added
 
-    def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Version:
+    def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], dealt: bool = False) -> Version:
         """Rewrite the buckets that the keys of ``changes`` fall into, as ``merge(their rows, changes)``.
 
         ``changes`` is read twice, so it should be a written table. ``merge`` must not move rows to other keys.
+        With ``dealt`` it gets both dealt to buckets and must match them by ``with_matches`` or group them by
+        ``within_buckets``; its result is then written without another shuffle.
         """
         base = self.current()
         touched = self._touched(changes, base)
         if not touched:
             return base
-        return self._publish(base, (base.buckets, self._write(merge(self.read(base, touched), changes), base.buckets)), touched)
+        rows = self.read(base, touched)
+        if dealt:
+            merged = self._save(merge(self._dealt(rows, base.buckets), self._dealt(changes, base.buckets)), base.buckets)
+        else:
+            merged = self._write(merge(rows, changes), base.buckets)
+        return self._publish(base, (base.buckets, merged), touched)
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
@@ -117,9 +160,15 @@ class BucketedTable:
 
     def _write(self, rows: DataFrame, buckets: int) -> dict[int, list[tuple[str, int]]]:
         """The files that ``rows`` were written to, by bucket."""
+        return self._save(self._dealt(rows.select(*self.schema.names), buckets), buckets)
+
+    def _dealt(self, rows: DataFrame, buckets: int) -> DataFrame:
+        return rows.withColumn(_BUCKET, self._bucket(buckets)).repartition(_BUCKET)
+
+    def _save(self, dealt: DataFrame, buckets: int) -> dict[int, list[tuple[str, int]]]:
         folder = f"data/{snapshots.new_version()}"
-        dealt = rows.select(*self.schema.names, self._bucket(buckets).alias(_BUCKET)).repartition(_BUCKET)
-        dealt.write.partitionBy(_BUCKET).parquet(f"{self.root}/{folder}")
+        rows = dealt.select(*self.schema.names, self._bucket(buckets).alias(_BUCKET))
+        rows.write.partitionBy(_BUCKET).parquet(f"{self.root}/{folder}", compression=snapshots.COMPRESSION)
         fs, pattern = snapshots.hadoop_path(self.spark, f"{self.root}/{folder}/{_BUCKET}=*/part-*")
         files: dict[int, list[tuple[str, int]]] = {}
         for status in fs.globStatus(pattern) or []:
@@ -128,15 +177,12 @@ class BucketedTable:
             files.setdefault(int(bucket.split("=")[1]), []).append((f"{folder}/{bucket}/{path.getName()}", status.getLen()))
         return files
 
-    def _fitted(self, rows: DataFrame, buckets: int) -> tuple[int, dict[int, list[tuple[str, int]]]]:
+    def _fitted(self, rows: DataFrame, buckets: int, unite: Callable[[DataFrame], DataFrame] | None = None) -> tuple[int, dict[int, list[tuple[str, int]]]]:
         """``rows`` written to ``buckets`` buckets, or to more if those turn out too large."""
-        files = self._write(rows, buckets)
-        needed = Version(0, buckets, files).bytes / self._bucket_bytes
-        if needed <= buckets:
+        files = self._save(unite(self._dealt(rows, buckets)), buckets) if unite else self._write(rows, buckets)
+        if Version(0, buckets, files).bytes <= buckets * self._bucket_bytes:
             return buckets, files
-        more = buckets
-        while more < needed:
-            more *= 2
+        more = enough_buckets(Version(0, buckets, files).bytes, buckets, self._bucket_bytes)
         return more, self._write(self.read(Version(0, buckets, files)), more)
 
     def _publish(self, base: Version, written: tuple[int, dict[int, list[tuple[str, int]]]], touched: list[int] | None) -> Version:

@@ -16,6 +16,7 @@ from shelfsync import schemas
 from shelfsync.functions import json as js
 from shelfsync.functions.ids import json_integer_member
 from shelfsync.operators.lookup import one_row_per_key
+from shelfsync.sources.buckets import within_buckets
 
 # Member names of an index document and the typed columns they feed.
 NUMERIC_MEMBERS = {
@@ -54,10 +55,18 @@ def documents(lines: DataFrame, where: Column | None = None) -> DataFrame:
     ``where`` keeps only documents matching a condition on the typed columns. It is applied
     before the dedup shuffle, which is exact because the lines of one document are copies.
     """
+    return once(lines_of_documents(lines, where))
+
+
+def lines_of_documents(lines: DataFrame, where: Column | None = None) -> DataFrame:
+    """Typed question documents, one per line, so that repeated lines give copies."""
     parsed = parse_lines(lines).where(F.col("is_document"))
-    if where is not None:
-        parsed = parsed.where(where)
-    return one_row_per_key(parsed.select(*DOCUMENT_COLUMNS), ["doc_id"])
+    return (parsed if where is None else parsed.where(where)).select(*DOCUMENT_COLUMNS)
+
+
+def once(docs: DataFrame) -> DataFrame:
+    """Of the copies of a document one."""
+    return one_row_per_key(docs, within_buckets(docs, "doc_id"))
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -87,11 +96,11 @@ def merge_documents(current: DataFrame, incoming: DataFrame) -> DataFrame:
     batch row wins a tie, so merging the same batch twice changes nothing. The choice is one
     partial aggregate per id (``max_by``), so overlapping batches never duplicate a document.
     """
-    tagged = current.select(*DOCUMENT_COLUMNS, F.lit(0).alias("_from_batch")).unionByName(
-        incoming.select(*DOCUMENT_COLUMNS, F.lit(1).alias("_from_batch"))
-    )
+    keys = within_buckets(current, "doc_id")
+    columns = [*keys[:-1], *DOCUMENT_COLUMNS]
+    tagged = current.select(*columns, F.lit(0).alias("_from_batch")).unionByName(incoming.select(*columns, F.lit(1).alias("_from_batch")))
     row = F.struct(*[F.col(c) for c in DOCUMENT_COLUMNS])
-    merged = tagged.groupBy("doc_id").agg(F.max_by(row, F.struct("indexed_at", "_from_batch")).alias("_row"))
+    merged = tagged.groupBy(*keys).agg(F.max_by(row, F.struct("indexed_at", "_from_batch")).alias("_row"))
     return merged.select(*[F.col(f"_row.{c}").alias(c) for c in DOCUMENT_COLUMNS])
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "version="
+# Texts take about half the room that they take with Spark's default.
+COMPRESSION = "zstd"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -47,6 +49,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def bytes_of(df: DataFrame) -> int:
+    """The size of the files that ``df`` reads; 0 if it reads none."""
+    sizes = (fs.getFileStatus(path).getLen() for fs, path in (hadoop_path(df.sparkSession, file) for file in df.inputFiles()))
+    return sum(sizes)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     fs, hpath = hadoop_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
@@ -60,6 +68,8 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", **options: str) -> s
     """Write ``df`` as a new version below ``root`` and return its path."""
     path = f"{root.rstrip('/')}/{VERSION_PREFIX}{new_version()}"
     writer = df.write.format(fmt)
+    if fmt == "parquet":
+        writer = writer.option("compression", COMPRESSION)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(path)

@@ -118,3 +118,30 @@ def test_a_small_batch_opens_few_of_the_saved_replies(spark, tmp_path):
     assert 1 == len(opened.inputFiles()) < len(saved.read().inputFiles())
     again = remote.call_and_save(numbers(spark, [7, 900], "x"), ["id"], store, NUMBERS, Echo)
     assert as_rows(again.collect()) == [(7, "x"), (900, "x")] and saved.read().count() == 501
+
+
+def shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_loads_and_updates_shuffle_documents_once(spark, tmp_path, monkeypatch):
+    """The rows are dealt to buckets once, and merging and writing them leaves them there."""
+    table = tables.question_table(spark, str(tmp_path))
+    written = []
+    save = BucketedTable._save
+    monkeypatch.setattr(BucketedTable, "_save", lambda self, dealt, buckets: written.append(shuffles(dealt)) or save(self, dealt, buckets))
+    lines = spark.range(300).select((F.col("id") % 100).cast("string").alias("doc_id"), F.lit("2025-01-01").cast("timestamp").alias("indexed_at"), F.format_string('{"SoruMetin":"made up %s"}', (F.col("id") % 100).cast("string")).alias("body"))
+    tables.load_lines(table, lines)
+    assert table.read().count() == 100 and written == [1]
+    decisions = spark.createDataFrame([("7", "model", 5, True)], "doc_id string, route string, new_label long, updated boolean")
+    new = tables.update_labels(table, decisions)
+    # The changes are shuffled too.
+    assert written == [1, 2]
+    assert as_rows(new.where("outcome_id is not null").select("doc_id", "outcome_id").collect()) == [("7", 5)]
+    assert new.count() == 100
+
+
+def test_a_large_load_gets_its_buckets_at_once(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), NUMBERS, ["id"], buckets=1, bucket_bytes=2000)
+    assert table.replace(numbers(spark, range(10), "a"), expected_bytes=7000).buckets == 4
+    assert table.read().count() == 10
