@@ -258,3 +258,23 @@ def test_labels_weighed_in_parts(spark, monkeypatch):
     monkeypatch.setattr(classifier, "PART_COUNTS", 4)
     monkeypatch.setattr(classifier, "_CELLS", 9)
     assert results() == as_rows(wanted)
+
+
+def test_folds_are_judged_by_the_others(spark, tmp_path):
+    """A fold's model equals one trained without its documents. All texts are made up."""
+    from shelfsync.operators import classifier
+
+    rows = [(str(i), i % 3, 1 + i % 2, 10 + i % 4, f"w{i % 5} w{i % 7} only{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id string, fold int, course_id long, outcome_id long, question_text string")
+    columns = ("course_id", "outcome_id", "question_text")
+    folded = classifier.train_by_fold(docs, *columns, F.col("fold"), 3, str(tmp_path))
+    # The counts are those of the fold itself, one row each, however many folds there are.
+    assert folded.counts.agg(F.sum("n")).first()[0] == 3 * len(rows)
+    tokens = classifier.tokens(F.col("question_text")).alias("tokens")
+    for fold in range(3):
+        plain, own = classifier.train(docs.where(F.col("fold") != fold), *columns), docs.where(F.col("fold") == fold)
+        of_fold = F.struct(F.col("course_id").alias("group"), F.col("fold")).alias("group")
+        wanted = plain.evidence(own.select("doc_id", F.col("course_id").alias("group"), tokens), ["doc_id"])
+        assert as_rows(folded.evidence(own.select("doc_id", of_fold, tokens), ["doc_id"]).collect()) == as_rows(wanted.collect())
+        labels = folded.labels.where(F.col("group.fold") == fold).withColumn("group", F.col("group.group"))
+        assert as_rows(labels.collect()) == as_rows(plain.labels.collect())
