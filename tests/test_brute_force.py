@@ -260,6 +260,18 @@ def test_labels_weighed_in_parts(spark, monkeypatch):
     assert results() == as_rows(wanted)
 
 
+def test_label_sums_are_shuffled_once(spark):
+    """They are dealt by document, so adding them up and joining the documents needs no other shuffle. All texts are made up."""
+    from shelfsync.operators import classifier
+
+    docs = spark.createDataFrame([("a", 1, 10, "w1 w2"), ("b", 1, 11, "w2 w3")], "doc_id string, course_id long, outcome_id long, question_text string")
+    model = classifier.train(docs, "course_id", "outcome_id", "question_text")
+    sums = model.evidence(docs.select("doc_id", F.col("course_id").alias("group"), classifier.tokens(F.col("question_text")).alias("tokens")), ["doc_id"])
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    after = plan[: plan.index("FlatMapCoGroupsInPandas")]
+    assert after.count("Exchange") == after.count("Exchange hashpartitioning(doc_id") == 1 and "label" not in after[after.index("Exchange") :].splitlines()[0]
+
+
 def test_folds_are_judged_by_the_others(spark, tmp_path):
     """A fold's model equals one trained without its documents. All texts are made up."""
     from shelfsync.operators import classifier
