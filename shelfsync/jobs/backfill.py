@@ -50,28 +50,35 @@ class BackfillRun:
 
 
 class BackfillResult(NamedTuple):
-    """The decisions and the documents as written, and how many documents were processed and updated."""
+    """The decisions and the documents as written, and how many documents were processed and updated, and how many
+    got another label than they had."""
 
     decisions: DataFrame
     snapshot: DataFrame
     processed: int
     updated: int
+    changed: int
 
 
 def decide(
-    docs: DataFrame,
+    table: BucketedTable,
     history: DataFrame,
     run: BackfillRun,
     ders_id: int | None = None,
     kitap_id: int | None = None,
 ) -> DataFrame:
-    """Route and label the selected documents; model replies are saved in ``run.store`` first."""
-    routed = bf.route_questions(bf.select_unlabelled(docs, ders_id, kitap_id), bf.first_history_label(history))
-    # Written once: the calls, the saved pairs and the decisions all start from it.
+    """Route and label the selected documents of a table; model replies are saved in ``run.store`` first.
+
+    Texts are long, so a digest stands for each while the documents are matched with the history and the replies. Only
+    the model needs the texts themselves, each once, and one document of each is looked up for that.
+    """
+    selected = bf.with_pair_keys(bf.select_unlabelled(table.read(), ders_id, kitap_id))
+    routed = bf.route_questions(selected, bf.first_history_label(history), "pair").select("doc_id", "route", "history_label", "outcome_id", "pair")
+    # Written once: the calls and the decisions both start from it.
     routed = snapshots.materialize(routed, f"{run.root}/routed")
-    requests = bf.prediction_requests(routed, run.model_url)
-    predictions = bf.predict_labels(requests, run.store, run.client_factory, run.partitions, run.waves, run.pace)
-    return bf.backfill_labels(routed, predictions)
+    firsts = routed.where("route = 'model'").groupBy("pair").agg(F.min(F.struct("doc_id")).alias("first"))
+    labels = bf.predict_pairs(table.matching(firsts.select("first.doc_id")), run.model_url, run.store, run.client_factory, run.partitions, run.waves, run.pace)
+    return bf.decisions(routed, labels)
 
 
 def backfill_table(
@@ -81,16 +88,20 @@ def backfill_table(
     ders_id: int | None = None,
     kitap_id: int | None = None,
 ) -> BackfillResult:
-    """Decide labels, save the decisions and write the labels into the table of documents.
+    """Decide labels, save the decisions and write the labels that change into the table of documents.
 
     The documents are counted while the decisions are written.
     """
     counts = Observation()
-    observed = decide(table.read(), history, run, ders_id, kitap_id).observe(
-        counts, F.count(F.lit(1)).alias("processed"), F.count_if("updated").alias("updated")
+    observed = decide(table, history, run, ders_id, kitap_id).observe(
+        counts,
+        F.count(F.lit(1)).alias("processed"),
+        F.count_if("updated").alias("updated"),
+        F.count_if(F.col("changed") & F.col("doc_id").isNotNull()).alias("changed"),
     )
     decisions = snapshots.materialize(observed, f"{run.root}/decisions")
-    return BackfillResult(decisions, tables.update_labels(table, decisions), counts.get["processed"], counts.get["updated"])
+    after = tables.update_labels(table, decisions.where("changed"))
+    return BackfillResult(decisions.drop("changed"), after, counts.get["processed"], counts.get["updated"], counts.get["changed"])
 
 
 def _unlabelled_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -178,13 +189,9 @@ def backfill_until_stable(spark: SparkSession, root: str, max_rounds: int = 10)
     table, history = saved_inputs(spark, root, run)
     rows = []
     for round_no in range(1, max_rounds + 1):
-        before = table.read()
         result = backfill_table(table, history, run)
-        before = before.select("doc_id", F.col("outcome_id").alias("_before"))
-        changed = result.snapshot.join(before, "doc_id").where(~F.col("outcome_id").eqNullSafe(F.col("_before")))
-        n_changed = changed.count()
-        rows.append((round_no, result.processed, result.updated, n_changed))
-        if n_changed == 0:
+        rows.append((round_no, result.processed, result.updated, result.changed))
+        if result.changed == 0:
             break
     return spark.createDataFrame(rows, "round bigint, processed bigint, updated bigint, changed bigint")
 

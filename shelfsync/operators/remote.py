@@ -116,18 +116,22 @@ def call_and_save(
     waves: int = 1,
     pace: Pace = Pace(),
     distinct: bool = False,
+    written: bool = False,
+    returned: Sequence[str] | None = None,
 ) -> DataFrame:
     """Call the client for every distinct input without a saved reply; return the replies to ``inputs``.
 
     ``inputs`` holds the key columns plus whatever the client needs. ``reply_schema`` must
     contain the key columns. ``partitions`` caps the number of concurrent callers. ``distinct`` says that no two
-    inputs have the same key, which spares a shuffle of them.
+    inputs have the same key, which spares a shuffle of them, and ``written`` that they are distinct and come straight
+    from files, which spares another copy. ``returned`` names the columns to return, ``REPLY_KEY`` among them if wanted;
+    without long keys such as texts, the replies are cheap to find.
     """
     keyed = inputs.withColumn(REPLY_KEY, reply_key(keys))
-    if not distinct:
+    if not distinct and not written:
         keyed = one_row_per_key(keyed, [REPLY_KEY], copies=False)
     # Written once, as it is compared with the store before the calls and after them.
-    asked = materialize(keyed, f"{store}/asked")
+    asked = keyed if written else materialize(keyed, f"{store}/asked")
     # Replies take about as much room as what is asked.
     saved = reply_store(inputs.sparkSession, store, reply_schema, enough_buckets(2 * bytes_of(asked)))
     todo = asked.join(saved.read_for(asked).select(REPLY_KEY), REPLY_KEY, "left_anti")
@@ -137,5 +141,7 @@ def call_and_save(
     for wave in range(waves):
         part = todo.where(F.pmod(F.xxhash64(REPLY_KEY, F.lit("wave")), F.lit(waves)) == wave) if waves > 1 else todo
         saved.append(materialize(part.mapInPandas(caller, saved.schema), f"{store}/received"))
-    replies = saved.read_for(asked).join(asked.select(REPLY_KEY), REPLY_KEY, "left_semi")
-    return one_row_per_key(replies, [REPLY_KEY], copies=False).select(*reply_schema.names)
+    returned = list(returned or reply_schema.names)
+    found = saved.read_for(asked).select(REPLY_KEY, *[c for c in returned if c != REPLY_KEY])
+    replies = found.join(asked.select(REPLY_KEY), REPLY_KEY, "left_semi")
+    return one_row_per_key(replies, [REPLY_KEY], copies=False).select(*returned)

@@ -75,8 +75,16 @@ def first_history_label(history: DataFrame) -> DataFrame:
     )
 
 
-def route_questions(selected: DataFrame, history_labels: DataFrame) -> DataFrame:
-    """Selected documents with their ``route`` and, on the history route, ``history_label``."""
+def with_pair_keys(selected: DataFrame) -> DataFrame:
+    """Selected documents with ``pair``, a digest of course and text, in place of the text; null if the text is."""
+    pair = F.when(F.col("question_text").isNotNull(), remote.reply_key(PAIR))
+    return selected.withColumn("pair", pair).drop("question_text")
+
+
+def route_questions(selected: DataFrame, history_labels: DataFrame, text: str = "question_text") -> DataFrame:
+    """Selected documents with their ``route`` and, on the history route, ``history_label``.
+
+    ``text`` is the column that is null if the question's text is."""
     labels = history_labels.select(*QUESTION_KEY, F.col("label").alias("_history"))
     joined = selected.join(labels, QUESTION_KEY, "left")
     route = (
@@ -86,7 +94,7 @@ def route_questions(selected: DataFrame, history_labels: DataFrame) -> DataFrame
         )
         .when(F.col("_history").isNotNull(), F.lit("history"))
         .when(F.col("course_id").isNull() | (F.col("course_id") == 0), F.lit("skip_course"))
-        .when(F.col("question_text").isNull(), F.lit("null_text"))
+        .when(F.col(text).isNull(), F.lit("null_text"))
         .otherwise(F.lit("model"))
     )
     return joined.withColumn("route", route).withColumn(
@@ -121,24 +129,48 @@ def predict_labels(
     return replies.select(*PAIR, "status", parse_prediction(F.col("status"), F.col("body")).alias("label"))
 
 
+def predict_pairs(
+    pairs: DataFrame,
+    model_url: str,
+    store: str,
+    client_factory: Callable[[], remote.BatchClient],
+    partitions: int | None = None,
+    waves: int = 1,
+    pace: remote.Pace = remote.Pace(),
+) -> DataFrame:
+    """(pair, label) from replies saved in ``store``. ``pairs`` is a written table with a row per course and text."""
+    asked = pairs.select(*PAIR, prediction_request_url(model_url, F.col("course_id"), F.col("question_text")).alias("request_url"))
+    replies = remote.call_and_save(
+        asked, PAIR, store, schemas.MODEL_REPLIES, client_factory, partitions, waves, pace, written=True, returned=[remote.REPLY_KEY, "status", "body"]
+    )
+    return replies.select(F.col(remote.REPLY_KEY).alias("pair"), parse_prediction(F.col("status"), F.col("body")).alias("label"))
+
+
 def backfill_labels(routed: DataFrame, predictions: DataFrame) -> DataFrame:
     """Per selected document: route, the label it gets and whether it counts as updated."""
-    labels = predictions.select(remote.reply_key(PAIR).alias("_key"), F.col("label").alias("_predicted"))
-    # Pairs are distinct in ``predictions``, so the join never multiplies documents. Their digest is the
-    # key, and the texts stay behind.
-    keyed = routed.select("doc_id", "route", "history_label", F.when(F.col("route") == "model", remote.reply_key(PAIR)).alias("_key"))
-    joined = keyed.join(labels, "_key", "left")
+    labels = predictions.select(remote.reply_key(PAIR).alias("pair"), "label")
+    # The digest of a pair is the key, and the texts stay behind.
+    return decisions(with_pair_keys(routed), labels).drop("changed")
+
+
+def decisions(routed: DataFrame, labels: DataFrame) -> DataFrame:
+    """As ``backfill_labels``, for routed documents and model labels by ``pair``, and whether the label ``changed``."""
+    # Pairs are distinct in ``labels``, so the join never multiplies documents.
+    keyed = routed.select("doc_id", "route", "history_label", "outcome_id", F.when(F.col("route") == "model", F.col("pair")).alias("pair"))
+    joined = keyed.join(labels.select("pair", F.col("label").alias("_predicted")), "pair", "left")
     route = F.col("route")
     new_label = (
         F.when(route == "history", F.col("history_label"))
         .when(route == "null_text", F.lit(0).cast("bigint"))
         .when(route == "model", F.col("_predicted"))
     )
+    updated = route.isin("history", "null_text", "model")
     return joined.select(
         "doc_id",
         "route",
         new_label.alias("new_label"),
-        route.isin("history", "null_text", "model").alias("updated"),
+        updated.alias("updated"),
+        (updated & ~new_label.eqNullSafe(F.col("outcome_id"))).alias("changed"),
     )
 
 

@@ -11,7 +11,7 @@ keys read or rewrite thus doesn't depend on the size of the table.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,14 +174,32 @@ class BucketedTable:
         be narrow, and the rows are written again without a shuffle however large the table is.
         """
         base = self.current()
-        each = self._dealt(changes, base.buckets).groupBy(_BUCKET, *self.keys).agg(F.any_value(F.struct(*changes.columns)).alias("_row")).select(_BUCKET, "_row.*")
+        files: dict[int, list[tuple[str, int]]] = {}
+        touched: list[int] = []
+        for lot, few in self._in_lots(changes, base):
+            files |= self._save(amended(self.read(base, lot), few), base.buckets)
+            touched += lot
+        return self._publish(base, (base.buckets, files), touched) if touched else base
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the ``keys``, as a written copy. A null key matches a null.
+
+        The keys of some buckets at a time are broadcast, so the rows are never shuffled however many keys there are.
+        """
+        base = self.current()
+        copies = []
+        for lot, few in self._in_lots(keys.select(*self.keys), base):
+            rows = self.read(base, lot)
+            copies.append(snapshots.publish(rows.join(few, [rows[k].eqNullSafe(few[k]) for k in self.keys], "left_semi"), f"{self.root}/matching"))
+        return self.spark.read.schema(self.schema).parquet(*copies) if copies else self.spark.createDataFrame([], self.schema)
+
+    def _in_lots(self, rows: DataFrame, version: Version) -> Iterator[tuple[list[int], DataFrame]]:
+        """Some buckets at a time, with those of ``rows`` that fall into them, one per key, to be broadcast."""
+        each = self._dealt(rows, version.buckets).groupBy(_BUCKET, *self.keys).agg(F.any_value(F.struct(*rows.columns)).alias("_row")).select(_BUCKET, "_row.*")
         saved = snapshots.materialize(each, f"{self.root}/changes", partition_by=_BUCKET)
         touched = {r[0]: r["count"] for r in saved.groupBy(_BUCKET).count().orderBy(_BUCKET).collect()}
-        files: dict[int, list[tuple[str, int]]] = {}
         for lot in _lots(touched, MOST_CHANGES):
-            few = saved.where(F.col(_BUCKET).isin(lot)).drop(_BUCKET)
-            files |= self._save(amended(self.read(base, lot), F.broadcast(few)), base.buckets)
-        return self._publish(base, (base.buckets, files), list(touched)) if touched else base
+            yield lot, F.broadcast(saved.where(F.col(_BUCKET).isin(lot)).drop(_BUCKET))
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")

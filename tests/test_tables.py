@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rows import as_rows
 
 from shelfsync import schemas
-from shelfsync.jobs import tables
+from shelfsync.jobs import backfill, tables
 from shelfsync.operators import remote
 from shelfsync.sources.buckets import BucketedTable, ConflictError
 
@@ -160,3 +160,32 @@ def test_many_changes_are_broadcast_in_lots(spark, tmp_path, monkeypatch):
     table.amend(numbers(spark, [*range(40), 7, 1000], "b"), amended)
     assert sum(lots) == 41 and len(lots) > 1
     assert as_rows(table.read().collect()) == as_rows([(i, "b" if i < 40 else "a") for i in range(60)] + [(None, "a")])
+
+
+def test_rows_are_looked_up_in_lots(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfsync.sources.buckets.MOST_CHANGES", 10)
+    table = BucketedTable(spark, str(tmp_path), NUMBERS, ["id"], buckets=4)
+    assert table.matching(numbers(spark, [1], "x")).count() == 0
+    table.replace(numbers(spark, [*range(60), None], "a"))
+    found = table.matching(numbers(spark, [*range(40), 7, 1000, None], "x"))
+    assert as_rows(found.collect()) == as_rows([*[(i, "a") for i in range(40)], (None, "a")])
+    assert table.matching(numbers(spark, [], "x")).count() == 0
+
+
+def test_a_backfill_leaves_texts_and_unchanged_labels_where_they_are(spark, tmp_path):
+    """Texts aren't moved to find labels, and documents whose label stays are not written again."""
+    table = tables.question_table(spark, str(tmp_path / "documents"))
+    time_ = F.lit("2025-01-01").cast("timestamp")
+    # Made-up texts of 14 characters, for which the stand-in model fails, and of 10, each of them in several documents.
+    text = F.when(F.col("id") < 20, F.lit("a failing text")).otherwise(F.lit("ten chars!"))
+    row = {"doc_id": F.col("id").cast("string"), "indexed_at": time_, "question_text": text, "outcome_id": F.lit(0)}
+    table.replace(spark.range(40).select(*[row.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in schemas.DOCUMENTS.fields]))
+    history = spark.createDataFrame([], schemas.OUTCOME_HISTORY)
+    run = backfill.BackfillRun(str(tmp_path / "run"))
+    first = backfill.backfill_table(table, history, run)
+    assert (first.processed, first.updated, first.changed) == (40, 40, 20)
+    assert {tuple(r) for r in first.snapshot.select("question_text", "outcome_id").collect()} == {("a failing text", 0), ("ten chars!", 1010)}
+    assert "question_text" not in spark.read.parquet(f"{run.root}/routed").columns
+    version = table.current()
+    again = backfill.backfill_table(table, history, run)
+    assert (again.processed, again.updated, again.changed) == (20, 20, 0) and table.current() == version
