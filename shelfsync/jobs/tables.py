@@ -32,8 +32,8 @@ def merge_question_batch(table: BucketedTable, quarantine_root: str, batch_lines
     Lines that are not JSON objects are appended to the quarantine store.
     """
     snapshots.append_store(questions.quarantine(batch_lines), quarantine_root)
-    incoming = snapshots.materialize(questions.documents(batch_lines), f"{table.root}/incoming")
-    return table.read(table.update(incoming, questions.merge_documents, dealt=True))
+    # Copies within the batch are merged along with the documents at hand, in one shuffle.
+    return table.read(table.update(questions.lines_of_documents(batch_lines), questions.merge_documents, dealt=True))
 
 
 def update_labels(table: BucketedTable, decisions: DataFrame) -> DataFrame:

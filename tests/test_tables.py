@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 
 import pandas as pd
@@ -189,3 +190,14 @@ def test_a_backfill_leaves_texts_and_unchanged_labels_where_they_are(spark, tmp_
     version = table.current()
     again = backfill.backfill_table(table, history, run)
     assert (again.processed, again.updated, again.changed) == (20, 20, 0) and table.current() == version
+
+
+def test_a_batch_is_merged_without_another_copy(spark, tmp_path):
+    table = tables.question_table(spark, str(tmp_path / "documents"))
+    lines = spark.createDataFrame([(d, t, f'{{"KazanimId":{o}}}') for d, t, o in [("a", "2025-01-01", 1), ("b", "2025-01-03", 2)]], "doc_id string, t string, body string")
+    later = spark.createDataFrame([(d, t, f'{{"KazanimId":{o}}}') for d, t, o in [("a", "2025-01-02", 3), ("a", "2025-01-02", 3), ("b", "2025-01-02", 4), ("c", "2025-01-02", 5)]], "doc_id string, t string, body string")
+    lines, later = (df.select("doc_id", F.col("t").cast("timestamp").alias("indexed_at"), "body") for df in (lines, later))
+    tables.load_lines(table, lines)
+    merged = tables.merge_question_batch(table, str(tmp_path / "quarantine"), later)
+    assert as_rows(merged.select("doc_id", "outcome_id").collect()) == [("a", 3), ("b", 2), ("c", 5)]
+    assert sorted(os.listdir(table.root)) == ["data", "drafts", "versions"]
