@@ -42,7 +42,8 @@ def fill_missing_courses_in(table: BucketedTable, books: DataFrame) -> DataFrame
 
 def remove_retired_books_in(table: BucketedTable, books: DataFrame, legacy_books: DataFrame) -> DataFrame:
     """Take out the documents of deleted and superseded books. They are added to the archive beside the table first."""
-    removed = snapshots.materialize(upkeep.retired_documents(table.read(), books, legacy_books), f"{table.root}/removed")
+    # Only ids meet the catalog; the documents are looked up by them.
+    removed = table.matching(upkeep.retired_documents(table.read(), books, legacy_books).select("doc_id"))
     retired_archive(table).update(removed, lambda kept, new: upkeep.without(kept, new).unionByName(new), dealt=True)
     return table.read(table.amend(removed.select("doc_id"), upkeep.without))
 
