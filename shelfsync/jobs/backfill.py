@@ -60,25 +60,45 @@ class BackfillResult(NamedTuple):
     changed: int
 
 
-def decide(
+def route(
     table: BucketedTable,
     history: DataFrame,
     run: BackfillRun,
     ders_id: int | None = None,
     kitap_id: int | None = None,
 ) -> DataFrame:
-    """Route and label the selected documents of a table; model replies are saved in ``run.store`` first.
+    """The selected documents of a table with their routes, as a written copy.
 
-    Texts are long, so a digest stands for each while the documents are matched with the history and the replies. Only
-    the model needs the texts themselves, each once, and one document of each is looked up for that.
+    Texts are long, so a digest stands for each while the documents are matched with the history and the replies.
     """
     selected = bf.with_pair_keys(bf.select_unlabelled(table.read(), ders_id, kitap_id))
     routed = bf.route_questions(selected, bf.first_history_label(history), "pair").select("doc_id", "route", "history_label", "outcome_id", "pair")
-    # Written once: the calls and the decisions both start from it.
-    routed = snapshots.materialize(routed, f"{run.root}/routed")
+    return snapshots.materialize(routed, f"{run.root}/routed")
+
+
+def pairs_to_ask(routed: DataFrame) -> DataFrame:
+    """(pair, doc_id): every course and text on the model route, with one document that has them."""
     firsts = routed.where("route = 'model'").groupBy("pair").agg(F.min(F.struct("doc_id")).alias("first"))
-    labels = bf.predict_pairs(table.matching(firsts.select("first.doc_id")), run.model_url, run.store, run.client_factory, run.partitions, run.waves, run.pace)
-    return bf.decisions(routed, labels)
+    return firsts.select("pair", "first.doc_id")
+
+
+def ask_model(table: BucketedTable, pairs: DataFrame, run: BackfillRun) -> DataFrame:
+    """(pair, label) for ``pairs`` of documents in the table. Only the model needs the texts themselves, each once."""
+    # Written once, as they are compared with the saved replies before the calls and after them.
+    pairs = snapshots.materialize(pairs, f"{run.root}/pairs")
+    return bf.predict_pairs(pairs, table.matching, run.model_url, run.store, run.client_factory, run.partitions, run.waves, run.pace)
+
+
+def decide(
+    table: BucketedTable,
+    history: DataFrame,
+    run: BackfillRun,
+    ders_id: int | None = None,
+    kitap_id: int | None = None,
+) -> DataFrame:
+    """Route and label the selected documents of a table; model replies are saved in ``run.store`` first."""
+    routed = route(table, history, run, ders_id, kitap_id)
+    return bf.decisions(routed, ask_model(table, pairs_to_ask(routed), run))
 
 
 def backfill_table(

@@ -106,6 +106,44 @@ def reply_store(spark: SparkSession, store: str, reply_schema: StructType, bucke
     return BucketedTable(spark, f"{store}/replies", StructType([StructField(REPLY_KEY, StringType()), *reply_schema.fields]), [REPLY_KEY], buckets)
 
 
+def unanswered(asked: DataFrame, store: str, reply_schema: StructType) -> DataFrame:
+    """The rows of ``asked`` whose ``REPLY_KEY`` has no saved reply."""
+    saved = reply_store(asked.sparkSession, store, reply_schema)
+    return asked.join(saved.read_for(asked).select(REPLY_KEY), REPLY_KEY, "left_anti")
+
+
+def saved_replies(asked: DataFrame, store: str, reply_schema: StructType, returned: Sequence[str]) -> DataFrame:
+    """The columns ``returned`` of the saved replies to ``asked``. Without long keys such as texts they are cheap to find."""
+    saved = reply_store(asked.sparkSession, store, reply_schema)
+    found = saved.read_for(asked).select(REPLY_KEY, *[c for c in returned if c != REPLY_KEY])
+    replies = found.join(asked.select(REPLY_KEY), REPLY_KEY, "left_semi")
+    return one_row_per_key(replies, [REPLY_KEY], copies=False).select(*returned)
+
+
+def call_in_waves(
+    todo: DataFrame,
+    size: int,
+    store: str,
+    reply_schema: StructType,
+    client_factory: Callable[[], BatchClient],
+    partitions: int | None = None,
+    waves: int = 1,
+    pace: Pace = Pace(),
+) -> None:
+    """Call the client for every row of ``todo``, which has a ``REPLY_KEY`` of its own, and save the replies.
+
+    ``todo`` is read once for each wave. ``size`` is about how many bytes it takes.
+    """
+    # Replies take about as much room as what is asked.
+    saved = reply_store(todo.sparkSession, store, reply_schema, enough_buckets(2 * size))
+    if partitions := partitions or pace.partitions:
+        todo = todo.repartition(partitions, REPLY_KEY)
+    caller = _caller(client_factory, pace)
+    for wave in range(waves):
+        part = todo.where(F.pmod(F.xxhash64(REPLY_KEY, F.lit("wave")), F.lit(waves)) == wave) if waves > 1 else todo
+        saved.append(materialize(part.mapInPandas(caller, saved.schema), f"{store}/received"))
+
+
 def call_and_save(
     inputs: DataFrame,
     keys: Sequence[str],
@@ -116,32 +154,17 @@ def call_and_save(
     waves: int = 1,
     pace: Pace = Pace(),
     distinct: bool = False,
-    written: bool = False,
-    returned: Sequence[str] | None = None,
 ) -> DataFrame:
     """Call the client for every distinct input without a saved reply; return the replies to ``inputs``.
 
     ``inputs`` holds the key columns plus whatever the client needs. ``reply_schema`` must
     contain the key columns. ``partitions`` caps the number of concurrent callers. ``distinct`` says that no two
-    inputs have the same key, which spares a shuffle of them, and ``written`` that they are distinct and come straight
-    from files, which spares another copy. ``returned`` names the columns to return, ``REPLY_KEY`` among them if wanted;
-    without long keys such as texts, the replies are cheap to find.
+    inputs have the same key, which spares a shuffle of them.
     """
     keyed = inputs.withColumn(REPLY_KEY, reply_key(keys))
-    if not distinct and not written:
+    if not distinct:
         keyed = one_row_per_key(keyed, [REPLY_KEY], copies=False)
     # Written once, as it is compared with the store before the calls and after them.
-    asked = keyed if written else materialize(keyed, f"{store}/asked")
-    # Replies take about as much room as what is asked.
-    saved = reply_store(inputs.sparkSession, store, reply_schema, enough_buckets(2 * bytes_of(asked)))
-    todo = asked.join(saved.read_for(asked).select(REPLY_KEY), REPLY_KEY, "left_anti")
-    if partitions := partitions or pace.partitions:
-        todo = todo.repartition(partitions, REPLY_KEY)
-    caller = _caller(client_factory, pace)
-    for wave in range(waves):
-        part = todo.where(F.pmod(F.xxhash64(REPLY_KEY, F.lit("wave")), F.lit(waves)) == wave) if waves > 1 else todo
-        saved.append(materialize(part.mapInPandas(caller, saved.schema), f"{store}/received"))
-    returned = list(returned or reply_schema.names)
-    found = saved.read_for(asked).select(REPLY_KEY, *[c for c in returned if c != REPLY_KEY])
-    replies = found.join(asked.select(REPLY_KEY), REPLY_KEY, "left_semi")
-    return one_row_per_key(replies, [REPLY_KEY], copies=False).select(*returned)
+    asked = materialize(keyed, f"{store}/asked")
+    call_in_waves(unanswered(asked, store, reply_schema), bytes_of(asked), store, reply_schema, client_factory, partitions, waves, pace)
+    return saved_replies(asked, store, reply_schema, reply_schema.names)

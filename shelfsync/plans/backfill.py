@@ -29,6 +29,7 @@ from shelfsync import schemas
 from shelfsync.functions.http import parse_prediction, prediction_request_url
 from shelfsync.operators import remote
 from shelfsync.sources.buckets import with_matches
+from shelfsync.sources.snapshots import bytes_of
 
 QUESTION_KEY = ["book_id", "test_id", "question_no"]
 PAIR = ["course_id", "question_text"]
@@ -131,6 +132,7 @@ def predict_labels(
 
 def predict_pairs(
     pairs: DataFrame,
+    look_up: Callable[[DataFrame], DataFrame],
     model_url: str,
     store: str,
     client_factory: Callable[[], remote.BatchClient],
@@ -138,11 +140,17 @@ def predict_pairs(
     waves: int = 1,
     pace: remote.Pace = remote.Pace(),
 ) -> DataFrame:
-    """(pair, label) from replies saved in ``store``. ``pairs`` is a written table with a row per course and text."""
-    asked = pairs.select(*PAIR, prediction_request_url(model_url, F.col("course_id"), F.col("question_text")).alias("request_url"))
-    replies = remote.call_and_save(
-        asked, PAIR, store, schemas.MODEL_REPLIES, client_factory, partitions, waves, pace, written=True, returned=[remote.REPLY_KEY, "status", "body"]
-    )
+    """(pair, label) from replies saved in ``store``. ``pairs`` is a written table with a row per digest of course and
+    text, and the id of a document that has them.
+
+    Only digests meet the saved replies. ``look_up`` gives, as a written table, the documents of the pairs without one.
+    """
+    asked = pairs.withColumnRenamed("pair", remote.REPLY_KEY)
+    docs = look_up(remote.unanswered(asked, store, schemas.MODEL_REPLIES).select("doc_id"))
+    url = prediction_request_url(model_url, F.col("course_id"), F.col("question_text")).alias("request_url")
+    todo = docs.select(*PAIR, url, remote.reply_key(PAIR).alias(remote.REPLY_KEY))
+    remote.call_in_waves(todo, bytes_of(docs), store, schemas.MODEL_REPLIES, client_factory, partitions, waves, pace)
+    replies = remote.saved_replies(asked, store, schemas.MODEL_REPLIES, [remote.REPLY_KEY, "status", "body"])
     return replies.select(F.col(remote.REPLY_KEY).alias("pair"), parse_prediction(F.col("status"), F.col("body")).alias("label"))
 
 

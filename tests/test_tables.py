@@ -192,6 +192,21 @@ def test_a_backfill_leaves_texts_and_unchanged_labels_where_they_are(spark, tmp_
     assert (again.processed, again.updated, again.changed) == (20, 20, 0) and table.current() == version
 
 
+def test_texts_with_a_saved_reply_are_not_looked_up_again(spark, tmp_path, monkeypatch):
+    table = tables.question_table(spark, str(tmp_path / "documents"))
+    # Made-up texts of 14 characters, for which the stand-in model fails, so that the next run selects them again.
+    row = {"doc_id": F.col("id").cast("string"), "indexed_at": F.lit("2025-01-01").cast("timestamp"), "question_text": F.format_string("failed text: %s", F.col("id") % 5), "outcome_id": F.lit(0)}
+    table.replace(spark.range(20).select(*[row.get(f.name, F.lit(1)).cast(f.dataType).alias(f.name) for f in schemas.DOCUMENTS.fields]))
+    looked_up, matching = [], BucketedTable.matching
+    monkeypatch.setattr(BucketedTable, "matching", lambda self, keys: looked_up.append(keys.count()) or matching(self, keys))
+    run = backfill.BackfillRun(str(tmp_path / "run"), waves=2)
+    history = spark.createDataFrame([], schemas.OUTCOME_HISTORY)
+    for _ in range(2):
+        result = backfill.backfill_table(table, history, run)
+        assert (result.processed, result.updated, result.changed) == (20, 20, 0)
+    assert looked_up == [5, 0]
+
+
 def test_a_batch_is_merged_without_another_copy(spark, tmp_path):
     table = tables.question_table(spark, str(tmp_path / "documents"))
     lines = spark.createDataFrame([(d, t, f'{{"KazanimId":{o}}}') for d, t, o in [("a", "2025-01-01", 1), ("b", "2025-01-03", 2)]], "doc_id string, t string, body string")
